@@ -52,24 +52,41 @@ def _parse_epoch_digits(s: Column) -> Column:
     return F.when(seconds <= MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds)).otherwise(_EPOCH)
 
 
-def parse_lastmod_text(raw: Column) -> Column:
-    """Text to timestamp: digits are epoch seconds, known forms are parsed,
-    anything else is the epoch. Null stays null."""
-    s = raw.cast("string")
+def _parse_known_forms(s: Column) -> Column:
+    """The instant of a text in one of the accepted forms, else null."""
     t = F.regexp_replace(s, r"^\s+|\s+$", "")
-    parsed = (
+    return (
         F.when(t.rlike(_DAY), F.try_to_timestamp(F.concat(t, F.lit(" 00:00:00Z")), F.lit("yyyy-MM-dd HH:mm:ssXXX")))
         .when(t.rlike(_SPACED), F.try_to_timestamp(F.concat(t, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssXXX")))
         .when(t.rlike(_ISO_LOCAL), F.try_to_timestamp(F.concat(t, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
         .when(t.rlike(_ISO_OFFSET), F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
     )
+
+
+def _is_epoch_digits(s: Column) -> Column:
+    return s.rlike(r"^[0-9]+\z")
+
+
+def parse_lastmod_text(raw: Column) -> Column:
+    """Text to timestamp: digits are epoch seconds, known forms are parsed,
+    anything else is the epoch. Null stays null."""
+    s = raw.cast("string")
+    parsed = _parse_known_forms(s)
     return (
         F.when(s.isNull(), F.lit(None).cast("timestamp"))
-        .when(s.rlike(r"^[0-9]+\z"), _parse_epoch_digits(s))
+        .when(_is_epoch_digits(s), _parse_epoch_digits(s))
         .otherwise(F.coalesce(parsed, _EPOCH))
     )
 
 
+def lastmod_text_is_unreadable(raw: Column) -> Column:
+    """True for text that is not missing, not digits, and fits none of the
+    accepted forms, so that it is published as the epoch."""
+    s = raw.cast("string")
+    missing = s.isNull() | (s == "") | (s == "0")
+    return ~missing & ~_is_epoch_digits(s) & _parse_known_forms(s).isNull()
+
+
 def is_missing_lastmod(raw: Column, data_type: T.DataType) -> Column:
     """Null, and for text ``''`` or exactly ``'0'``; for numbers 0."""
     if isinstance(data_type, T.StringType):

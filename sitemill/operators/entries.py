@@ -61,6 +61,7 @@ def _sorted_rows_sql(spark: SparkSession, section: Section, src: DataFrame) -> D
     if lastmod:
         select += f", src.{_q(lastmod)} AS {LASTMOD}"
     select += _extra_select(section)
+    select += "".join(f", src.{_q(c)} AS {_q(c)}" for c in section.carry)
     order = section.order_by or f"src.{_q(id_col)}"
     ties = f"src.{_q(id_col)}" + (f", src.{_q(lastmod)}" if lastmod else "")
     return spark.sql(
@@ -137,6 +138,7 @@ def entries_from_positioned(numbered: DataFrame, section: Section, site: Site) -
         lastmod.alias("lastmod"),
         changefreq.alias("changefreq"),
         priority.alias("priority"),
+        *[F.col(_q(c)) for c in section.carry],
     )
 
 

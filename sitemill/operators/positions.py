@@ -43,6 +43,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if conf:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a folder
+        # of its own is as durable as its executors.
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sitemill-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "set spark.checkpoint.dir to a folder on shared storage: ordered positions and "
         "the file manifest are frozen there so that lost executors cannot change them"
@@ -77,6 +84,8 @@ def positions_of_sorted(
         _LOCAL, F.col(_ROW).bitwiseAND(F.lit(_LOCAL_MASK))
     )
     groups = list(group_cols)
+    if not groups and frozen.rdd.getNumPartitions() == 1:
+        return frozen.withColumn(pos_col, F.col(_LOCAL).cast("bigint")).drop(_ROW, _PART, _LOCAL)
     counts = frozen.groupBy(_PART, *groups).agg(F.count(F.lit(1)).alias(_N), F.min(_LOCAL).alias(_FIRST))
     before = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -55,6 +55,32 @@ def running_bytes(placed: DataFrame, header_bytes: int = HEADER_BYTES) -> DataFr
     )
 
 
+def prefix_sums(
+    df: DataFrame, key: str, pos: str, value: str, block_rows: int = DEFAULT_BLOCK_TARGET
+) -> DataFrame:
+    """Add ``before``: the sum of ``value`` over the rows of the same key with
+    a smaller ``pos`` (positions dense from 0).
+
+    Rows are summed within blocks of ``block_rows`` positions (a window per
+    block, so no task holds more than a block), and block totals, one row
+    per block, give each block's offset.
+    """
+    block = F.floor(F.col(pos) / F.lit(block_rows)).cast("bigint").alias("_sm_block")
+    blocked = df.withColumn("_sm_block", block)
+    local = Window.partitionBy(key, "_sm_block").orderBy(pos).rowsBetween(Window.unboundedPreceding, -1)
+    totals = blocked.groupBy(key, "_sm_block").agg(F.sum(value).alias("_sm_total"))
+    earlier = Window.partitionBy(key).orderBy("_sm_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = freeze(
+        totals.select(key, "_sm_block", F.coalesce(F.sum("_sm_total").over(earlier), F.lit(0)).alias("_sm_offset"))
+    )
+    if offsets.count() <= 2_000_000:
+        offsets = F.broadcast(offsets)
+    out = blocked.join(offsets, [key, "_sm_block"]).withColumn(
+        "before", (F.col("_sm_offset") + F.coalesce(F.sum(value).over(local), F.lit(0))).cast("bigint")
+    )
+    return out.drop("_sm_block", "_sm_offset")
+
+
 def count_cut_stats(entries: DataFrame, limit_urls: int) -> DataFrame:
     """Per file of the count cut: n_urls, entry bytes, and the size before
     its last entry (the largest ``bytes_before`` of the file)."""

@@ -82,7 +82,7 @@ class Section:
 
     ``changefreq_expr`` and ``priority_expr`` are optional SQL expressions
     over the source's columns that give per-row values instead of the
-    section constants.
+    section constants. ``carry`` names source columns kept on every entry.
     """
 
     name: str
@@ -109,6 +109,7 @@ class Section:
     frame: DataFrame | None = None
     changefreq_expr: str | None = None
     priority_expr: str | None = None
+    carry: tuple[str, ...] = ()
 
     # Effective values, with the fallbacks of an empty option.
     def effective_radical(self) -> str:

@@ -22,7 +22,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.dates import format_day
 from ..functions.xml import EMPTY_FILE_BYTES, FOOTER_BYTES, HEADER_BYTES, sitemap_xml, utf8_length
@@ -49,20 +48,18 @@ class SitePlan:
 
     spark: SparkSession
     site: Site
-    sections: list[Section]
+    sections: DataFrame  # section, section_no, radical, storage, gzip, separator
     entries: DataFrame  # rendered: + xml, entry_bytes
     placed: DataFrame  # entries + file_no
     file_stats: DataFrame  # section_no, file_no, n_urls, entry_bytes (frozen)
     byte_cut_sections: list[int]
-
-    def section_table(self) -> DataFrame:
-        return section_table(self.spark, self.sections, self.site)
+    small_section_table: bool = True
 
     def manifest(self) -> DataFrame:
         """One row per file, including the single empty file of a section
         without rows: section, section_no, file_no, file_name, file_path,
         gzip, n_urls, n_bytes (uncompressed)."""
-        return manifest_from_stats(self.file_stats, self.section_table())
+        return manifest_from_stats(self.file_stats, self.sections, self.small_section_table)
 
 
 def section_table(spark: SparkSession, sections: list[Section], site: Site) -> DataFrame:
@@ -81,7 +78,7 @@ def file_name_col(radical, separator, file_no, gz) -> F.Column:
     )
 
 
-def manifest_from_stats(file_stats: DataFrame, sections: DataFrame) -> DataFrame:
+def manifest_from_stats(file_stats: DataFrame, sections: DataFrame, small_section_table: bool = True) -> DataFrame:
     """Attach names to per-file statistics and add the empty file of every
     section that has no entries."""
     empty = (
@@ -95,7 +92,7 @@ def manifest_from_stats(file_stats: DataFrame, sections: DataFrame) -> DataFrame
         )
     )
     stats = file_stats.select("section_no", "file_no", "n_urls", "entry_bytes").unionByName(empty)
-    named = stats.join(F.broadcast(sections), "section_no")
+    named = stats.join(F.broadcast(sections) if small_section_table else sections, "section_no")
     file_name = file_name_col(F.col("radical"), F.col("separator"), F.col("file_no"), F.col("gzip"))
     n_bytes = F.when(
         F.col("n_urls") > 0, F.lit(HEADER_BYTES) + F.col("entry_bytes") + F.lit(FOOTER_BYTES)
@@ -149,7 +146,27 @@ def plan_site(
     """Validate the sections, number and render their entries, and cut them
     into files exactly as a serial writer would."""
     run = _resolve_sections(sections, site, table_sources)
-    entries = render_entries(site_entries(spark, run, site, lines, apply_count_cap))
+    entries = site_entries(spark, run, site, lines, apply_count_cap)
+    return plan_from_entries(spark, entries, section_table(spark, run, site), site, block_rows=block_rows)
+
+
+def plan_from_entries(
+    spark: SparkSession,
+    entries: DataFrame,
+    sections: DataFrame,
+    site: Site,
+    block_rows: int | None = None,
+    small_section_table: bool = True,
+) -> SitePlan:
+    """Cut positioned entries (section_no, pos, loc, lastmod, changefreq,
+    priority) into files.
+
+    ``sections`` names every section (section, section_no, radical,
+    storage, gzip, separator), including those without entries. Sections
+    derived from data (one per company, say) can be many; pass
+    ``small_section_table=False`` so that they are joined, not broadcast.
+    """
+    entries = render_entries(entries)
     stats = freeze(count_cut_stats(entries, site.limit_urls))
     flagged = sections_needing_byte_cut(stats, site.limit_bytes)
     if not flagged:
@@ -168,7 +185,7 @@ def plan_site(
             .select("section_no", "file_no", "n_urls", "entry_bytes")
             .unionByName(file_stats_from_labels(labels))
         )
-    return SitePlan(spark, site, run, entries, placed, file_stats, flagged)
+    return SitePlan(spark, site, sections, entries, placed, file_stats, flagged, small_section_table)
 
 
 def _run_dir(spark: SparkSession, staging_dir: str | None) -> str:
@@ -176,8 +193,11 @@ def _run_dir(spark: SparkSession, staging_dir: str | None) -> str:
     return posixpath.join(base.rstrip("/"), f"sitemill-run-{uuid.uuid4().hex}")
 
 
-def write_site_files(plan: SitePlan, out_dir: str, staging_dir: str | None = None) -> DataFrame:
-    """Write every file of the plan and return what was written.
+def write_site_files(
+    plan: SitePlan, out_dir: str, staging_dir: str | None = None, only_files: DataFrame | None = None
+) -> DataFrame:
+    """Write every file of the plan (or only the ``(section_no, file_no)``
+    pairs of ``only_files``) and return what was written.
 
     The write runs as exactly one job; its per-file results are saved as a
     small table in the run's staging folder and read back, so using the
@@ -185,13 +205,19 @@ def write_site_files(plan: SitePlan, out_dir: str, staging_dir: str | None = Non
     """
     spark = plan.spark
     run_dir = _run_dir(spark, staging_dir)
-    sections = F.broadcast(plan.section_table())
-    manifest = freeze(plan.manifest())
+    sections = F.broadcast(plan.sections) if plan.small_section_table else plan.sections
+    manifest = plan.manifest()
+    if only_files is not None:
+        manifest = manifest.join(only_files.select("section_no", "file_no"), ["section_no", "file_no"], "left_semi")
+    manifest = freeze(manifest)
     # One marker row makes the empty file of a section without entries.
     markers = manifest.where(F.col("n_urls") == 0).select(
         "section_no", "file_no", F.lit(-1).cast("bigint").alias("pos"), F.lit(None).cast("string").alias("xml")
     )
-    rows = plan.placed.select("section_no", "file_no", "pos", "xml").unionByName(markers)
+    placed = plan.placed.select("section_no", "file_no", "pos", "xml")
+    if only_files is not None:
+        placed = placed.join(manifest.select("section_no", "file_no"), ["section_no", "file_no"], "left_semi")
+    rows = placed.unionByName(markers)
     rows = rows.join(sections, "section_no").select(
         "section_no",
         "file_no",
@@ -205,7 +231,7 @@ def write_site_files(plan: SitePlan, out_dir: str, staging_dir: str | None = Non
     totals = manifest.agg(F.count(F.lit(1)).alias("n"), F.sum("n_bytes").alias("b")).first()
     n_files, total_bytes = int(totals["n"]), int(totals["b"] or 0)
     parallelism = spark.sparkContext.defaultParallelism
-    n_tasks = min(n_files, max(parallelism, math.ceil(total_bytes / TARGET_TASK_BYTES)))
+    n_tasks = min(max(n_files, 1), max(parallelism, math.ceil(total_bytes / TARGET_TASK_BYTES)))
     written = write_files(rows, out_dir, posixpath.join(run_dir, "staging"), n_tasks, kind="urlset")
     table = posixpath.join(run_dir, "written")
     written.write.mode("errorifexists").parquet(table)
@@ -277,5 +303,3 @@ def build_site(
         write_index(spark, written, site, out_dir, staging_dir)
     return written.drop("disk_n")
 
-
-SECTION_SCHEMA = T.StructType([T.StructField("section", T.StringType()), T.StructField("section_no", T.IntegerType())])
