@@ -80,6 +80,27 @@ def sitemap_xml(loc: Column, lastmod: Column) -> Column:
     )
 
 
+# Fixed bytes of a <url> element, and of its optional lines, around the values.
+URL_FIXED_BYTES = len(" <url>\n  <loc></loc>\n  <lastmod></lastmod>\n </url>\n")
+CHANGEFREQ_FIXED_BYTES = len("  <changefreq></changefreq>\n")
+PRIORITY_FIXED_BYTES = len("  <priority></priority>\n")
+
+
+def url_xml_bytes(loc: Column, lastmod: Column, changefreq: Column, priority: Column) -> Column:
+    """UTF-8 size of :func:`url_xml` without building the element."""
+
+    def esc_len(c: Column) -> Column:
+        return F.octet_length(xml_escape(c)).cast("bigint")
+
+    return (
+        F.lit(URL_FIXED_BYTES).cast("bigint")
+        + esc_len(loc)
+        + esc_len(lastmod)
+        + F.coalesce(F.lit(CHANGEFREQ_FIXED_BYTES) + esc_len(changefreq), F.lit(0))
+        + F.coalesce(F.lit(PRIORITY_FIXED_BYTES) + esc_len(priority), F.lit(0))
+    )
+
+
 def utf8_length(text: Column) -> Column:
     """Length in UTF-8 bytes, as a bigint."""
     return F.octet_length(text).cast("bigint")

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ..functions.attributes import checked_changefreq, checked_priority
 from ..functions.dates import format_lastmod, lastmod_with_default, to_utc_literal
 from ..functions.urls import absolute_loc, normalize_line, url_from_template
-from ..functions.xml import url_xml, utf8_length
+from ..functions.xml import url_xml, url_xml_bytes
 from ..options import Section, Site
 from ..sources.sql import count_value
 from .positions import count_cap, positions_of_sorted, sort_sql
@@ -163,7 +163,9 @@ def union_entries(parts: list[DataFrame]) -> DataFrame:
 
 
 def render_entries(entries: DataFrame) -> DataFrame:
-    """Add ``xml``, the escaped <url> element, and ``entry_bytes``."""
-    xml = url_xml(F.col("loc"), F.col("lastmod"), F.col("changefreq"), F.col("priority"))
-    return entries.withColumn("xml", xml).withColumn("entry_bytes", utf8_length(F.col("xml")))
+    """Add ``xml``, the escaped <url> element, and ``entry_bytes``, its
+    UTF-8 size (computed from the parts, so a job that needs only sizes
+    never builds the element)."""
+    parts = (F.col("loc"), F.col("lastmod"), F.col("changefreq"), F.col("priority"))
+    return entries.withColumn("xml", url_xml(*parts)).withColumn("entry_bytes", url_xml_bytes(*parts))
 

@@ -97,8 +97,11 @@ def positions_of_sorted(
         offsets = freeze(offsets)
         small = offsets.count() <= BROADCAST_OFFSET_ROWS
     else:
-        # At most one row per partition of the sorted data.
-        small = frozen.rdd.getNumPartitions() <= BROADCAST_OFFSET_ROWS
+        # At most one row per partition of the sorted data: read once to the
+        # driver, so later actions do not count the rows again.
+        rows = offsets.collect()
+        offsets = frozen.sparkSession.createDataFrame(rows, offsets.schema)
+        small = len(rows) <= BROADCAST_OFFSET_ROWS
     if small:
         offsets = F.broadcast(offsets)
     joined = frozen.join(offsets, on=[_PART, *groups], how="inner")

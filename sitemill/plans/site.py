@@ -231,7 +231,9 @@ def write_site_files(
     totals = manifest.agg(F.count(F.lit(1)).alias("n"), F.sum("n_bytes").alias("b")).first()
     n_files, total_bytes = int(totals["n"]), int(totals["b"] or 0)
     parallelism = spark.sparkContext.defaultParallelism
-    n_tasks = min(max(n_files, 1), max(parallelism, math.ceil(total_bytes / TARGET_TASK_BYTES)))
+    # Files are hashed to tasks; with few files, four times as many tasks as
+    # files keeps two large files from often sharing one task.
+    n_tasks = min(4 * max(n_files, 1), max(4 * parallelism, math.ceil(total_bytes / TARGET_TASK_BYTES)))
     written = write_files(rows, out_dir, posixpath.join(run_dir, "staging"), n_tasks, kind="urlset")
     table = posixpath.join(run_dir, "written")
     written.write.mode("errorifexists").parquet(table)

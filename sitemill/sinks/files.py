@@ -16,6 +16,7 @@ import gzip
 import hashlib
 import posixpath
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -84,7 +85,6 @@ class _OpenFile:
         self.n_urls = 0
         self.n_bytes = 0
         self.header = header.encode("utf-8")
-        self.started = False
 
     def write(self, data: bytes) -> None:
         (self.gz or self.out).write(data)
@@ -137,30 +137,39 @@ def _writer(out_dir: str, staging_dir: str, kind: str):
 
         rel_path = None
         for batch in batches:
-            cols = batch.to_pydict()
-            sec, fno, paths, gz, xml = cols["section_no"], cols["file_no"], cols["file_path"], cols["gzip"], cols["xml"]
-            i, n = 0, batch.num_rows
-            while i < n:
-                key = (sec[i], fno[i])
-                j = i
-                while j < n and sec[j] == key[0] and fno[j] == key[1]:
-                    j += 1
+            n = batch.num_rows
+            if n == 0:
+                continue
+            sec = batch.column("section_no").to_numpy(zero_copy_only=False)
+            fno = batch.column("file_no").to_numpy(zero_copy_only=False)
+            paths, gz = batch.column("file_path"), batch.column("gzip")
+            xml = batch.column("xml")
+            valid = xml.is_valid().to_numpy(zero_copy_only=False)
+            # The UTF-8 bytes of consecutive rows lie back to back in the
+            # string array's data buffer, so a run of rows is one slice.
+            width = np.int64 if pa.types.is_large_string(xml.type) else np.int32
+            offsets = np.frombuffer(xml.buffers()[1], dtype=width)[xml.offset : xml.offset + n + 1]
+            data = xml.buffers()[2]
+            view = memoryview(data) if data is not None else memoryview(b"")
+            cuts = np.flatnonzero((sec[1:] != sec[:-1]) | (fno[1:] != fno[:-1])) + 1
+            for i, j in zip(np.concatenate(([0], cuts)), np.concatenate((cuts, [n]))):
+                i, j = int(i), int(j)
+                key = (int(sec[i]), int(fno[i]))
                 if key != current_key:
                     if current is not None:
                         finish(current_key, current, rel_path)
-                    rel_path = paths[i]
+                    rel_path = paths[i].as_py()
                     final = join_path(root, rel_path)
                     name = posixpath.basename(rel_path)
                     tmp = join_path(staging_root, f"{name}.{attempt}.tmp")
-                    current = _OpenFile(fs, staging_fs, tmp, final, bool(gz[i]), header)
+                    current = _OpenFile(fs, staging_fs, tmp, final, bool(gz[i].as_py()), header)
                     current_key = key
-                texts = [x for x in xml[i:j] if x is not None]
-                if texts:
+                count = int(np.count_nonzero(valid[i:j]))
+                if count:
                     if current.n_urls == 0:
                         current.write(current.header)
-                    current.write("".join(texts).encode("utf-8"))
-                    current.n_urls += len(texts)
-                i = j
+                    current.write(view[int(offsets[i]) : int(offsets[j])])
+                    current.n_urls += count
         if current is not None:
             finish(current_key, current, rel_path)
         if done["section_no"]:
