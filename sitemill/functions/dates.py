@@ -23,7 +23,11 @@ ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ssxxx"
 DAY_PATTERN = "yyyy-MM-dd"
 DATE_FORMATS = {"iso8601": ISO_PATTERN, "Y-m-d": DAY_PATTERN}
 
-_EPOCH = F.lit("1970-01-01 00:00:00+00:00").cast("timestamp")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00+00:00").cast("timestamp")
+
 
 # Accepted text forms, each with the pattern that reads it once an explicit
 # UTC offset has been added where the text has none.
@@ -49,7 +53,7 @@ def to_utc_literal(now: dt.datetime) -> Column:
 def _parse_epoch_digits(s: Column) -> Column:
     stripped = F.regexp_replace(s, r"^0+(?=\d)", "")
     seconds = F.when(F.length(stripped) <= 12, stripped.try_cast("bigint"))
-    return F.when(seconds <= MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds)).otherwise(_EPOCH)
+    return F.when(seconds <= MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds)).otherwise(_epoch())
 
 
 def _parse_known_forms(s: Column) -> Column:
@@ -75,7 +79,7 @@ def parse_lastmod_text(raw: Column) -> Column:
     return (
         F.when(s.isNull(), F.lit(None).cast("timestamp"))
         .when(_is_epoch_digits(s), _parse_epoch_digits(s))
-        .otherwise(F.coalesce(parsed, _EPOCH))
+        .otherwise(F.coalesce(parsed, _epoch()))
     )
 
 

@@ -1,4 +1,5 @@
--- Entries of every enabled section of the example site, in section order:
+-- Entries of every enabled section of the example site, in section order, with the
+-- printed attributes of the section table:
 -- (section, section_no, pos, loc, lastmod, changefreq, priority).
 -- Run time 2024-02-01 12:00:00 UTC; dates printed as UTC ISO 8601.
 WITH params AS (SELECT TIMESTAMP '2024-02-01 12:00:00' AS now_ts),
@@ -33,6 +34,15 @@ lines AS (
   FROM list_lines
 ),
 ids AS (SELECT list_name, line_no, CASE WHEN t = '/' THEN '' ELSE t END AS id FROM lines),
+attrs AS (
+  SELECT section,
+         CASE WHEN url_changefreq IS NULL THEN 'never' WHEN url_changefreq = '' THEN NULL ELSE url_changefreq END AS cf,
+         CASE WHEN url_priority IS NULL THEN '0.5' WHEN url_priority = '' THEN NULL
+              WHEN CAST(url_priority AS DECIMAL(10, 4)) = 0 THEN NULL
+              ELSE rtrim(rtrim(CAST(CAST(url_priority AS DECIMAL(10, 4)) AS VARCHAR), '0'), '.') END AS pr
+  FROM sitemap_sections
+  UNION ALL SELECT 'root', 'always', '1'
+),
 entries AS (
   SELECT 'price' AS section, 1 AS section_no, row_number() OVER (ORDER BY id) - 1 AS pos,
          'http://www.example.com/price/' || CAST(id AS VARCHAR) || '.html' AS loc,
@@ -82,5 +92,5 @@ entries AS (
   SELECT 'root', 13, 0, 'http://www.example.com/', (SELECT now_ts FROM params), 'always', '1'
 )
 SELECT section, CAST(section_no AS INTEGER) AS section_no, CAST(pos AS BIGINT) AS pos, loc,
-       strftime(ts, '%Y-%m-%dT%H:%M:%S') || '+00:00' AS lastmod, changefreq, priority
-FROM entries
+       strftime(ts, '%Y-%m-%dT%H:%M:%S') || '+00:00' AS lastmod, a.cf AS changefreq, a.pr AS priority
+FROM entries JOIN attrs a USING (section)
