@@ -106,7 +106,7 @@ def positioned_rows(
     if section.source == "root":
         return spark.range(1).select(F.lit("").alias(ID), F.lit(0).cast("bigint").alias("pos"))
     numbered = positions_of_sorted(section_source(spark, section, lines))
-    if apply_count_cap and section.source == "sql" and section.count_query and section.count_field:
+    if apply_count_cap and section.source in ("sql", "frame") and section.count_query and section.count_field:
         n = count_value(spark, section.count_query, section.count_field)
         numbered = count_cap(numbered, n, site.limit_urls)
     return numbered
