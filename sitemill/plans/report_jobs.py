@@ -303,24 +303,3 @@ def per_company_offer_sitemaps(spark: SparkSession, tables_dir: str) -> DataFram
     plan, groups = grouped_plan(spark, rows, "company_id", template, site, radical)
     manifest = plan.manifest()
     return manifest.join(groups, "section_no").select("company_id", "file_no", "file_name", "n_urls", "n_bytes")
-
-
-__all__ = [
-    "dedupe_locs",
-    "dedupe_locs_across_sections",
-    "duplicate_loc_report",
-    "largest_entries_topk",
-    "lastmod_freshness_histogram",
-    "approx_distinct_locs",
-    "approx_entry_bytes_quantiles",
-    "sample_entries",
-    "audit_sample_urls",
-    "protocol_violations",
-    "protocol_limits_check",
-    "safe_limits",
-    "safe_limit_urls",
-    "company_pages_with_offers",
-    "tag_landing_entries",
-    "rubric_sitemaps",
-    "per_company_offer_sitemaps",
-]

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ..functions.xml import EMPTY_URLSET, URLSET_CLOSE, URLSET_HEADER, utf8_length
 from ..operators.entries import render_entries
-from ..operators.positions import positions_of_sorted, row_position
-from ..operators.split import running_bytes, split_by_count
+from ..operators.positions import freeze, row_position
+from ..operators.split import running_bytes
 from ..options import Section, Site, check_sections, runnable_sections, sections_from_table
 from ..sinks.files import _filesystem
 from .site import build_site, index_entries, plan_site, site_entries, write_index, write_site_files
@@ -149,9 +149,7 @@ def write_xml(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     sections = [s.with_(use_gzip=False) for s in sections_from_table(t["sitemap_sections"])]
     out_dir = out_dir or new_output_dir(spark)
     manifest = build_site(spark, sections, site, out_dir, lines=t["list_lines"])
-    return manifest.select("file_path", "n_urls", F.col("gz_bytes").alias("_gz"), "sha256", "n_bytes").select(
-        "file_path", "n_urls", "n_bytes", "sha256"
-    )
+    return manifest.select("file_path", "n_urls", "n_bytes", "sha256")
 
 
 def write_gzip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -253,10 +251,7 @@ def rebuild_sections(spark, sections_table, site: Site, out_dir: str, saved_mani
         "section", "section_no", "file_no", "file_name", F.lit(False).alias("rebuilt")
     )
     new = written.select("section", "section_no", "file_no", "file_name", F.lit(True).alias("rebuilt"))
-    index = keep.unionByName(new)
-    from .site import freeze
-
-    index = freeze(index)
+    index = freeze(keep.unionByName(new))
     write_index(spark, index, site, out_dir)
     return index
 
@@ -379,38 +374,3 @@ def baseline_four_section_build(spark: SparkSession, tables_dir: str, out_dir: s
     out_dir = out_dir or new_output_dir(spark)
     manifest = build_site(spark, _benchmark_sections(), site, out_dir, table_sources=False)
     return manifest.select(*MANIFEST_COLUMNS)
-
-
-def positions_by(df: DataFrame, order_by: str, group_cols=()) -> DataFrame:
-    """Shorthand used by jobs: dense positions in a SQL order."""
-    return row_position(df, order_by, group_cols=tuple(group_cols))
-
-
-__all__ = [
-    "union_sections",
-    "render_url_entries",
-    "split_by_bytes",
-    "file_manifest",
-    "file_names",
-    "byte_limited_site_build",
-    "run_report",
-    "section_size_forecast",
-    "render_index_entries",
-    "build_site_sitemaps",
-    "write_xml",
-    "write_gzip",
-    "write_index_job",
-    "read_sitemaps",
-    "read_back_sitemaps",
-    "stale_sitemap_files",
-    "rebuild_named_sections",
-    "rebuild_sections",
-    "validate_site_config",
-    "section_attributes",
-    "assemble_urlset",
-    "assemble_bodies",
-    "build_orders_sitemap",
-    "baseline_four_section_build",
-    "positions_of_sorted",
-    "split_by_count",
-]

@@ -7,7 +7,6 @@ import hashlib
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from sitemill.functions.attributes import OptionError
 from sitemill.options import Section, Site
@@ -95,4 +94,3 @@ def test_empty_radical_falls_back(spark, workdir):
     s = _frame_section(spark, "named", 1, [("x", None)], radical="")
     names = [r.file_name for r in build_site(spark, [s], site, workdir, table_sources=False).collect()]
     assert names == ["named_1.xml"]
-    assert F is not None
