@@ -95,12 +95,16 @@ def lastmod_freshness_histogram(spark: SparkSession, tables_dir: str) -> DataFra
     return entries.groupBy("section", bucket.alias("bucket")).agg(F.count(F.lit(1)).cast("bigint").alias("n_urls"))
 
 
-def approx_distinct_locs(spark: SparkSession, tables_dir: str, rsd: float = 0.004) -> DataFrame:
-    """Distinct URLs per section, estimated with HyperLogLog++."""
+def approx_distinct_locs(spark: SparkSession, tables_dir: str, lg_config_k: int = 16) -> DataFrame:
+    """Distinct URLs per section, estimated with an HLL sketch per section.
+
+    The DataSketches HLL sketch with 2^16 buckets has a relative standard
+    error near 0.4% (well inside a 2% bound), counts small sections exactly,
+    and merges map-side, so each task ships one sketch per section.
+    """
     entries = _site_entries(spark, tables_dir)
-    return entries.groupBy("section").agg(
-        F.approx_count_distinct("loc", rsd=rsd).cast("double").alias("n_distinct_est")
-    )
+    sketch = F.hll_sketch_agg("loc", lg_config_k)
+    return entries.groupBy("section").agg(F.hll_sketch_estimate(sketch).cast("double").alias("n_distinct_est"))
 
 
 def approx_entry_bytes_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
