@@ -5,7 +5,7 @@ every row through one task. Instead the rows are sorted globally (a range
 shuffle that splits even a hot key, because a random value breaks ties
 between rows that are equal in every sort column), tagged with
 ``monotonically_increasing_id`` (partition index and row index within the
-sorted partition), and written once with ``checkpoint()`` so that the
+sorted partition), and written once to the checkpoint folder so that the
 sampled range bounds cannot change between evaluations. Per partition and
 group counts, a few rows per partition, give each partition's offset; they
 are broadcast (their size is bounded by the partition count, or checked)
@@ -14,6 +14,9 @@ and added to the row index.
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,9 +60,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame in the checkpoint folder, cutting its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise a DataFrame as a Parquet table in the checkpoint folder,
+    cutting its lineage.
+
+    Parquet is compressed and columnar, so later jobs read only the columns
+    they use; nothing here depends on the order the files are read back in
+    (rows carry their own partition and row index where that matters).
+    """
+    spark = df.sparkSession
+    path = posixpath.join(checkpoint_dir(spark).rstrip("/"), "sitemill-frozen", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def sort_sql(df: DataFrame, order_by: str) -> DataFrame:
@@ -84,8 +95,6 @@ def positions_of_sorted(
         _LOCAL, F.col(_ROW).bitwiseAND(F.lit(_LOCAL_MASK))
     )
     groups = list(group_cols)
-    if not groups and frozen.rdd.getNumPartitions() == 1:
-        return frozen.withColumn(pos_col, F.col(_LOCAL).cast("bigint")).drop(_ROW, _PART, _LOCAL)
     counts = frozen.groupBy(_PART, *groups).agg(F.count(F.lit(1)).alias(_N), F.min(_LOCAL).alias(_FIRST))
     before = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -78,11 +78,10 @@ def upsert_published_entries(spark: SparkSession, tables_dir: str, out_dir: str
     # new_lastmod is printed as the entries print it; a null insert date is the run time.
     printed = format_lastmod(F.coalesce(F.col("new_lastmod").cast("timestamp"), to_utc_literal(site.now)))
     keyed = keyed.withColumn("new_lastmod", F.when(F.col("new_lastmod").isNotNull() | (F.col("op") == "insert"), printed))
-    summaries = summarize_changes(keyed, ["loc", "section"]).withColumnRenamed("section", "_sm_section")
-    merged = merge_into(stored.select("loc", "lastmod", "section"), "loc", summaries.drop("_sm_section"), "loc")
-    sections = stored.select("loc", "section").unionByName(summaries.select("loc", F.col("_sm_section").alias("section")))
-    named = merged.join(sections.dropDuplicates(["loc"]), "loc")
-    named.select("loc", "section", "lastmod").write.parquet(f"{base}/v2")
+    # A loc belongs to one section (each section has its own URL prefix).
+    summaries = summarize_changes(keyed, ["loc", "section"])
+    merged = merge_into(stored, "loc", summaries, "loc", carry=("section",))
+    merged.select("loc", "section", "lastmod").write.parquet(f"{base}/v2")
     return spark.read.parquet(f"{base}/v2")
 
 
