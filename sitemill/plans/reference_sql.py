@@ -110,6 +110,11 @@ def job_sql() -> dict[str, str]:
             "|| chr(10) || '  <lastmod>2024-02-01</lastmod>' || chr(10) || ' </sitemap>' || chr(10)) AS BIGINT) "
             "AS index_bytes FROM {q} m",
         ),
+        "file_lastmod_index": (
+            f"WITH m AS ({manifest_default}\n), e AS ({rendered}\n),\n"
+            "n AS (SELECT section_no, CAST(pos // 50000 + 1 AS INTEGER) AS file_no, max(lastmod) AS newest FROM e GROUP BY ALL)\n"
+            "SELECT m.section, m.file_no, m.file_name, m.n_urls, n.newest AS newest_lastmod FROM m LEFT JOIN n USING (section_no, file_no)"
+        ),
         "write_index": _wrap(
             manifest_default,
             "SELECT CAST(row_number() OVER (ORDER BY section_no, file_no) AS INTEGER) AS ordinal, "

@@ -124,6 +124,21 @@ def section_size_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def file_lastmod_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest lastmod of every file of the default build (null for an
+    empty file): a date an index can carry per file, so that crawlers
+    fetch again only the files whose pages changed. ISO dates of one file
+    share one offset, so the text maximum is the newest instant."""
+    t = open_tables(spark, tables_dir)
+    plan = plan_site(spark, t["sitemap_sections"], site_options(), lines=t["list_lines"])
+    newest = plan.placed.groupBy("section_no", "file_no").agg(F.max("lastmod").alias("newest_lastmod"))
+    return (
+        plan.manifest()
+        .join(newest, ["section_no", "file_no"], "left")
+        .select("section", "file_no", "file_name", "n_urls", "newest_lastmod")
+    )
+
+
 def render_index_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One <sitemap> element per file of the default build."""
     t = open_tables(spark, tables_dir)

@@ -21,6 +21,7 @@ JOBS = {
     "file_names": site_jobs.file_names,
     "run_report": site_jobs.run_report,
     "render_index_entries": site_jobs.render_index_entries,
+    "file_lastmod_index": site_jobs.file_lastmod_index,
     "write_index": site_jobs.write_index_job,
     "section_size_forecast": site_jobs.section_size_forecast,
     "split_by_bytes": site_jobs.split_by_bytes,
