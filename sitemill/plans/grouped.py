@@ -58,8 +58,10 @@ def grouped_plan(
     order = template.order_by or f"`{template.id_column}`"
     ordered = sort_sql(tagged.select(*cols), f"{GROUP}, {order}, {ID}" + (f", {LASTMOD}" if lastmod else ""))
     numbered = positions_of_sorted(ordered, group_cols=(GROUP,))
-    entries = entries_from_positioned(numbered, template.with_(carry=(GROUP,)), site)
-    entries = entries.withColumn("section_no", F.col(GROUP)).drop(GROUP)
+    entries = entries_from_positioned(numbered, template.with_(carry=(GROUP, group_col)), site)
+    # The section name is computed from the carried group value, so no
+    # entry is joined by group (a hot group would meet in one task).
+    entries = entries.withColumn("section_no", F.col(GROUP)).withColumn("section", radical).drop(GROUP, group_col)
     sections = groups.select(
         radical.alias("section"),
         "section_no",
@@ -68,10 +70,6 @@ def grouped_plan(
         F.lit(template.effective_gzip(site)).alias("gzip"),
         F.lit(site.separator).alias("separator"),
     )
-    entries = entries.drop("section").join(
-        F.broadcast(sections.select("section_no", "section")) if small else sections.select("section_no", "section"),
-        "section_no",
-    )
     plan = plan_from_entries(spark, entries, sections, site, small_section_table=small)
     return plan, groups
 

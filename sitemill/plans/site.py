@@ -37,6 +37,8 @@ from ..operators.split import (
 from ..options import PROTOCOL_MAX_INDEX_ENTRIES, Section, Site, runnable_sections, sections_from_table
 from ..sinks.files import write_files
 
+# Manifests of up to this many files are broadcast to the rows they name.
+BROADCAST_FILES = 200_000
 # Uncompressed bytes a write task aims to handle.
 TARGET_TASK_BYTES = 256 << 20
 MAX_PARALLEL_SECTIONS = 8
@@ -205,7 +207,6 @@ def write_site_files(
     """
     spark = plan.spark
     run_dir = _run_dir(spark, staging_dir)
-    sections = F.broadcast(plan.sections) if plan.small_section_table else plan.sections
     manifest = plan.manifest()
     if only_files is not None:
         manifest = manifest.join(only_files.select("section_no", "file_no"), ["section_no", "file_no"], "left_semi")
@@ -218,18 +219,13 @@ def write_site_files(
     if only_files is not None:
         placed = placed.join(manifest.select("section_no", "file_no"), ["section_no", "file_no"], "left_semi")
     rows = placed.unionByName(markers)
-    rows = rows.join(sections, "section_no").select(
-        "section_no",
-        "file_no",
-        "pos",
-        "xml",
-        F.concat(
-            F.col("storage"), file_name_col(F.col("radical"), F.col("separator"), F.col("file_no"), F.col("gzip"))
-        ).alias("file_path"),
-        "gzip",
-    )
+    # Names come from the manifest, keyed by file: no key holds more than
+    # limit_urls rows, so even a section that holds most of the site is
+    # spread evenly. The manifest has one small row per file.
+    names = manifest.select("section_no", "file_no", "file_path", "gzip")
     totals = manifest.agg(F.count(F.lit(1)).alias("n"), F.sum("n_bytes").alias("b")).first()
     n_files, total_bytes = int(totals["n"]), int(totals["b"] or 0)
+    rows = rows.join(F.broadcast(names) if n_files <= BROADCAST_FILES else names, ["section_no", "file_no"])
     parallelism = spark.sparkContext.defaultParallelism
     # Files are hashed to tasks; with few files, four times as many tasks as
     # files keeps two large files from often sharing one task.
