@@ -172,6 +172,30 @@ def job_sql() -> dict[str, str]:
         ),
         "unparseable_lastmod_quarantine": _wrap(news, "SELECT id, raw AS lastmod_raw FROM {q} n WHERE published = 1 AND unreadable"),
         "latest_change_per_row": load("latest_changes"),
+        "write_xml": render("written_files", rendered_entries=rendered, limit_urls="1000"),
+        "select_id_lastmod": load("section_id_lastmod"),
+        "count_rows": load("section_counts"),
+        "section_attributes": load("printed_attributes"),
+        "per_row_attributes": _wrap(
+            load("article_attributes"), "SELECT id, iso AS lastmod, cf AS changefreq, bytes_row_cf AS entry_bytes FROM {q} a"
+        ),
+        "per_section_date_format": _wrap(
+            load("article_attributes"), "SELECT id, day AS lastmod, bytes_day AS entry_bytes FROM {q} a"
+        ),
+        "resume_from_checkpoint": load("resumed_price"),
+        "build_sql_section": _wrap(manifest_1000, "SELECT file_no, file_name, n_urls, n_bytes FROM {q} m WHERE section = 'price'"),
+        "build_file_section": _wrap(manifest_1000, "SELECT file_no, file_name, n_urls, n_bytes FROM {q} m WHERE section = 'landing'"),
+        "stale_sitemap_files": (
+            f"WITH a AS ({count_cut_manifest(500)}\n), b AS ({manifest_default}\n),\n"
+            "pa AS (SELECT CASE WHEN section = 'torvani' THEN 'partner/' ELSE '' END || file_name AS file_path FROM a),\n"
+            "pb AS (SELECT CASE WHEN section = 'torvani' THEN 'partner/' ELSE '' END || file_name AS file_path FROM b)\n"
+            "SELECT DISTINCT file_path FROM pa WHERE file_path NOT IN (SELECT file_path FROM pb)"
+        ),
+        "rebuild_named_sections": (
+            f"WITH a AS ({manifest_default}\n), b AS ({manifest_1000}\n)\n"
+            "SELECT section, file_no, file_name, FALSE AS rebuilt FROM a WHERE section NOT IN ('news', 'articles')\n"
+            "UNION ALL SELECT section, file_no, file_name, TRUE FROM b WHERE section IN ('news', 'articles')"
+        ),
         "late_change_report": load("late_changes"),
         "sections_to_rebuild": load("rebuild_decisions"),
         "company_pages_with_offers": load("companies_with_offers"),
