@@ -151,6 +151,7 @@ def job_sql() -> dict[str, str]:
             "FROM (SELECT *, row_number() OVER (PARTITION BY loc ORDER BY section_no, pos) AS rn FROM {q} e) WHERE rn = 1",
         ),
         "build_orders_sitemap": load("orders_sitemap_files"),
+        "baseline_four_section_build": load("benchmark_files"),
         "row_position": _wrap(render("price_positions", limit_urls="1000"), "SELECT id, pos FROM {q} p"),
         "split_by_count": render("price_positions", limit_urls="1000"),
         "page_rows": _wrap(render("price_positions", limit_urls="1000"), "SELECT id, pos FROM {q} p WHERE pos >= 100 AND pos < 400"),

@@ -82,3 +82,21 @@ def test_latest_change_ignores_copies_and_order(spark):
     r = latest_changes(df).first()
     utc = T0.replace(tzinfo=None)
     assert (r.op, r.n_changes, r.changed_at, r.first_changed_at) == ("update", 3, utc + dt.timedelta(hours=1), utc)
+
+
+def test_merge_on_odd_tables(spark, data_dir):
+    import os
+
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        return
+    offers = spark.read.parquet(os.path.join(folder, "price_offers.parquet")).select("id", "lastmod")
+    changes = spark.read.parquet(os.path.join(folder, "content_changes.parquet"))
+    got = {r.id: (r.lastmod, r.last_change_at) for r in merge_table_changes(offers, changes, "price_offers").collect()}
+    stored = {r.id: r.lastmod for r in offers.collect()}
+    rows = [
+        (r.change_id, r.source_table, r.row_id, r.op, r.changed_at, r.new_lastmod)
+        for r in changes.where("source_table = 'price_offers'").collect()
+    ]
+    want = serial_merge(stored, rows)
+    assert got == {k: (v, t.replace(tzinfo=None) if t else None) for k, (v, t) in want.items()}
