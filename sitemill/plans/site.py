@@ -295,8 +295,8 @@ def build_site(
     (on disk, null for plain files), sha256 (of the bytes on disk).
     """
     plan = plan_site(spark, sections, site, lines=lines, table_sources=table_sources, block_rows=block_rows)
+    # Both sides of the written manifest are stored tables already.
     written = write_site_files(plan, out_dir, staging_dir)
-    written = freeze(written)
     if write_the_index:
         write_index(spark, written, site, out_dir, staging_dir)
     return written.drop("disk_n")
