@@ -94,3 +94,33 @@ def test_empty_radical_falls_back(spark, workdir):
     s = _frame_section(spark, "named", 1, [("x", None)], radical="")
     names = [r.file_name for r in build_site(spark, [s], site, workdir, table_sources=False).collect()]
     assert names == ["named_1.xml"]
+
+
+def test_index_date_is_the_run_day_in_any_format(spark, workdir):
+    site = Site(now=RUN_TIME, date_format="iso8601", include_root_page=False, use_gzip=False)
+    s = _frame_section(spark, "d", 1, [("x", "2020-01-01 10:00:00")], date_format="Y-m-d")
+    build_site(spark, [s], site, workdir, table_sources=False).collect()
+    files = _files(workdir)
+    assert "<lastmod>2024-02-01</lastmod>" in files["sitemap.xml"].decode()
+    assert "<lastmod>2020-01-01</lastmod>" in files["d-1.xml"].decode()
+
+
+def test_write_error_fails_the_job(spark, workdir):
+    blocker = os.path.join(workdir, "not-a-folder")
+    with open(blocker, "w") as f:
+        f.write("x")
+    site = Site(now=RUN_TIME, include_root_page=False)
+    s = _frame_section(spark, "w", 1, [("x", None)])
+    with pytest.raises(Exception):
+        build_site(spark, [s], site, os.path.join(blocker, "out"), table_sources=False).collect()
+
+
+def test_index_above_protocol_limit_warns(spark, workdir, monkeypatch):
+    import sitemill.plans.site as site_module
+
+    monkeypatch.setattr(site_module, "PROTOCOL_MAX_INDEX_ENTRIES", 1)
+    site = Site(now=RUN_TIME, include_root_page=False, limit_urls=1)
+    s = _frame_section(spark, "many", 1, [("a", None), ("b", None)])
+    with pytest.warns(UserWarning):
+        build_site(spark, [s], site, workdir, table_sources=False).collect()
+    assert "sitemap.xml" in _files(workdir)
