@@ -59,6 +59,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
+# Folders this process froze, so that they can be released once used.
+_FROZEN: list[str] = []
+
+
 def freeze(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame as a Parquet table in the checkpoint folder,
     cutting its lineage.
@@ -70,9 +74,26 @@ def freeze(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = posixpath.join(checkpoint_dir(spark).rstrip("/"), "sitemill-frozen", uuid.uuid4().hex)
     df.write.parquet(path)
+    _FROZEN.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_frozen() -> int:
+    """Delete the folders :func:`freeze` wrote in this process; DataFrames
+    read from them must not be used afterwards. Returns how many were
+    removed."""
+    from pyarrow import fs as pafs
+
+    removed = 0
+    while _FROZEN:
+        path = _FROZEN.pop()
+        fs, root = pafs.FileSystem.from_uri(path)
+        if fs.get_file_info(root).type == pafs.FileType.Directory:
+            fs.delete_dir(root)
+            removed += 1
+    return removed
+
+
 def sort_sql(df: DataFrame, order_by: str) -> DataFrame:
     """Globally sort by a Spark SQL ORDER BY list, ties broken at random."""
     spark = df.sparkSession

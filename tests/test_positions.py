@@ -43,3 +43,18 @@ def test_page_and_cap(spark):
     assert sorted(r.pos for r in page_rows(df, 100, 300).collect()) == list(range(100, 250))
     assert count_cap(df, 101, 100).count() == 200
     assert count_cap(df, 0, 100).count() == 0
+
+
+def test_release_frozen_removes_only_its_folders(spark, workdir):
+    import os
+
+    from sitemill.operators.positions import freeze, release_frozen
+
+    release_frozen()
+    kept = os.path.join(workdir, "keep.txt")
+    with open(kept, "w") as f:
+        f.write("not made by freeze")
+    frozen = freeze(spark.range(10))
+    assert frozen.count() == 10
+    assert release_frozen() == 1
+    assert os.path.exists(kept)
