@@ -1,14 +1,17 @@
 -- Files of the four-section benchmark site: lineitem, orders, part and customer, default
--- limits (50,000 URLs; the byte limit is not reached), gzip, priority 0.5, never.
+-- limits (50,000 URLs; the byte limit is not reached), gzip, priority 0.5, never. Sorts put
+-- nulls first in ascending order, and an id with a null part is empty.
 WITH e AS (
-  SELECT 'lineitem' AS section, 1 AS section_no, row_number() OVER (ORDER BY l_orderkey, l_linenumber) - 1 AS pos,
-         'http://www.example.com/lineitem/' || CAST(l_orderkey AS VARCHAR) || '-' || CAST(l_linenumber AS VARCHAR) || '.html' AS loc,
-         strftime(l_shipdate, '%Y-%m-%dT%H:%M:%S') || '+00:00' AS lastmod
+  SELECT 'lineitem' AS section, 1 AS section_no,
+         row_number() OVER (ORDER BY l_orderkey ASC NULLS FIRST, l_linenumber ASC NULLS FIRST, l_shipdate ASC NULLS FIRST) - 1 AS pos,
+         'http://www.example.com/lineitem/'
+           || coalesce(CAST(l_orderkey AS VARCHAR) || '-' || CAST(l_linenumber AS VARCHAR), '') || '.html' AS loc,
+         strftime(coalesce(l_shipdate, TIMESTAMP '2024-02-01 12:00:00'), '%Y-%m-%dT%H:%M:%S') || '+00:00' AS lastmod
   FROM lineitem
   UNION ALL
   SELECT 'orders', 2, row_number() OVER (ORDER BY o_orderkey) - 1,
          'http://www.example.com/order/' || CAST(o_orderkey AS VARCHAR) || '.html',
-         strftime(o_orderdate, '%Y-%m-%dT%H:%M:%S') || '+00:00'
+         strftime(coalesce(o_orderdate, TIMESTAMP '2024-02-01 12:00:00'), '%Y-%m-%dT%H:%M:%S') || '+00:00'
   FROM orders
   UNION ALL
   SELECT 'part', 3, row_number() OVER (ORDER BY p_partkey) - 1,

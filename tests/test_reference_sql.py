@@ -70,7 +70,8 @@ JOBS = {
 # tables too (their section table has the same sections).
 ODD = ("union_sections", "file_manifest", "split_by_bytes", "lastmod_default", "latest_change_per_row",
        "duplicate_loc_report", "company_pages_with_offers", "tag_landing_entries", "sections_to_rebuild",
-       "order_rows", "normalize_lines")
+       "order_rows", "normalize_lines", "build_orders_sitemap", "baseline_four_section_build", "write_xml",
+       "byte_limited_site_build", "dedupe_locs_across_sections", "lastmod_format", "resume_from_checkpoint")
 
 
 def _norm(v):
