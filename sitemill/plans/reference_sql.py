@@ -177,6 +177,7 @@ def job_sql() -> dict[str, str]:
         "select_id_lastmod": load("section_id_lastmod"),
         "count_rows": load("section_counts"),
         "section_attributes": load("printed_attributes"),
+        "validate_site_config": load("section_problems"),
         "per_row_attributes": _wrap(
             load("article_attributes"), "SELECT id, iso AS lastmod, cf AS changefreq, bytes_row_cf AS entry_bytes FROM {q} a"
         ),
