@@ -58,3 +58,22 @@ def test_release_frozen_removes_only_its_folders(spark, workdir):
     assert frozen.count() == 10
     assert release_frozen() == 1
     assert os.path.exists(kept)
+
+
+def test_hot_group_spreads_over_partitions(spark):
+    from sitemill.operators.positions import sort_sql
+
+    # One group holds a third of the rows; the sort must not gather it into one task.
+    df = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 1000 + 1000).alias("g"), F.col("id").alias("v")
+    )
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sorted_df = sort_sql(df.repartition(8), "`g`, v")
+        per_part = sorted_df.where(F.col("g") == 7).groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(per_part) > 1
+    assert max(r["count"] for r in per_part) < 10000
+    numbered = row_position(df.repartition(8), "v", group_cols=("g",)).where(F.col("g") == 7)
+    assert sorted(r.pos for r in numbered.collect()) == list(range(10000))
