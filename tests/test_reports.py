@@ -147,3 +147,30 @@ def test_read_back_equals_entries(spark, small, entries):
     want = sorted(entries[["loc", "lastmod", "changefreq", "priority"]].itertuples(index=False, name=None),
                   key=lambda t: tuple(str(x) for x in t))
     assert sorted(got, key=lambda t: tuple(str(x) for x in t)) == [tuple(None if x != x else x for x in t) for t in want]
+
+
+def test_upsert_published_entries_brute_force(spark, small, entries):
+    got = {r.loc: (r.section, r.lastmod) for r in change_jobs.upsert_published_entries(spark, small).collect()}
+    masks = {
+        "price_offers": ("price", "http://www.example.com/price/{}.html"),
+        "companies": ("company", "http://www.example.com/company/{}.html"),
+        "news_posts": ("news", "http://www.example.com/news/{}.html"),
+        "articles": ("articles", "http://www.example.com/pub/{}.html"),
+    }
+    stored = {
+        loc: (section, lastmod)
+        for section, loc, lastmod in entries[["section", "loc", "lastmod"]].itertuples(index=False)
+        if section in {m[0] for m in masks.values()}
+    }
+    changes = spark.read.parquet(os.path.join(small, "content_changes.parquet")).dropDuplicates(["change_id"]).collect()
+    for c in sorted(changes, key=lambda c: (c.changed_at, c.change_id)):
+        section, mask = masks[c.source_table]
+        loc = mask.format(c.row_id)
+        printed = c.new_lastmod.strftime("%Y-%m-%dT%H:%M:%S+00:00") if c.new_lastmod else None
+        if c.op == "insert":
+            stored[loc] = (section, printed or "2024-02-01T12:00:00+00:00")
+        elif c.op == "update" and loc in stored and printed:
+            stored[loc] = (section, printed)
+        elif c.op == "delete":
+            stored.pop(loc, None)
+    assert got == stored
