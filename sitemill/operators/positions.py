@@ -8,8 +8,9 @@ between rows that are equal in every sort column), tagged with
 sorted partition), and written once to the checkpoint folder so that the
 sampled range bounds cannot change between evaluations. Per partition and
 group counts, a few rows per partition, give each partition's offset; they
-are broadcast (their size is bounded by the partition count, or checked)
-and added to the row index.
+go into the plan as literals (bounded by the partition count) or, with
+groups, are broadcast once their size is checked, and are added to the row
+index.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ _LOCAL_MASK = (1 << 33) - 1
 # Offsets tables up to this many rows are broadcast; larger ones are joined
 # with a shuffle.
 BROADCAST_OFFSET_ROWS = 2_000_000
+# Sorted data with up to this many partitions keeps its offsets in the plan.
+MAX_LITERAL_OFFSETS = 20_000
 
 # Seed of the tie-breaking random sort column.
 TIE_SEED = 20_240_201
@@ -116,23 +119,34 @@ def positions_of_sorted(
         _LOCAL, F.col(_ROW).bitwiseAND(F.lit(_LOCAL_MASK))
     )
     groups = list(group_cols)
+    if not groups:
+        # One count per partition of the sorted data, read once: each
+        # partition's offset goes into the plan as a literal array indexed
+        # by partition, so no join and no later recount.
+        counts = frozen.groupBy(_PART).agg(F.count(F.lit(1)).alias(_N)).collect()
+        if len(counts) <= MAX_LITERAL_OFFSETS:
+            size = max((r[_PART] for r in counts), default=-1) + 1
+            per_part = [0] * size
+            for r in counts:
+                per_part[r[_PART]] = r[_N]
+            offsets, running = [], 0
+            for n in per_part:
+                offsets.append(running)
+                running += n
+            if not offsets:
+                return frozen.withColumn(pos_col, F.col(_LOCAL).cast("bigint")).drop(_ROW, _PART, _LOCAL)
+            table = F.array(*[F.lit(o).cast("bigint") for o in offsets])
+            pos = F.element_at(table, F.col(_PART) + 1) + F.col(_LOCAL)
+            return frozen.withColumn(pos_col, pos.cast("bigint")).drop(_ROW, _PART, _LOCAL)
     counts = frozen.groupBy(_PART, *groups).agg(F.count(F.lit(1)).alias(_N), F.min(_LOCAL).alias(_FIRST))
     before = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         _PART, *groups, (F.coalesce(F.sum(_N).over(before), F.lit(0)) - F.col(_FIRST)).alias(_OFFSET)
     )
-    if groups:
-        # One row per group and partition holding it: bounded by groups plus
-        # partitions, so its size is measured before it is broadcast.
-        offsets = freeze(offsets)
-        small = offsets.count() <= BROADCAST_OFFSET_ROWS
-    else:
-        # At most one row per partition of the sorted data: read once to the
-        # driver, so later actions do not count the rows again.
-        rows = offsets.collect()
-        offsets = frozen.sparkSession.createDataFrame(rows, offsets.schema)
-        small = len(rows) <= BROADCAST_OFFSET_ROWS
-    if small:
+    # One row per group and partition holding it (or per partition): bounded
+    # by groups plus partitions, so its size is measured before broadcasting.
+    offsets = freeze(offsets)
+    if offsets.count() <= BROADCAST_OFFSET_ROWS:
         offsets = F.broadcast(offsets)
     joined = frozen.join(offsets, on=[_PART, *groups], how="inner")
     return joined.withColumn(pos_col, (F.col(_OFFSET) + F.col(_LOCAL)).cast("bigint")).drop(

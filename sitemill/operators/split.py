@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .local import literal_frame
 from ..functions.xml import FOOTER_BYTES, HEADER_BYTES
 from .positions import freeze
 
@@ -244,7 +245,7 @@ def byte_cut_labels(
         # Otherwise the block is the section's last and all its rows belong
         # to the file begun in the block before it.
     entry_schema = "section_no int, block long, entry long, first_file long, carry long"
-    entry_df = F.broadcast(spark.createDataFrame(entry_rows, entry_schema))
+    entry_df = F.broadcast(literal_frame(spark, entry_rows, entry_schema))
 
     def label(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("pos", kind="stable")

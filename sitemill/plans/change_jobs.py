@@ -8,6 +8,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.local import literal_frame
 from ..functions.dates import format_lastmod, to_utc_literal
 from ..functions.urls import absolute_loc, url_from_template
 from ..operators.changes import distinct_changes, latest_changes, merge_into, summarize_changes
@@ -115,7 +116,7 @@ def sections_to_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
         for s in sections_from_table(t["sitemap_sections"])
         if s.enabled is not False and s.source == "sql"
     ]
-    table = spark.createDataFrame(sections, "section string, source_table string")
+    table = literal_frame(spark, sections, "section string, source_table string")
     saved = t["section_checkpoints"].groupBy("section").agg(F.max("saved_at").alias("last_saved_at"))
     wanted = freeze(table.join(saved, "section", "left"))
     changes = distinct_changes(t["content_changes"]).select("change_id", "source_table", "changed_at")

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.local import literal_frame
 from ..functions.dates import (
     format_lastmod,
     lastmod_text_is_unreadable,
@@ -207,7 +208,7 @@ def count_rows(spark: SparkSession, tables_dir: str, limit_urls: int = 1_000) ->
     for s in _enabled_sql_sections(t):
         n = count_value(spark, s.count_query, s.count_field)
         rows.append((s.name, n, chunks_needed(n, limit_urls)))
-    return spark.createDataFrame(rows, "section string, n bigint, chunks bigint")
+    return literal_frame(spark, rows, "section string, n bigint, chunks bigint")
 
 
 def count_cap(spark: SparkSession, tables_dir: str, limit_urls: int = 100) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import format_day
 from ..functions.xml import EMPTY_FILE_BYTES, FOOTER_BYTES, HEADER_BYTES, sitemap_xml, utf8_length
 from ..operators.entries import render_entries, section_entries, union_entries
+from ..operators.local import literal_frame
 from ..operators.positions import checkpoint_dir, freeze
 from ..operators.split import (
     byte_cut_labels,
@@ -71,7 +72,7 @@ def section_table(spark: SparkSession, sections: list[Section], site: Site) -> D
         for s in sections
     ]
     schema = "section string, section_no int, radical string, storage string, gzip boolean, separator string"
-    return spark.createDataFrame(rows, schema)
+    return literal_frame(spark, rows, schema)
 
 
 def file_name_col(radical, separator, file_no, gz) -> F.Column:

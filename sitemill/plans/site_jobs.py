@@ -13,6 +13,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.local import literal_frame
 from ..functions.xml import EMPTY_URLSET, URLSET_CLOSE, URLSET_HEADER, utf8_length
 from ..operators.entries import render_entries
 from ..operators.positions import freeze, row_position
@@ -110,7 +111,7 @@ def section_size_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     sections = _sections(t, site)
     entries = site_entries(spark, sections, site, lines=t["list_lines"])
     counts = entries.groupBy("section_no").agg(F.count(F.lit(1)).alias("n_rows"))
-    names = spark.createDataFrame([(s.name, s.section_no) for s in sections], "section string, section_no int")
+    names = literal_frame(spark, [(s.name, s.section_no) for s in sections], "section string, section_no int")
     n = F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint")
     return (
         F.broadcast(names)
@@ -225,7 +226,7 @@ def list_sitemap_files(spark: SparkSession, folder: str) -> DataFrame:
         for i in infos
         if i.type == pafs.FileType.File and (i.path.endswith(".xml") or i.path.endswith(".xml.gz"))
     )
-    return spark.createDataFrame([(p,) for p in paths], "file_path string")
+    return literal_frame(spark, [(p,) for p in paths], "file_path string")
 
 
 def stale_sitemap_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -275,7 +276,7 @@ def validate_site_config(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every problem or fallback of every section, before a build."""
     t = open_tables(spark, tables_dir, names=("sitemap_sections",))
     problems = check_sections(sections_from_table(t["sitemap_sections"]))
-    return spark.createDataFrame([(p.section, p.problem) for p in problems], "section string, problem string")
+    return literal_frame(spark, [(p.section, p.problem) for p in problems], "section string, problem string")
 
 
 def section_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,7 +284,7 @@ def section_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir, names=("sitemap_sections",))
     site = site_options()
     rows = [(s.name, s.printed_changefreq(), s.printed_priority()) for s in _sections(t, site)]
-    return spark.createDataFrame(rows, "section string, changefreq string, priority string")
+    return literal_frame(spark, rows, "section string, changefreq string, priority string")
 
 
 def assemble_urlset(spark: SparkSession, tables_dir: str, limit_urls: int = 500) -> DataFrame:
