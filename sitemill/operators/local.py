@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Beyond this many rows a table is built from the rows as data instead.
-MAX_LITERAL_ROWS = 20_000
+MAX_LITERAL_ROWS = 2_000
 
 
 def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType | str) -> DataFrame:

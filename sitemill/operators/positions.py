@@ -135,7 +135,8 @@ def positions_of_sorted(
                 running += n
             if not offsets:
                 return frozen.withColumn(pos_col, F.col(_LOCAL).cast("bigint")).drop(_ROW, _PART, _LOCAL)
-            table = F.array(*[F.lit(o).cast("bigint") for o in offsets])
+            # One SQL array literal, parsed once and folded to a constant.
+            table = F.expr("array(" + ", ".join(f"{o}L" for o in offsets) + ")")
             pos = F.element_at(table, F.col(_PART) + 1) + F.col(_LOCAL)
             return frozen.withColumn(pos_col, pos.cast("bigint")).drop(_ROW, _PART, _LOCAL)
     counts = frozen.groupBy(_PART, *groups).agg(F.count(F.lit(1)).alias(_N), F.min(_LOCAL).alias(_FIRST))
