@@ -44,9 +44,20 @@ ENVELOPES = {
 
 
 def _filesystem(uri: str):
+    """The pyarrow file system and path of a folder URI. Schemes pyarrow does
+    not know are opened through fsspec when it is installed."""
     from pyarrow import fs as pafs
 
-    return pafs.FileSystem.from_uri(uri)
+    try:
+        return pafs.FileSystem.from_uri(uri)
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, ValueError):
+        try:
+            import fsspec
+        except ImportError:
+            raise
+        protocol, _, path = uri.partition("://")
+        handler = pafs.FSSpecHandler(fsspec.filesystem(protocol))
+        return pafs.PyFileSystem(handler), path
 
 
 def join_path(root: str, rel: str) -> str:

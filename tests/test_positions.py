@@ -77,3 +77,15 @@ def test_hot_group_spreads_over_partitions(spark):
     assert max(r["count"] for r in per_part) < 10000
     numbered = row_position(df.repartition(8), "v", group_cols=("g",)).where(F.col("g") == 7)
     assert sorted(r.pos for r in numbered.collect()) == list(range(10000))
+
+
+def test_many_empty_partitions(spark):
+    # More sort partitions than rows: most are empty and all offsets still line up.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        got = row_position(spark.range(0, 40).withColumnRenamed("id", "k"), "k DESC").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert sorted((r.pos, r.k) for r in got) == [(i, 39 - i) for i in range(40)]
