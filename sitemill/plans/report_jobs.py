@@ -86,7 +86,11 @@ FRESHNESS_BUCKETS = (("day", 1), ("week", 7), ("month", 30), ("year", 365))
 def lastmod_freshness_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """URLs per section by the age of their lastmod at the run time."""
     entries = _site_entries(spark, tables_dir)
-    ts = F.to_timestamp(F.col("lastmod"), "yyyy-MM-dd'T'HH:mm:ssxxx")
+    # Either printed form: full ISO 8601 with offset, or a day (read as UTC midnight).
+    ts = F.coalesce(
+        F.try_to_timestamp(F.col("lastmod"), F.lit("yyyy-MM-dd'T'HH:mm:ssxxx")),
+        F.try_to_timestamp(F.concat(F.col("lastmod"), F.lit("T00:00:00+00:00")), F.lit("yyyy-MM-dd'T'HH:mm:ssxxx")),
+    )
     age = F.unix_timestamp(to_utc_literal(RUN_TIME)) - F.unix_timestamp(ts)
     bucket = F.when(age < 0, F.lit("future"))
     for name, days in FRESHNESS_BUCKETS:
