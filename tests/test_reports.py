@@ -174,3 +174,30 @@ def test_upsert_published_entries_brute_force(spark, small, entries):
         elif c.op == "delete":
             stored.pop(loc, None)
     assert got == stored
+
+
+def test_changed_files_brute_force(spark, small):
+    offers = spark.read.parquet(os.path.join(small, "price_offers.parquet")).select("id", "lastmod", "actual")
+    changes = spark.read.parquet(os.path.join(small, "content_changes.parquet"))
+    merged = change_jobs.merge_table_changes(offers, changes, "price_offers")
+    live_ids = {r.id for r in offers.where("actual = 1").collect()}
+
+    def files(rows):
+        rows = sorted((i, m) for i, m in rows if i in live_ids)
+        printed = [(i, m.strftime("%Y-%m-%dT%H:%M:%S") if m else "2024-02-01T12:00:00") for i, m in rows]
+        return {f"price-{k // 1000 + 1}.xml.gz": printed[k : k + 1000] for k in range(0, len(printed), 1000)} or {
+            "price-1.xml.gz": []
+        }
+
+    before = files((r.id, r.lastmod) for r in offers.collect())
+    after = files((r.id, r.lastmod) for r in merged.collect())
+    want = {}
+    for name in set(before) | set(after):
+        if name not in before:
+            want[name] = "added"
+        elif name not in after:
+            want[name] = "removed"
+        else:
+            want[name] = "unchanged" if before[name] == after[name] else "changed"
+    got = {r.file_name: r.status for r in change_jobs.changed_files_after_changes(spark, small).collect()}
+    assert got == want
