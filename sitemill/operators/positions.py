@@ -31,7 +31,7 @@ _LOCAL_MASK = (1 << 33) - 1
 
 # Offsets tables up to this many rows are broadcast; larger ones are joined
 # with a shuffle.
-BROADCAST_OFFSET_ROWS = 2_000_000
+BROADCAST_OFFSET_ROWS = 500_000
 # Sorted data with up to this many partitions keeps its offsets in the plan.
 MAX_LITERAL_OFFSETS = 20_000
 

@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 
 from .local import literal_frame
 from ..functions.xml import FOOTER_BYTES, HEADER_BYTES
-from .positions import freeze
+from .positions import BROADCAST_OFFSET_ROWS, freeze
 
 DEFAULT_BLOCK_TARGET = 1 << 20
 
@@ -74,7 +74,7 @@ def prefix_sums(
     offsets = freeze(
         totals.select(key, "_sm_block", F.coalesce(F.sum("_sm_total").over(earlier), F.lit(0)).alias("_sm_offset"))
     )
-    if offsets.count() <= 2_000_000:
+    if offsets.count() <= BROADCAST_OFFSET_ROWS:
         offsets = F.broadcast(offsets)
     out = blocked.join(offsets, [key, "_sm_block"]).withColumn(
         "before", (F.col("_sm_offset") + F.coalesce(F.sum(value).over(local), F.lit(0))).cast("bigint")

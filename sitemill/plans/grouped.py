@@ -19,7 +19,7 @@ from .site import SitePlan, plan_from_entries
 
 GROUP = "_sm_group"
 # Group tables up to this many rows are broadcast to the rows they number.
-BROADCAST_GROUPS = 1_000_000
+BROADCAST_GROUPS = 500_000
 
 
 def number_groups(rows: DataFrame, group_col: str) -> tuple[DataFrame, int]:
