@@ -64,6 +64,16 @@ class SitePlan:
         gzip, n_urls, n_bytes (uncompressed)."""
         return manifest_from_stats(self.file_stats, self.sections, self.small_section_table)
 
+    def fingerprints(self) -> DataFrame:
+        """A 64-bit fingerprint of every file's content: the XOR of a hash
+        of each entry with its position, so any change of an entry, its
+        order or its file changes it (0 for an empty file)."""
+        entry_hash = F.xxhash64("pos", "loc", "lastmod", "changefreq", "priority")
+        per_file = self.placed.groupBy("section_no", "file_no").agg(F.bit_xor(entry_hash).alias("fingerprint"))
+        return self.manifest().select("section_no", "file_no", "file_path").join(
+            per_file, ["section_no", "file_no"], "left"
+        ).select("section_no", "file_no", "file_path", F.coalesce("fingerprint", F.lit(0)).alias("fingerprint"))
+
 
 def section_table(spark: SparkSession, sections: list[Section], site: Site) -> DataFrame:
     """A few rows, one per section: names and file naming options."""
@@ -278,6 +288,47 @@ def write_index(spark: SparkSession, manifest: DataFrame, site: Site, out_dir: s
     return written.collect()
 
 
+def publish_changed(
+    plan: SitePlan, out_dir: str, previous: DataFrame, staging_dir: str | None = None, write_the_index: bool = True
+) -> DataFrame:
+    """Write only the files whose content differs from ``previous`` (the
+    manifest an earlier :func:`publish_changed` returned for this folder),
+    then the index listing every file.
+
+    Returns one row per file: the manifest columns, ``fingerprint`` (keep
+    it for the next run) and ``rewritten``; the sizes and hash of a file
+    left as it was come from ``previous``.
+    """
+    spark = plan.spark
+    prints = freeze(plan.fingerprints())
+    old = previous.select(
+        "file_path",
+        F.col("fingerprint").alias("_old_fp"),
+        F.col("gz_bytes").alias("_old_gz"),
+        F.col("sha256").alias("_old_sha"),
+    )
+    compared = prints.join(old, "file_path", "left")
+    changed = compared.where(F.col("_old_fp").isNull() | (F.col("_old_fp") != F.col("fingerprint")))
+    written = write_site_files(plan, out_dir, staging_dir, only_files=changed.select("section_no", "file_no"))
+    done = written.select("section_no", "file_no", "gz_bytes", "sha256")
+    manifest = (
+        plan.manifest()
+        .join(compared.select("section_no", "file_no", "fingerprint", "_old_gz", "_old_sha"), ["section_no", "file_no"])
+        .join(done, ["section_no", "file_no"], "left")
+        .select(
+            *plan.manifest().columns,
+            F.when(F.col("sha256").isNotNull(), F.col("gz_bytes")).otherwise(F.col("_old_gz")).alias("gz_bytes"),
+            F.coalesce("sha256", "_old_sha").alias("sha256"),
+            "fingerprint",
+            F.col("sha256").isNotNull().alias("rewritten"),
+        )
+    )
+    manifest = freeze(manifest)
+    if write_the_index:
+        write_index(spark, manifest, plan.site, out_dir, staging_dir)
+    return manifest
+
+
 def build_site(
     spark: SparkSession,
     sections,
@@ -288,14 +339,20 @@ def build_site(
     table_sources: bool = True,
     write_the_index: bool = True,
     block_rows: int | None = None,
+    previous: DataFrame | None = None,
 ) -> DataFrame:
     """Publish a site: validate, number, cut, write every file, then the index.
 
     Returns the manifest of written files: section, section_no, file_no,
     file_name, file_path, gzip, n_urls, n_bytes (uncompressed), gz_bytes
-    (on disk, null for plain files), sha256 (of the bytes on disk).
+    (on disk, null for plain files), sha256 (of the bytes on disk). With
+    ``previous`` (an earlier manifest of this folder with fingerprints),
+    only files whose content changed are rewritten; see
+    :func:`publish_changed`.
     """
     plan = plan_site(spark, sections, site, lines=lines, table_sources=table_sources, block_rows=block_rows)
+    if previous is not None:
+        return publish_changed(plan, out_dir, previous, staging_dir, write_the_index)
     # Both sides of the written manifest are stored tables already.
     written = write_site_files(plan, out_dir, staging_dir)
     if write_the_index:

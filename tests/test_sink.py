@@ -124,3 +124,25 @@ def test_index_above_protocol_limit_warns(spark, workdir, monkeypatch):
     with pytest.warns(UserWarning):
         build_site(spark, [s], site, workdir, table_sources=False).collect()
     assert "sitemap.xml" in _files(workdir)
+
+
+def test_publish_only_changed_files(spark, workdir):
+    from sitemill.plans.site import plan_site, publish_changed
+
+    site = Site(now=RUN_TIME, include_root_page=False, use_gzip=False, limit_urls=2)
+    rows = [(str(i), "2020-01-01 00:00:00") for i in range(6)]
+    first_plan = plan_site(spark, [_frame_section(spark, "p", 1, rows)], site, table_sources=False)
+    empty_prev = spark.createDataFrame([], "file_path string, fingerprint long, gz_bytes long, sha256 string")
+    first = publish_changed(first_plan, workdir, empty_prev)
+    assert all(r.rewritten for r in first.collect())
+    before = {k: os.stat(os.path.join(workdir, k)).st_mtime_ns for k in ("p-1.xml", "p-2.xml", "p-3.xml")}
+    rows2 = list(rows)
+    rows2[3] = ("3", "2021-01-01 00:00:00")  # one entry of the second file changes
+    second_plan = plan_site(spark, [_frame_section(spark, "p", 1, rows2)], site, table_sources=False)
+    second = {r.file_path: r for r in publish_changed(second_plan, workdir, first).collect()}
+    assert {k for k, r in second.items() if r.rewritten} == {"p-2.xml"}
+    assert os.stat(os.path.join(workdir, "p-1.xml")).st_mtime_ns == before["p-1.xml"]
+    data = open(os.path.join(workdir, "p-2.xml"), "rb").read()
+    assert second["p-2.xml"].sha256 == hashlib.sha256(data).hexdigest()
+    assert b"2021-01-01" in data
+    assert second["p-1.xml"].sha256 == first.where("file_path = 'p-1.xml'").first().sha256
