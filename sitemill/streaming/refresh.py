@@ -1,9 +1,9 @@
 """Keeping a section's written sitemap files current while changes stream in.
 
 After every micro-batch of the change stream is upserted, the section's
-files are planned again from the current table and each file's bytes are
-hashed. Only files whose hash differs from the one last written are
-rewritten, then the index; files the section no longer needs are removed
+files are planned again from the current table and each file gets a
+content fingerprint. Only files whose fingerprint differs from the one last
+written are rewritten, then the index; files the section no longer needs are removed
 when this run wrote them, and reported otherwise. The hashes of the files
 in the folder are saved per batch next to the stored table, so a restarted
 job compares against what is really on disk.
@@ -16,10 +16,9 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.positions import freeze
+from ..operators.local import literal_frame
 from ..options import Section, Site
-from ..plans.site import plan_site, write_index, write_site_files
-from ..plans.site_jobs import assemble_bodies
+from ..plans.site import plan_site, publish_changed
 from ..sinks.files import _filesystem, join_path
 from .changes import current_table, stream_table_upserts
 
@@ -51,40 +50,28 @@ def refresh_section_files(
 ) -> DataFrame:
     """Bring a section's files in ``out_dir`` up to date with the stored
     table; returns the section's file list (file_name, file_path, n_urls,
-    n_bytes, sha256)."""
+    n_bytes, sha256, fingerprint)."""
     current = current_table(spark, base.select("id", "lastmod"), table_dir)
     live = current.join(base.select("id", "actual"), "id").where(F.col("actual") == 1)
     frame = section.with_(source="frame", frame=live.select("id", "lastmod"), count_query=None)
     plan = plan_site(spark, [frame], site, table_sources=False)
-    manifest = plan.manifest()
-    bodies = assemble_bodies(plan.placed, manifest).select("file_name", F.sha2("body", 256).alias("sha256"))
-    files = manifest.join(bodies, "file_name").select(
-        "section_no", "file_no", "file_name", "file_path", "n_urls", "n_bytes", "sha256"
-    )
-    files = freeze(files)
-    saved = _saved_hashes(spark, table_dir)
-    if saved is None:
-        changed = files
-    else:
-        changed = files.join(saved.select("file_path", F.col("sha256").alias("old")), "file_path", "left").where(
-            F.col("old").isNull() | (F.col("old") != F.col("sha256"))
-        )
+    previous = _saved_hashes(spark, table_dir)
+    if previous is None:
+        previous = literal_frame(spark, [], "file_path string, fingerprint long, gz_bytes long, sha256 string")
+    # Files whose fingerprint changed are rewritten, then the index.
+    files = publish_changed(plan, out_dir, previous)
     # File lists are one row per file, small next to the entries.
-    names = {r.file_path for r in changed.select("file_path").collect()}
-    if names:
-        write_site_files(plan, out_dir, only_files=changed).count()
-        written_this_run.update(names)
+    written_this_run.update(r.file_path for r in files.where("rewritten").select("file_path").collect())
     needed = {r.file_path for r in files.select("file_path").collect()}
     fs, root = _filesystem(out_dir)
     for path in sorted(written_this_run - needed):
         fs.delete_file(join_path(root, path))
         written_this_run.discard(path)
-    write_index(spark, manifest, site, out_dir)
-    files.withColumn("batch_id", F.lit(batch_id)).drop("section_no", "file_no").write.mode("overwrite").parquet(
-        posixpath.join(_hashes_dir(table_dir), f"batch_id={batch_id}")
-    )
-    result = spark.read.parquet(posixpath.join(_hashes_dir(table_dir), f"batch_id={batch_id}"))
-    return result.drop("batch_id")
+    target = posixpath.join(_hashes_dir(table_dir), f"batch_id={batch_id}")
+    files.select("file_name", "file_path", "n_urls", "n_bytes", "gz_bytes", "sha256", "fingerprint").withColumn(
+        "batch_id", F.lit(batch_id)
+    ).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).drop("batch_id")
 
 
 def stream_section_refresh(
