@@ -15,7 +15,6 @@ from ..operators.changes import distinct_changes, latest_changes, merge_into, su
 from ..operators.positions import freeze, row_position
 from ..options import Section, sections_from_table
 from .site import plan_site, site_entries
-from .site_jobs import assemble_bodies
 from .tables import new_output_dir, open_tables, site_options
 
 # Content tables and the sections that publish them.
@@ -135,12 +134,14 @@ def sections_to_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_file_hashes(spark: SparkSession, offers: DataFrame, price: Section, site) -> DataFrame:
-    """Bodies of the price section's files over given offers (id, lastmod,
-    actual), hashed: (file_name, sha256)."""
+    """Content fingerprints of the price section's files over given offers
+    (id, lastmod, actual): (file_name, fingerprint). Equal fingerprints mean
+    equal entries in equal order, hence identical bytes; no file's text is
+    ever held in one value."""
     section = price.with_(source="frame", frame=offers.where(F.col("actual") == 1), count_query=None)
     plan = plan_site(spark, [section], site, table_sources=False)
-    bodies = assemble_bodies(plan.placed, plan.manifest())
-    return bodies.select("file_name", F.sha2(F.col("body"), 256).alias("sha256"))
+    names = plan.manifest().select("section_no", "file_no", "file_name")
+    return plan.fingerprints().join(names, ["section_no", "file_no"]).select("file_name", "fingerprint")
 
 
 def changed_files_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,8 +152,8 @@ def changed_files_after_changes(spark: SparkSession, tables_dir: str) -> DataFra
     offers = t["price_offers"].select("id", "lastmod", "actual")
     merged = merge_table_changes(offers, t["content_changes"], "price_offers")
     after = freeze(merged.join(offers.select("id", "actual"), "id").select("id", "lastmod", "actual"))
-    before_h = price_file_hashes(spark, offers, price, site).withColumnRenamed("sha256", "h1")
-    after_h = price_file_hashes(spark, after, price, site).withColumnRenamed("sha256", "h2")
+    before_h = price_file_hashes(spark, offers, price, site).withColumnRenamed("fingerprint", "h1")
+    after_h = price_file_hashes(spark, after, price, site).withColumnRenamed("fingerprint", "h2")
     joined = before_h.join(after_h, "file_name", "full_outer")
     status = (
         F.when(F.col("h1").isNull(), F.lit("added"))
