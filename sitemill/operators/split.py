@@ -198,7 +198,9 @@ def byte_cut_labels(
     """
     k = _block_rows(limit_urls, block_rows)
     spark = entries.sparkSession
-    sizes = freeze(entries.select("section_no", "pos", F.col("entry_bytes").cast("bigint").alias("entry_bytes")))
+    # Entries derive from frozen positions by fixed expressions, so reading
+    # them twice (summaries, then labels) gives the same sizes.
+    sizes = entries.select("section_no", "pos", F.col("entry_bytes").cast("bigint").alias("entry_bytes"))
     tagged = _with_lookahead(sizes, limit_urls, k)
 
     def summarize(pdf: pd.DataFrame) -> pd.DataFrame:

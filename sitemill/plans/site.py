@@ -263,14 +263,21 @@ def index_entries(manifest: DataFrame, site: Site) -> DataFrame:
     ).withColumn("index_bytes", utf8_length(F.col("xml")))
 
 
-def write_index(spark: SparkSession, manifest: DataFrame, site: Site, out_dir: str, staging_dir: str | None = None):
+def write_index(
+    spark: SparkSession,
+    manifest: DataFrame,
+    site: Site,
+    out_dir: str,
+    staging_dir: str | None = None,
+    n_files: int | None = None,
+):
     """Write the sitemap index after all files exist; never gzipped.
 
     The index is one file, so one task writes it; it has one small row per
     sitemap file. Warns above the protocol's 50,000 entries.
     """
     entries = index_entries(manifest, site)
-    n = entries.count()
+    n = entries.count() if n_files is None else n_files
     if n > PROTOCOL_MAX_INDEX_ENTRIES:
         warnings.warn(f"sitemap index lists {n} files, above the protocol's {PROTOCOL_MAX_INDEX_ENTRIES}")
     # The index orders its rows by section and file, so the ordinal is one
