@@ -146,3 +146,18 @@ def test_publish_only_changed_files(spark, workdir):
     assert second["p-2.xml"].sha256 == hashlib.sha256(data).hexdigest()
     assert b"2021-01-01" in data
     assert second["p-1.xml"].sha256 == first.where("file_path = 'p-1.xml'").first().sha256
+
+
+def test_publish_without_changes_writes_nothing(spark, workdir):
+    from sitemill.plans.site import plan_site, publish_changed
+
+    site = Site(now=RUN_TIME, include_root_page=False, use_gzip=True, limit_urls=3)
+    rows = [(str(i), None) for i in range(7)]
+    plan = plan_site(spark, [_frame_section(spark, "q", 1, rows)], site, table_sources=False)
+    empty_prev = spark.createDataFrame([], "file_path string, fingerprint long, gz_bytes long, sha256 string")
+    first = publish_changed(plan, workdir, empty_prev)
+    again = {r.file_path: r for r in publish_changed(plan, workdir, first).collect()}
+    assert len(again) == 3 and not any(r.rewritten for r in again.values())
+    for r in first.collect():
+        assert again[r.file_path].sha256 == r.sha256 and again[r.file_path].gz_bytes == r.gz_bytes
+    assert "sitemap.xml" in _files(workdir)
