@@ -19,7 +19,7 @@ from ..operators.entries import render_entries
 from ..operators.positions import freeze, row_position
 from ..operators.split import running_bytes
 from ..options import Section, Site, check_sections, runnable_sections, sections_from_table
-from ..sinks.files import _filesystem
+from ..sinks.files import filesystem_of
 from .site import build_site, index_entries, plan_site, site_entries, write_index, write_site_files
 from .tables import new_output_dir, open_tables, site_options
 
@@ -217,7 +217,7 @@ def read_back_sitemaps(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def list_sitemap_files(spark: SparkSession, folder: str) -> DataFrame:
     """Relative paths of the sitemap files under a folder (index excluded)."""
-    fs, root = _filesystem(folder)
+    fs, root = filesystem_of(folder)
     from pyarrow import fs as pafs
 
     infos = fs.get_file_info(pafs.FileSelector(root, recursive=True))

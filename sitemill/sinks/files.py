@@ -43,7 +43,7 @@ ENVELOPES = {
 }
 
 
-def _filesystem(uri: str):
+def filesystem_of(uri: str):
     """The pyarrow file system and path of a folder URI. Schemes pyarrow does
     not know are opened through fsspec when it is installed."""
     from pyarrow import fs as pafs
@@ -128,8 +128,8 @@ def _writer(out_dir: str, staging_dir: str, kind: str):
     def write_partition(batches):
         from pyspark import TaskContext
 
-        fs, root = _filesystem(out_dir)
-        staging_fs, staging_root = _filesystem(staging_dir)
+        fs, root = filesystem_of(out_dir)
+        staging_fs, staging_root = filesystem_of(staging_dir)
         attempt = TaskContext.get().taskAttemptId()
         staging_fs.create_dir(staging_root, recursive=True)
         current_key = None

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..operators.local import literal_frame
 from ..options import Section, Site
 from ..plans.site import plan_site, publish_changed
-from ..sinks.files import _filesystem, join_path
+from ..sinks.files import filesystem_of, join_path
 from .changes import current_table, stream_table_upserts
 
 
@@ -30,7 +30,7 @@ def _hashes_dir(table_dir: str) -> str:
 def _saved_hashes(spark: SparkSession, table_dir: str) -> DataFrame | None:
     from pyarrow import fs as pafs
 
-    fs, root = _filesystem(_hashes_dir(table_dir))
+    fs, root = filesystem_of(_hashes_dir(table_dir))
     if fs.get_file_info(root).type == pafs.FileType.NotFound:
         return None
     saved = spark.read.parquet(_hashes_dir(table_dir))
@@ -63,7 +63,7 @@ def refresh_section_files(
     # File lists are one row per file, small next to the entries.
     written_this_run.update(r.file_path for r in files.where("rewritten").select("file_path").collect())
     needed = {r.file_path for r in files.select("file_path").collect()}
-    fs, root = _filesystem(out_dir)
+    fs, root = filesystem_of(out_dir)
     for path in sorted(written_this_run - needed):
         fs.delete_file(join_path(root, path))
         written_this_run.discard(path)
