@@ -55,6 +55,7 @@ def mix_sources(sizes: DataFrame, weights: DataFrame, max_epochs: int = 3, seed:
     last document of a sample is taken when more than half of it fits, so a
     source misses its target by at most half a document.
     """
+    sizes = freeze(sizes)  # the texts behind the sizes are read once
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     known = totals.join(weights.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
     targets = source_targets(known.select("source", "source_size", "weight"), max_epochs)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.positions import freeze
 from .running_totals import with_totals_before
 
 
@@ -22,6 +23,7 @@ def assign_shards(sizes: DataFrame, n_shards: int, id_col: str = "doc_id", size_
     one row spans it whole. Rows without an id come first; rows that are
     equal in id and size may swap their slots.
     """
+    sizes = freeze(sizes)  # the texts behind the sizes are read once
     order = [F.col(id_col).asc_nulls_first(), F.col(size_col).asc(), F.hash(*sizes.columns).asc()]
     placed = with_totals_before(sizes, order, size_col)
     total = sizes.agg(F.coalesce(F.sum(size_col), F.lit(0))).first()[0]
