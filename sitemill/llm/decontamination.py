@@ -159,17 +159,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     return gathered.mapInArrow(_merged, schema)
 
 
-def _cut(batches):
-    for batch in batches:
-        texts = []
-        for text, spans in zip(batch.column("_text").to_pylist(), batch.column("_spans").to_pylist()):
-            words = [m.span() for m in _WORD.finditer(text)]
-            kept, at = [], 0
-            for a, b in zip(spans[::2], spans[1::2]):
-                kept.append(text[at : words[a][0]])
-                at = words[b - 1][1]
-            texts.append(b"\n".join([*kept, text[at:]]).strip())
-        yield pa.RecordBatch.from_arrays([batch.column("_doc"), pa.array(texts, pa.binary())], ["_doc", "_text"])
+@F.arrow_udf("binary")
+def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
+    """Texts without the given spans of words; null where the text is."""
+    texts = []
+    for data, flat in zip(text.to_pylist(), spans.to_pylist()):
+        if data is None:
+            texts.append(None)
+            continue
+        words = [m.span() for m in _WORD.finditer(data)]
+        kept, at = [], 0
+        for a, b in zip(flat[::2], flat[1::2]):
+            kept.append(data[at : words[a][0]])
+            at = words[b - 1][1]
+        texts.append(b"\n".join([*kept, data[at:]]).strip())
+    return pa.array(texts, pa.binary())
 
 
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -178,12 +182,13 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10
     ``n_chars``, where there is such a column, follows the text."""
     hits = find_contamination(docs, benchmark, window).where(F.size("spans") > 0)
     hits = freeze(hits.select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans")))
-    text = F.col("text").cast("binary").alias("_text")
-    cut = docs.join(hits, docs.doc_id == hits._doc).select("_doc", text, "_spans").mapInArrow(_cut, "_doc long, _text binary")
-    joined = docs.join(cut, docs.doc_id == cut._doc, "left")
     found = F.col("_doc").isNotNull()
-    new = F.col("_text").cast("string")
-    changed = {"text": F.when(found, new).otherwise(docs["text"])}
+    # Only texts with hits go through Python; hashing the hits spares a sort of all texts.
+    joined = docs.join(hits.hint("shuffle_hash"), docs.doc_id == hits._doc, "left").withColumn(
+        "_text", _cut(F.when(found, docs["text"].cast("binary")), F.col("_spans")).cast("string")
+    )
+    changed = {"text": F.when(found, F.col("_text")).otherwise(docs["text"])}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(found, F.length(new)).otherwise(docs["n_chars"]).cast(docs.schema["n_chars"].dataType)
-    return joined.where(~found | (F.length(new) > 0)).select(*[changed.get(c, docs[c]).alias(c) for c in docs.columns])
+        length = F.when(found, F.length("_text")).otherwise(docs["n_chars"])
+        changed["n_chars"] = length.cast(docs.schema["n_chars"].dataType)
+    return joined.where(~found | (F.length("_text") > 0)).select(*[changed.get(c, docs[c]).alias(c) for c in docs.columns])

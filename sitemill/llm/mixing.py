@@ -89,7 +89,7 @@ def mix_documents(docs: DataFrame, weights: DataFrame, quality: Column, size: Co
     same = (docs.doc_id == F.col("_id")) & docs.source.eqNullSafe(F.col("_source"))
     times = F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1))))
     return (
-        docs.join(copies, same, "left")
+        docs.join(copies.hint("shuffle_hash"), same, "left")  # spares a sort of the texts
         .where("copies is null or copies > 0")
         .select(*[docs[c] for c in docs.columns], times.alias("_time"))
         .drop("_time")
