@@ -159,7 +159,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     return gathered.mapInArrow(_merged, schema)
 
 
-@F.arrow_udf("binary")
 def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
     """Texts without the given spans of words; null where the text is."""
     texts = []
@@ -185,7 +184,7 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10
     found = F.col("_doc").isNotNull()
     # Only texts with hits go through Python; hashing the hits spares a sort of all texts.
     joined = docs.join(hits.hint("shuffle_hash"), docs.doc_id == hits._doc, "left").withColumn(
-        "_text", _cut(F.when(found, docs["text"].cast("binary")), F.col("_spans")).cast("string")
+        "_text", F.arrow_udf(_cut, "binary")(F.when(found, docs["text"].cast("binary")), F.col("_spans")).cast("string")
     )
     changed = {"text": F.when(found, F.col("_text")).otherwise(docs["text"])}
     if "n_chars" in docs.columns:
