@@ -225,7 +225,8 @@ def near_duplicates(
         .sortWithinPartitions(*block)
         .mapInArrow(_candidates(threshold), "pivot long, a int, b int, rep long, digest binary")
     )
-    wanted = likely.select("rep").distinct()
+    # Hashing the wanted ids spares a sort of all texts.
+    wanted = likely.select("rep").distinct().hint("shuffle_hash")
     sets = texts.join(wanted, texts.doc_id == wanted.rep, "left_semi").mapInArrow(
         _sets(words), "rep long, digest binary, shingles binary"
     )
