@@ -20,6 +20,7 @@ from ..functions.dates import format_lastmod, lastmod_with_default, to_utc_liter
 from ..functions.urls import absolute_loc, normalize_line, url_from_template
 from ..functions.xml import url_xml, url_xml_bytes
 from ..options import Section, Site
+from ..sources.lines import read_text_lines
 from ..sources.sql import count_value
 from .positions import count_cap, positions_of_sorted, sort_sql
 
@@ -77,10 +78,14 @@ def section_source(spark: SparkSession, section: Section, lines: DataFrame | Non
     if section.source == "frame":
         return _sorted_rows_sql(spark, section, section.frame)
     if section.source == "csv":
-        reader = spark.read.option("header", True).option("multiLine", True)
+        # Standard CSV doubles a quote inside quotes; a backslash is plain text.
+        reader = spark.read.option("header", True).option("escape", '"').option("multiLine", section.csv_multiline)
         if section.csv_schema:
             reader = reader.schema(section.csv_schema)
         return _sorted_rows_sql(spark, section, reader.csv(section.path))
+    if section.source == "file" and section.path:
+        rows = read_text_lines(spark, section.path).select(normalize_line(F.col("value")).alias(ID), "file_path", "pos")
+        return sort_sql(rows, "file_path, pos").drop("file_path", "pos")
     if section.source == "file":
         if lines is None:
             raise ValueError(f"file section {section.name} needs a lines table")
@@ -96,12 +101,13 @@ def positioned_rows(
     section: Section,
     site: Site,
     lines: DataFrame | None = None,
-    apply_count_cap: bool = True,
+    apply_count_cap: bool = False,
 ) -> DataFrame:
     """Source rows of one section numbered from 0 in its order.
 
-    With a count query, rows beyond ceil(n / limit_urls) whole chunks are
-    dropped, as a paged reader would.
+    With ``apply_count_cap`` and a count query, rows beyond
+    ceil(n / limit_urls) whole chunks are dropped, as a paged reader would.
+    It is off by default, as a stale count would then drop pages.
     """
     if section.source == "root":
         return spark.range(1).select(F.lit("").alias(ID), F.lit(0).cast("bigint").alias("pos"))
@@ -147,7 +153,7 @@ def section_entries(
     section: Section,
     site: Site,
     lines: DataFrame | None = None,
-    apply_count_cap: bool = True,
+    apply_count_cap: bool = False,
 ) -> DataFrame:
     """Entries of one section: section, section_no, pos, loc, lastmod,
     changefreq, priority."""

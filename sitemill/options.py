@@ -23,8 +23,6 @@ from .functions.attributes import (
 from .functions.urls import mask_is_valid
 
 SOURCES = ("sql", "file", "root", "frame", "csv")
-# Section sources a section table may name; others are reported and skipped.
-TABLE_SOURCES = ("sql", "file")
 NOW_MARKER = "NOW()"
 ROOT_SECTION = "root"
 # Sections in one index beyond which the sitemap protocol is exceeded.
@@ -106,6 +104,7 @@ class Section:
     date_format: str | None = None
     path: str | None = None
     csv_schema: str | None = None
+    csv_multiline: bool = False  # quoted line breaks; each file is then one task
     frame: DataFrame | None = None
     changefreq_expr: str | None = None
     priority_expr: str | None = None
@@ -149,9 +148,14 @@ class Section:
         suffix = ".xml.gz" if self.effective_gzip(site) else ".xml"
         return f"{self.effective_radical()}{site.separator}{file_no}{suffix}"
 
+    def has_source(self) -> bool:
+        """A supported source, with what it reads from when no query does."""
+        needed = {"frame": self.frame, "csv": self.path}
+        return self.source in SOURCES and needed.get(self.source, "") is not None
+
     def is_runnable(self) -> bool:
         """Enabled (null counts as enabled) with a supported source."""
-        return self.enabled is not False and self.source in SOURCES
+        return self.enabled is not False and self.has_source()
 
     def with_(self, **changes) -> "Section":
         return replace(self, **changes)
@@ -200,19 +204,14 @@ SECTION_TABLE_COLUMNS = (
     "storage",
 )
 
-MAX_SECTIONS = 10_000
-
 
 def sections_from_table(table: DataFrame) -> list[Section]:
     """Read a section table (one row per section) into Section objects.
 
-    A section table is configuration, a few rows; it is read to the driver,
-    with a bound on its size.
+    A section table is configuration and is read to the driver, whole.
     """
     present = [c for c in SECTION_TABLE_COLUMNS if c in table.columns]
-    rows = table.select(*present).limit(MAX_SECTIONS + 1).collect()
-    if len(rows) > MAX_SECTIONS:
-        raise OptionError(f"a site may have at most {MAX_SECTIONS} sections")
+    rows = table.select(*present).collect()
     sections = []
     for r in rows:
         d = r.asDict()
@@ -252,13 +251,12 @@ class Problem:
 FATAL_PROBLEMS = ("bad_priority", "bad_changefreq", "bad_mask", "missing_option", "name_clash")
 
 
-def check_sections(sections: list[Section], table_sources: bool = True) -> list[Problem]:
+def check_sections(sections: list[Section]) -> list[Problem]:
     """Every problem or fallback of every section, in section order.
 
     Only enabled sections with a supported source are checked for option
     errors; disabled and skipped ones are only reported as such.
     """
-    supported = TABLE_SOURCES if table_sources else SOURCES
     problems: list[Problem] = []
     targets: dict[tuple[str, str], list[str]] = {}
     for s in sections:
@@ -266,7 +264,7 @@ def check_sections(sections: list[Section], table_sources: bool = True) -> list[
             problems.append(Problem(s.name, "enabled_missing", "no enabled option; the section runs"))
         elif s.enabled is False:
             problems.append(Problem(s.name, "disabled"))
-        if s.source not in supported:
+        if not s.has_source():
             problems.append(Problem(s.name, "unknown_source", f"source {s.source!r} is skipped"))
         if not s.radical:
             problems.append(Problem(s.name, "empty_radical", "the section name is used"))
@@ -280,7 +278,7 @@ def check_sections(sections: list[Section], table_sources: bool = True) -> list[
             problems.append(Problem(s.name, "missing_option", "sql needs data_query and id_column"))
         if s.source == "file" and not (s.list_name or s.path):
             problems.append(Problem(s.name, "missing_option", "file needs list_name"))
-        if s.enabled is not False and s.source in supported:
+        if s.is_runnable():
             targets.setdefault((s.effective_storage(), s.effective_radical()), []).append(s.name)
     for names in targets.values():
         if len(names) > 1:
@@ -289,21 +287,18 @@ def check_sections(sections: list[Section], table_sources: bool = True) -> list[
     return problems
 
 
-def runnable_sections(sections: list[Section], site: Site, table_sources: bool = True) -> list[Section]:
+def runnable_sections(sections: list[Section], site: Site) -> list[Section]:
     """Validate, then keep the sections that run, in order, plus root.
 
     Raises :class:`OptionError` on a problem that would give wrong files.
     """
-    problems = check_sections(sections, table_sources)
+    problems = check_sections(sections)
     fatal = [p for p in problems if p.problem in FATAL_PROBLEMS]
-    runnable_names = {
-        s.name for s in sections if s.enabled is not False and s.source in (TABLE_SOURCES if table_sources else SOURCES)
-    }
+    run = [s for s in sections if s.is_runnable()]
+    runnable_names = {s.name for s in run}
     fatal = [p for p in fatal if p.section in runnable_names]
     if fatal:
         raise OptionError("; ".join(f"{p.section}: {p.problem} {p.detail}".strip() for p in fatal))
-    supported = TABLE_SOURCES if table_sources else SOURCES
-    run = [s for s in sections if s.enabled is not False and s.source in supported]
     if site.include_root_page:
         next_no = max((s.section_no for s in sections), default=0) + 1
         root = root_section(site, next_no)

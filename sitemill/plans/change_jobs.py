@@ -138,8 +138,8 @@ def price_file_hashes(spark: SparkSession, offers: DataFrame, price: Section, si
     (id, lastmod, actual): (file_name, fingerprint). Equal fingerprints mean
     equal entries in equal order, hence identical bytes; no file's text is
     ever held in one value."""
-    section = price.with_(source="frame", frame=offers.where(F.col("actual") == 1), count_query=None)
-    plan = plan_site(spark, [section], site, table_sources=False)
+    section = price.with_(source="frame", frame=offers.where(F.col("actual") == 1), count_query=None, use_gzip=False)
+    plan = plan_site(spark, [section], site)
     names = plan.manifest().select("section_no", "file_no", "file_name")
     return plan.fingerprints().join(names, ["section_no", "file_no"]).select("file_name", "fingerprint")
 

@@ -8,7 +8,10 @@ masks and attributes.
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
+import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -273,7 +276,9 @@ def build_sql_section(spark: SparkSession, tables_dir: str, out_dir: str | None
     t = open_tables(spark, tables_dir, names=("sitemap_sections", "price_offers"))
     site = site_options(limit_urls=1_000, include_root_page=False)
     out_dir = out_dir or new_output_dir(spark)
-    manifest = build_site(spark, [_section(t, "price")], site, out_dir, write_the_index=False)
+    manifest = build_site(
+        spark, [_section(t, "price")], site, out_dir, write_the_index=False, apply_count_cap=True
+    )
     return manifest.select("file_no", "file_name", "n_urls", "n_bytes")
 
 
@@ -295,6 +300,20 @@ def latest_checkpoint(checkpoints: DataFrame, section: str) -> DataFrame:
     return rows.agg(F.max_by("last_id", F.struct("saved_at", "last_id")).alias("last_id"))
 
 
+def last_file_no(spark: SparkSession, section: Section, site, out_dir: str) -> int:
+    """The greatest number among a section's files in a folder; 0 if none."""
+    stem = section.effective_radical() + site.separator
+    folder = posixpath.join(out_dir, section.effective_storage())
+    try:
+        files = spark.read.format("binaryFile").load(folder).select(F.element_at(F.split("path", "/"), -1).alias("name"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    number = F.regexp_extract("name", "^" + re.escape(stem) + "([0-9]+)[.]xml([.]gz)?$", 1)
+    return files.agg(F.max(number.try_cast("int"))).first()[0] or 0
+
+
 def resume_section(
     spark: SparkSession,
     section: Section,
@@ -306,7 +325,11 @@ def resume_section(
     """Publish a section's rows whose id lies beyond its latest checkpoint,
     then append a new checkpoint (greatest published id, run time) to
     ``checkpoint_table``. Returns the published entries (id, pos, loc,
-    lastmod)."""
+    lastmod).
+
+    New files are numbered after the section's last one in ``out_dir``, so
+    published files stay as they are. Without new rows, nothing is written
+    and no checkpoint is added."""
     site = site or site_options(include_root_page=False)
     last = latest_checkpoint(checkpoints, section.name).select("last_id").collect()
     last_id = last[0]["last_id"] if last else None
@@ -320,12 +343,15 @@ def resume_section(
     plan = plan_from_entries(
         spark, entries.drop(section.id_column), section_table(spark, [resumed], site), site
     )
-    write_site_files(plan, out_dir).count()
+    result = entries.select(F.col(section.id_column).alias("id"), "pos", "loc", "lastmod")
+    if entries.isEmpty():
+        return result
+    write_site_files(plan.numbered_after(last_file_no(spark, resumed, site, out_dir)), out_dir).count()
     top = entries.agg(F.max(section.id_column).alias("last_id")).select(
         F.lit(section.name).alias("section"), F.col("last_id").cast("bigint"), to_utc_literal(site.now).alias("saved_at")
     )
     top.write.mode("append").parquet(checkpoint_table)
-    return entries.select(F.col(section.id_column).alias("id"), "pos", "loc", "lastmod")
+    return result
 
 
 def resume_from_checkpoint(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -18,8 +18,9 @@ import math
 import posixpath
 import uuid
 import warnings
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +65,13 @@ class SitePlan:
         gzip, n_urls, n_bytes (uncompressed)."""
         return manifest_from_stats(self.file_stats, self.sections, self.small_section_table)
 
+    def numbered_after(self, last: int) -> SitePlan:
+        """The same plan with its files numbered from ``last`` + 1."""
+        later = (F.col("file_no") + last).cast("int")
+        return replace(
+            self, placed=self.placed.withColumn("file_no", later), file_stats=self.file_stats.withColumn("file_no", later)
+        )
+
     def fingerprints(self) -> DataFrame:
         """A 64-bit fingerprint of every file's content: the XOR of a hash
         of each entry with its position, so any change of an entry, its
@@ -122,10 +130,24 @@ def manifest_from_stats(file_stats: DataFrame, sections: DataFrame, small_sectio
     )
 
 
-def _resolve_sections(sections, site: Site, table_sources: bool) -> list[Section]:
+def _is_there(spark: SparkSession, section: Section) -> bool:
+    """False, with a warning, for a file section whose file is missing."""
+    if section.source != "file" or not section.path:
+        return True
+    try:
+        spark.read.text(section.path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        warnings.warn(f"section {section.name} is skipped: {section.path} does not exist", stacklevel=2)
+        return False
+    return True
+
+
+def _resolve_sections(spark: SparkSession, sections, site: Site) -> list[Section]:
     if isinstance(sections, DataFrame):
         sections = sections_from_table(sections)
-    return runnable_sections(list(sections), site, table_sources=table_sources)
+    return [s for s in runnable_sections(list(sections), site) if _is_there(spark, s)]
 
 
 def site_entries(
@@ -133,7 +155,7 @@ def site_entries(
     sections: list[Section],
     site: Site,
     lines: DataFrame | None = None,
-    apply_count_cap: bool = True,
+    apply_count_cap: bool = False,
 ) -> DataFrame:
     """Entries of all given sections, in section order, duplicates kept.
 
@@ -152,13 +174,12 @@ def plan_site(
     sections,
     site: Site,
     lines: DataFrame | None = None,
-    table_sources: bool = True,
-    apply_count_cap: bool = True,
+    apply_count_cap: bool = False,
     block_rows: int | None = None,
 ) -> SitePlan:
     """Validate the sections, number and render their entries, and cut them
     into files exactly as a serial writer would."""
-    run = _resolve_sections(sections, site, table_sources)
+    run = _resolve_sections(spark, sections, site)
     entries = site_entries(spark, run, site, lines, apply_count_cap)
     return plan_from_entries(spark, entries, section_table(spark, run, site), site, block_rows=block_rows)
 
@@ -343,10 +364,10 @@ def build_site(
     out_dir: str,
     lines: DataFrame | None = None,
     staging_dir: str | None = None,
-    table_sources: bool = True,
     write_the_index: bool = True,
     block_rows: int | None = None,
     previous: DataFrame | None = None,
+    apply_count_cap: bool = False,
 ) -> DataFrame:
     """Publish a site: validate, number, cut, write every file, then the index.
 
@@ -357,7 +378,7 @@ def build_site(
     only files whose content changed are rewritten; see
     :func:`publish_changed`.
     """
-    plan = plan_site(spark, sections, site, lines=lines, table_sources=table_sources, block_rows=block_rows)
+    plan = plan_site(spark, sections, site, lines=lines, apply_count_cap=apply_count_cap, block_rows=block_rows)
     if previous is not None:
         return publish_changed(plan, out_dir, previous, staging_dir, write_the_index)
     # Both sides of the written manifest are stored tables already.

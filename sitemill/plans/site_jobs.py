@@ -79,12 +79,14 @@ def file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.manifest().select("section", "file_no", "file_name")
 
 
-def byte_limited_site_build(spark: SparkSession, tables_dir: str, limit_bytes: int = 20_000) -> DataFrame:
-    """The site's files under a small byte limit: cut by size, not count."""
+def byte_limited_site_build(
+    spark: SparkSession, tables_dir: str, limit_bytes: int = 20_000, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the site under a small byte limit: files cut by size, not count."""
     t = open_tables(spark, tables_dir)
     site = site_options(limit_bytes=limit_bytes)
-    plan = plan_site(spark, t["sitemap_sections"], site, lines=t["list_lines"])
-    return plan.manifest().select(*MANIFEST_COLUMNS)
+    manifest = build_site(spark, t["sitemap_sections"], site, out_dir or new_output_dir(spark), lines=t["list_lines"])
+    return manifest.select(*MANIFEST_COLUMNS)
 
 
 def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,7 +292,7 @@ def section_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assemble_urlset(spark: SparkSession, tables_dir: str, limit_urls: int = 500) -> DataFrame:
     """Each price file's full text, its entries in order inside urlset."""
     t = open_tables(spark, tables_dir)
-    price = _section(t, "price")
+    price = _section(t, "price").with_(use_gzip=False)
     site = site_options(limit_urls=limit_urls, include_root_page=False)
     plan = plan_site(spark, [price], site)
     return assemble_bodies(plan.placed, plan.manifest())
@@ -388,5 +390,5 @@ def baseline_four_section_build(spark: SparkSession, tables_dir: str, out_dir: s
     open_tables(spark, tables_dir, names=("lineitem", "orders", "part", "customer"))
     site = site_options(include_root_page=False)
     out_dir = out_dir or new_output_dir(spark)
-    manifest = build_site(spark, _benchmark_sections(), site, out_dir, table_sources=False)
+    manifest = build_site(spark, _benchmark_sections(), site, out_dir)
     return manifest.select(*MANIFEST_COLUMNS)

@@ -112,12 +112,18 @@ class _OpenFile:
         parent = posixpath.dirname(self.final_path)
         if parent:
             self.fs.create_dir(parent, recursive=True)
-        if self.staging_fs.type_name == self.fs.type_name:
+        try:
+            if self.staging_fs.type_name != self.fs.type_name:
+                raise OSError("staged on another file system")
             self.fs.move(self.staging_path, self.final_path)
-        else:
+        except OSError:
+            # Another mount or file system: copy beside the final name, so
+            # that the last step is a rename here, too.
             from pyarrow import fs as pafs
 
-            pafs.copy_files(self.staging_path, self.final_path, self.staging_fs, self.fs)
+            near = f"{self.final_path}.{posixpath.basename(self.staging_path)}"
+            pafs.copy_files(self.staging_path, near, source_filesystem=self.staging_fs, destination_filesystem=self.fs)
+            self.fs.move(near, self.final_path)
             self.staging_fs.delete_file(self.staging_path)
         return self.out.size, self.out.sha.hexdigest()
 

@@ -54,7 +54,7 @@ def refresh_section_files(
     current = current_table(spark, base.select("id", "lastmod"), table_dir)
     live = current.join(base.select("id", "actual"), "id").where(F.col("actual") == 1)
     frame = section.with_(source="frame", frame=live.select("id", "lastmod"), count_query=None)
-    plan = plan_site(spark, [frame], site, table_sources=False)
+    plan = plan_site(spark, [frame], site)
     previous = _saved_hashes(spark, table_dir)
     if previous is None:
         previous = literal_frame(spark, [], "file_path string, fingerprint long, gz_bytes long, sha256 string")

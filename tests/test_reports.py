@@ -185,8 +185,8 @@ def test_changed_files_brute_force(spark, small):
     def files(rows):
         rows = sorted((i, m) for i, m in rows if i in live_ids)
         printed = [(i, m.strftime("%Y-%m-%dT%H:%M:%S") if m else "2024-02-01T12:00:00") for i, m in rows]
-        return {f"price-{k // 1000 + 1}.xml.gz": printed[k : k + 1000] for k in range(0, len(printed), 1000)} or {
-            "price-1.xml.gz": []
+        return {f"price-{k // 1000 + 1}.xml": printed[k : k + 1000] for k in range(0, len(printed), 1000)} or {
+            "price-1.xml": []
         }
 
     before = files((r.id, r.lastmod) for r in offers.collect())
