@@ -178,12 +178,15 @@ def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` without the spans that benchmark windows cover. A document
     without hits stays as it is; one that is left without text goes.
-    ``n_chars``, where there is such a column, follows the text."""
-    hits = find_contamination(docs, benchmark, window).where(F.size("spans") > 0)
-    hits = freeze(hits.select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans")))
+    ``n_chars``, where there is such a column, follows the text. Rows may
+    repeat an id or lack one: each is cut by its own text."""
+    # Equal ids may have different texts, and copies of a text may be many.
+    key = F.xxhash64(docs["doc_id"], docs["text"])
+    hits = find_contamination(docs.select(key.alias("doc_id"), "text"), benchmark, window).where(F.size("spans") > 0)
+    hits = freeze(hits.select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans")).dropDuplicates(["_doc"]))
     found = F.col("_doc").isNotNull()
     # Only texts with hits go through Python; hashing the hits spares a sort of all texts.
-    joined = docs.join(hits.hint("shuffle_hash"), docs.doc_id == hits._doc, "left").withColumn(
+    joined = docs.join(hits.hint("shuffle_hash"), key == hits._doc, "left").withColumn(
         "_text", F.arrow_udf(_cut, "binary")(F.when(found, docs["text"].cast("binary")), F.col("_spans")).cast("string")
     )
     changed = {"text": F.when(found, F.col("_text")).otherwise(docs["text"])}

@@ -125,6 +125,15 @@ def test_contamination(spark, docs, rows, none, monkeypatch, block_bytes):
     assert decontamination.find_contamination(none, benchmark).count() == 0
 
 
+def test_contaminated_rows_that_repeat_an_id(spark):
+    item = " ".join(f"b{i}" for i in range(12))
+    rows = [(1, f"start {item} end"), (1, f"start {item} end"), (1, f"{item} short"), (1, "clean"), (None, f"no id {item}"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = decontamination.remove_contamination(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    want = [(1, "clean"), (1, "short"), (1, "start \n end"), (1, "start \n end"), (2, None), (None, "no id")]
+    assert sorted(map(tuple, cut.collect()), key=str) == sorted(want, key=str)
+
+
 def test_shards(docs, rows, none):
     sizes = docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"))
     got = sorted(sharding.assign_shards(sizes, 5).collect())
