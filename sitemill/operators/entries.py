@@ -4,7 +4,8 @@ For each section the source rows are reduced to an id and a raw lastmod
 (plus any columns a per-row attribute needs), numbered in the section's
 order, and turned into ``loc``, ``lastmod``, ``changefreq`` and
 ``priority`` strings. Sections are numbered separately, because each has its
-own order, and then combined with ``unionByName``.
+own order, and then combined with ``unionByName``. Where no position is
+needed, rows are neither sorted nor stored.
 """
 
 from __future__ import annotations
@@ -54,8 +55,8 @@ def _extra_select(section: Section) -> str:
     return "".join(", " + e for e in extras)
 
 
-def _sorted_rows_sql(spark: SparkSession, section: Section, src: DataFrame) -> DataFrame:
-    """Project id, lastmod and per-row attributes, sorted in section order."""
+def _rows_sql(spark: SparkSession, section: Section, src: DataFrame, in_order: bool) -> DataFrame:
+    """Project id, lastmod and per-row attributes, sorted in section order if asked."""
     id_col = section.id_column
     lastmod = None if section.lastmod_is_now() else section.lastmod_column
     select = f"src.{_q(id_col)} AS {ID}"
@@ -63,6 +64,8 @@ def _sorted_rows_sql(spark: SparkSession, section: Section, src: DataFrame) -> D
         select += f", src.{_q(lastmod)} AS {LASTMOD}"
     select += _extra_select(section)
     select += "".join(f", src.{_q(c)} AS {_q(c)}" for c in section.carry)
+    if not in_order:
+        return spark.sql(f"SELECT {select} FROM {{src}} AS src", src=src)
     order = section.order_by or f"src.{_q(id_col)}"
     ties = f"src.{_q(id_col)}" + (f", src.{_q(lastmod)}" if lastmod else "")
     return spark.sql(
@@ -71,18 +74,22 @@ def _sorted_rows_sql(spark: SparkSession, section: Section, src: DataFrame) -> D
     )
 
 
-def section_source(spark: SparkSession, section: Section, lines: DataFrame | None = None) -> DataFrame:
-    """Sorted source rows of a section, before numbering."""
+def section_source(
+    spark: SparkSession, section: Section, lines: DataFrame | None = None, in_order: bool = True
+) -> DataFrame:
+    """Source rows of a section, sorted for numbering if asked."""
     if section.source == "sql":
-        return _sorted_rows_sql(spark, section, spark.sql(section.data_query))
+        return _rows_sql(spark, section, spark.sql(section.data_query), in_order)
     if section.source == "frame":
-        return _sorted_rows_sql(spark, section, section.frame)
+        return _rows_sql(spark, section, section.frame, in_order)
     if section.source == "csv":
         # Standard CSV doubles a quote inside quotes; a backslash is plain text.
         reader = spark.read.option("header", True).option("escape", '"').option("multiLine", section.csv_multiline)
         if section.csv_schema:
             reader = reader.schema(section.csv_schema)
-        return _sorted_rows_sql(spark, section, reader.csv(section.path))
+        return _rows_sql(spark, section, reader.csv(section.path), in_order)
+    if section.source == "file" and section.path and not in_order:
+        return spark.read.text(section.path, lineSep="\n").select(normalize_line(F.col("value")).alias(ID))
     if section.source == "file" and section.path:
         rows = read_text_lines(spark, section.path).select(normalize_line(F.col("value")).alias(ID), "file_path", "pos")
         return sort_sql(rows, "file_path, pos").drop("file_path", "pos")
@@ -92,7 +99,7 @@ def section_source(spark: SparkSession, section: Section, lines: DataFrame | Non
         rows = lines.where(F.col("list_name") == section.list_name).select(
             normalize_line(F.col("line")).alias(ID), F.col("line_no")
         )
-        return sort_sql(rows, "line_no").drop("line_no")
+        return (sort_sql(rows, "line_no") if in_order else rows).drop("line_no")
     raise ValueError(f"section {section.name}: unsupported source {section.source!r}")
 
 
@@ -119,7 +126,7 @@ def positioned_rows(
 
 
 def entries_from_positioned(numbered: DataFrame, section: Section, site: Site) -> DataFrame:
-    """Printable entries of one section from its numbered rows."""
+    """Printable entries of one section from its rows, numbered or not."""
     id_col = F.col(ID)
     loc = absolute_loc(url_from_template(id_col, section.effective_mask()), section.effective_site_href(site))
     fmt = section.effective_date_format(site)
@@ -139,7 +146,7 @@ def entries_from_positioned(numbered: DataFrame, section: Section, site: Site) -
     return numbered.select(
         F.lit(section.name).alias("section"),
         F.lit(section.section_no).cast("int").alias("section_no"),
-        F.col("pos").cast("bigint").alias("pos"),
+        *[F.col(c).cast("bigint").alias(c) for c in numbered.columns if c == "pos"],
         loc.alias("loc"),
         lastmod.alias("lastmod"),
         changefreq.alias("changefreq"),
@@ -161,6 +168,16 @@ def section_entries(
     return entries_from_positioned(numbered, section, site)
 
 
+def unordered_entries(spark: SparkSession, section: Section, site: Site, lines: DataFrame | None = None) -> DataFrame:
+    """The same entries without ``pos``: one pass over the source, for jobs
+    that need no order."""
+    if section.source == "root":
+        rows = spark.range(1).select(F.lit("").alias(ID))
+    else:
+        rows = section_source(spark, section, lines, in_order=False)
+    return entries_from_positioned(rows, section, site)
+
+
 def union_entries(parts: list[DataFrame]) -> DataFrame:
     """Combine section entries, keeping duplicates."""
     if not parts:

@@ -107,11 +107,14 @@ def positions_of_sorted(
     sorted_df: DataFrame,
     pos_col: str = "pos",
     group_cols: tuple[str, ...] = (),
+    group_table: DataFrame | None = None,
 ) -> DataFrame:
     """Number the rows of a globally sorted DataFrame densely from 0.
 
     With ``group_cols`` (which must be the leading sort keys) numbering
-    restarts in every group.
+    restarts in every group. The other columns of ``group_table``, one row
+    per group, are added along with the positions: rows meet them by group
+    and sort partition, so no group is gathered in one task.
     """
     tagged = sorted_df.withColumn(_ROW, F.monotonically_increasing_id())
     frozen = freeze(tagged)
@@ -144,6 +147,8 @@ def positions_of_sorted(
     offsets = counts.select(
         _PART, *groups, (F.coalesce(F.sum(_N).over(before), F.lit(0)) - F.col(_FIRST)).alias(_OFFSET)
     )
+    if group_table is not None:
+        offsets = offsets.join(group_table, groups)
     # One row per group and partition holding it (or per partition): bounded
     # by groups plus partitions, so its size is measured before broadcasting.
     offsets = freeze(offsets)

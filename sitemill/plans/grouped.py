@@ -17,15 +17,15 @@ from ..operators.positions import freeze, positions_of_sorted, row_position, sor
 from ..options import Section, Site
 from .site import SitePlan, plan_from_entries
 
-GROUP = "_sm_group"
-# Group tables up to this many rows are broadcast to the rows they number.
+GROUP, NUMBER = "_sm_group", "_sm_number"
+# Section tables up to this many rows are broadcast to the files they name.
 BROADCAST_GROUPS = 500_000
 
 
 def number_groups(rows: DataFrame, group_col: str) -> tuple[DataFrame, int]:
     """Distinct group values with a dense section number from 1, in value
     order; returns the frozen table and its size."""
-    groups = rows.select(group_col).distinct()
+    groups = rows.select(group_col).where(F.col(group_col).isNotNull()).distinct()
     numbered = row_position(groups, f"`{group_col}`", pos_col="_sm_gpos")
     numbered = freeze(numbered.select(group_col, (F.col("_sm_gpos") + 1).cast("int").alias("section_no")))
     return numbered, numbered.count()
@@ -48,20 +48,20 @@ def grouped_plan(
     """
     groups, n_groups = number_groups(rows, group_col)
     small = n_groups <= BROADCAST_GROUPS
-    tagged = rows.join(F.broadcast(groups) if small else groups, group_col)
     lastmod = None if template.lastmod_is_now() else template.lastmod_column
-    cols = [F.col("section_no").alias(GROUP), F.col(f"`{template.id_column}`").alias(ID)]
+    cols = [F.col(f"`{group_col}`").alias(GROUP), F.col(f"`{template.id_column}`").alias(ID)]
     if lastmod:
         cols.append(F.col(f"`{lastmod}`").alias(LASTMOD))
     # The caller's columns stay, so that the order may name any of them.
-    cols += [F.col(f"`{c}`") for c in tagged.columns if c != "section_no"]
+    cols += [F.col(f"`{c}`") for c in rows.columns]
     order = template.order_by or f"`{template.id_column}`"
-    ordered = sort_sql(tagged.select(*cols), f"{GROUP}, {order}, {ID}" + (f", {LASTMOD}" if lastmod else ""))
-    numbered = positions_of_sorted(ordered, group_cols=(GROUP,))
-    entries = entries_from_positioned(numbered, template.with_(carry=(GROUP, group_col)), site)
+    ordered = sort_sql(rows.where(F.col(f"`{group_col}`").isNotNull()).select(*cols), f"{GROUP}, {order}, {ID}" + (f", {LASTMOD}" if lastmod else ""))
+    numbers = groups.select(F.col(group_col).alias(GROUP), F.col("section_no").alias(NUMBER))
+    numbered = positions_of_sorted(ordered, group_cols=(GROUP,), group_table=numbers)
+    entries = entries_from_positioned(numbered, template.with_(carry=(NUMBER, group_col)), site)
     # The section name is computed from the carried group value, so no
     # entry is joined by group (a hot group would meet in one task).
-    entries = entries.withColumn("section_no", F.col(GROUP)).withColumn("section", radical).drop(GROUP, group_col)
+    entries = entries.withColumn("section_no", F.col(NUMBER)).withColumn("section", radical).drop(NUMBER, group_col)
     sections = groups.select(
         radical.alias("section"),
         "section_no",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import format_lastmod, to_utc_literal
 from ..functions.urls import absolute_loc, url_from_template
 from ..functions.xml import FOOTER_BYTES, HEADER_BYTES
-from ..operators.entries import render_entries
+from ..operators.entries import render_entries, union_entries, unordered_entries
 from ..operators.positions import freeze, row_position
 from ..operators.split import prefix_sums
 from ..options import (
@@ -28,15 +28,17 @@ from ..options import (
     runnable_sections,
 )
 from .grouped import grouped_plan
-from .site import plan_site, site_entries
-from .tables import RUN_TIME, open_tables, site_options
+from .site import plan_site, site_entries, write_indexes, write_site_files
+from .tables import RUN_TIME, new_output_dir, open_tables, site_options
 
 
-def _site_entries(spark, tables_dir, **changes) -> DataFrame:
+def _site_entries(spark, tables_dir, in_order: bool = True) -> DataFrame:
     t = open_tables(spark, tables_dir)
-    site = site_options(**changes)
+    site = site_options()
     sections = runnable_sections(sections_from_table(t["sitemap_sections"]), site)
-    return site_entries(spark, sections, site, lines=t["list_lines"])
+    if in_order:
+        return site_entries(spark, sections, site, lines=t["list_lines"])
+    return union_entries([unordered_entries(spark, s, site, t["list_lines"]) for s in sections])
 
 
 def dedupe_locs(entries: DataFrame) -> DataFrame:
@@ -85,7 +87,7 @@ FRESHNESS_BUCKETS = (("day", 1), ("week", 7), ("month", 30), ("year", 365))
 
 def lastmod_freshness_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """URLs per section by the age of their lastmod at the run time."""
-    entries = _site_entries(spark, tables_dir)
+    entries = _site_entries(spark, tables_dir, in_order=False)
     # Either printed form: full ISO 8601 with offset, or a day (read as UTC midnight).
     ts = F.coalesce(
         F.try_to_timestamp(F.col("lastmod"), F.lit("yyyy-MM-dd'T'HH:mm:ssxxx")),
@@ -106,7 +108,7 @@ def approx_distinct_locs(spark: SparkSession, tables_dir: str, lg_config_k: int
     error near 0.4% (well inside a 2% bound), counts small sections exactly,
     and merges map-side, so each task ships one sketch per section.
     """
-    entries = _site_entries(spark, tables_dir)
+    entries = _site_entries(spark, tables_dir, in_order=False)
     sketch = F.hll_sketch_agg("loc", lg_config_k)
     return entries.groupBy("section").agg(F.hll_sketch_estimate(sketch).cast("double").alias("n_distinct_est"))
 
@@ -114,7 +116,7 @@ def approx_distinct_locs(spark: SparkSession, tables_dir: str, lg_config_k: int
 def approx_entry_bytes_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of entry size per section, each an
     actual entry size within a rank error of n / accuracy."""
-    entries = render_entries(_site_entries(spark, tables_dir))
+    entries = render_entries(_site_entries(spark, tables_dir, in_order=False))
     q = F.percentile_approx("entry_bytes", [0.5, 0.9, 0.99], accuracy)
     agg = entries.groupBy("section").agg(F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("q"))
     return agg.select(
@@ -178,6 +180,9 @@ def protocol_limits_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return protocol_violations(plan.entries, plan.manifest())
 
 
+FILE_RUN = 65_536
+
+
 def safe_limits(entries: DataFrame, limit_bytes: int, max_limit: int = 50_000) -> DataFrame:
     """Per section, the largest count limit L (1..max_limit) whose count-only
     cut keeps every file within ``limit_bytes``; null when no L does.
@@ -199,9 +204,13 @@ def safe_limits(entries: DataFrame, limit_bytes: int, max_limit: int = 50_000) -
         bounds.where((F.col("total") > room) & (F.col("big") <= room) & (F.col("hi") > F.col("lo")))
         .select("section_no", "n", F.explode(F.sequence(F.col("lo") + 1, F.col("hi"))).alias("L"))
     )
-    windows = candidates.select(
-        "section_no", "L", "n", F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col("n") / F.col("L")) - 1)).alias("k")
-    ).select(
+    # Files are listed in runs of FILE_RUN, so that no array holds a whole section's.
+    last = F.ceil(F.col("n") / F.col("L")) - 1
+    runs = candidates.withColumn("last", last).select(
+        "*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("last"), F.lit(FILE_RUN).cast("bigint"))).alias("run")
+    )
+    files = F.sequence(F.col("run"), F.least(F.col("run") + FILE_RUN - 1, F.col("last")))
+    windows = runs.select("section_no", "L", "n", F.explode(files).alias("k")).select(
         "section_no",
         "L",
         (F.col("k") * F.col("L")).alias("start"),
@@ -276,8 +285,7 @@ def rubric_sitemaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The news section split into one sitemap section per rubric."""
     t = open_tables(spark, tables_dir, names=("sitemap_sections", "news_posts"))
     news = [s for s in sections_from_table(t["sitemap_sections"]) if s.name == "news"][0]
-    rubrics = t["news_posts"].select("id", "rubric")
-    rows = spark.sql(news.data_query).join(rubrics, "id")
+    rows = t["news_posts"].where(F.col("published") == 1).select("id", news.lastmod_column, "rubric")
     rubric = F.lower(F.btrim(F.col("rubric"), F.lit(" \t")))
     rows = rows.withColumn("rubric", rubric).where(F.col("rubric").isNotNull() & (F.col("rubric") != ""))
     site = site_options(limit_urls=1_000, include_root_page=False)
@@ -288,9 +296,8 @@ def rubric_sitemaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def per_company_offer_sitemaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every company's own offer sitemap files; one company holds a tenth of
-    all rows and is spread over many tasks by the range sort."""
+def _company_site(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write every company's offer sitemaps; one row per written file."""
     t = open_tables(spark, tables_dir, names=("price_offers",))
     rows = t["price_offers"].where((F.col("actual") == 1) & F.col("company_id").isNotNull()).select(
         "id", "lastmod", "company_id"
@@ -309,5 +316,23 @@ def per_company_offer_sitemaps(spark: SparkSession, tables_dir: str) -> DataFram
     site = site_options(limit_urls=1_000, include_root_page=False)
     radical = F.concat(F.lit("offers-"), F.col("company_id").cast("string"))
     plan, groups = grouped_plan(spark, rows, "company_id", template, site, radical)
-    manifest = plan.manifest()
-    return manifest.join(groups, "section_no").select("company_id", "file_no", "file_name", "n_urls", "n_bytes")
+    return write_site_files(plan, out_dir).join(groups, "section_no")
+
+
+def per_company_offer_sitemaps(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every company's own offer sitemap files, written; one company holds a
+    tenth of all rows and is spread over many tasks by the range sort."""
+    written = _company_site(spark, tables_dir, out_dir or new_output_dir(spark))
+    return written.select("company_id", "file_no", "file_name", "n_urls", "n_bytes")
+
+
+def index_company_sitemaps(
+    spark: SparkSession, tables_dir: str, per_index: int = 500, out_dir: str | None = None
+) -> DataFrame:
+    """Publish every company's offer sitemaps and as many index files as
+    their number needs, since one index may name only 50,000 files."""
+    out_dir = out_dir or new_output_dir(spark)
+    files = freeze(_company_site(spark, tables_dir, out_dir))
+    return write_indexes(spark, files, "company_id, file_no", site_options(), out_dir, per_index).select(
+        F.col("file_no").alias("index_no"), F.col("file_path").alias("file_name"), F.col("n_urls").alias("n_sitemaps"), "n_bytes", "sha256"
+    )

@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import format_day
-from ..functions.xml import EMPTY_FILE_BYTES, FOOTER_BYTES, HEADER_BYTES, sitemap_xml, utf8_length
+from ..functions.xml import EMPTY_FILE_BYTES, FOOTER_BYTES, HEADER_BYTES, sitemap_xml, url_xml, utf8_length
 from ..operators.entries import render_entries, section_entries, union_entries
 from ..operators.local import literal_frame
-from ..operators.positions import checkpoint_dir, freeze
+from ..operators.positions import checkpoint_dir, freeze, row_position
 from ..operators.split import (
     byte_cut_labels,
     count_cut_stats,
@@ -244,10 +244,11 @@ def write_site_files(
         manifest = manifest.join(only_files.select("section_no", "file_no"), ["section_no", "file_no"], "left_semi")
     manifest = freeze(manifest)
     # One marker row makes the empty file of a section without entries.
+    parts = ("loc", "lastmod", "changefreq", "priority")
     markers = manifest.where(F.col("n_urls") == 0).select(
-        "section_no", "file_no", F.lit(-1).cast("bigint").alias("pos"), F.lit(None).cast("string").alias("xml")
+        "section_no", "file_no", F.lit(-1).cast("bigint").alias("pos"), *[F.lit(None).cast("string").alias(c) for c in parts]
     )
-    placed = plan.placed.select("section_no", "file_no", "pos", "xml")
+    placed = plan.placed.select("section_no", "file_no", "pos", *parts)
     if only_files is not None:
         placed = placed.join(manifest.select("section_no", "file_no"), ["section_no", "file_no"], "left_semi")
     rows = placed.unionByName(markers)
@@ -262,12 +263,18 @@ def write_site_files(
     # Files are hashed to tasks; with few files, four times as many tasks as
     # files keeps two large files from often sharing one task.
     n_tasks = min(4 * max(n_files, 1), max(4 * parallelism, math.ceil(total_bytes / TARGET_TASK_BYTES)))
-    written = write_files(rows, out_dir, posixpath.join(run_dir, "staging"), n_tasks, kind="urlset")
+    # Elements are rendered after the shuffle, which moves only their parts.
+    xml = F.when(F.col("pos") >= 0, url_xml(*map(F.col, parts)))
+    written = write_files(rows, out_dir, posixpath.join(run_dir, "staging"), n_tasks, kind="urlset", xml=xml)
     table = posixpath.join(run_dir, "written")
     written.write.mode("errorifexists").parquet(table)
-    done = spark.read.parquet(table)
-    return manifest.join(done.select("section_no", "file_no", "gz_bytes", "sha256", F.col("n_bytes").alias("disk_n")),
-                         ["section_no", "file_no"], "left")
+    done = spark.read.parquet(table).withColumnsRenamed({"n_urls": "_urls", "n_bytes": "_bytes"}).drop("file_path")
+    result = manifest.join(done, ["section_no", "file_no"], "left")
+    as_planned = F.col("n_urls").eqNullSafe(F.col("_urls")) & F.col("n_bytes").eqNullSafe(F.col("_bytes"))
+    wrong = result.where(~as_planned).select("file_path").limit(5).collect()
+    if wrong:
+        raise RuntimeError(f"written files differ from the plan: {', '.join(r.file_path for r in wrong)}")
+    return result.drop("_urls", "_bytes")
 
 
 def index_entries(manifest: DataFrame, site: Site) -> DataFrame:
@@ -316,6 +323,30 @@ def write_index(
     return written.collect()
 
 
+def write_indexes(
+    spark: SparkSession, manifest: DataFrame, order_by: str, site: Site, out_dir: str, per_index: int = PROTOCOL_MAX_INDEX_ENTRIES
+) -> DataFrame:
+    """Write index files sitemap-1.xml, sitemap-2.xml and so on, which list
+    the manifest's files in the given order, ``per_index`` in each.
+
+    Returns one row per index file: file_no, file_path, n_urls (its entries),
+    n_bytes and sha256. Each index is one task's work at most.
+    """
+    placed = row_position(manifest, order_by)
+    number = (F.floor(F.col("pos") / per_index) + 1).cast("int")
+    loc = F.concat(F.lit(site.sitemaps_href), F.col("file_name"))
+    rows = placed.select(
+        F.lit(0).alias("section_no"),
+        number.alias("file_no"),
+        "pos",
+        sitemap_xml(loc, F.lit(format_day(site.now))).alias("xml"),
+        F.concat(F.lit("sitemap-"), number.cast("string"), F.lit(".xml")).alias("file_path"),
+        F.lit(False).alias("gzip"),
+    )
+    staging = posixpath.join(_run_dir(spark, None), "staging")
+    return freeze(write_files(rows, out_dir, staging, spark.sparkContext.defaultParallelism, kind="index"))
+
+
 def publish_changed(
     plan: SitePlan, out_dir: str, previous: DataFrame, staging_dir: str | None = None, write_the_index: bool = True
 ) -> DataFrame:
@@ -385,5 +416,5 @@ def build_site(
     written = write_site_files(plan, out_dir, staging_dir)
     if write_the_index:
         write_index(spark, written, site, out_dir, staging_dir)
-    return written.drop("disk_n")
+    return written
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.local import literal_frame
 from ..functions.xml import EMPTY_URLSET, URLSET_CLOSE, URLSET_HEADER, utf8_length
-from ..operators.entries import render_entries
+from ..operators.entries import render_entries, union_entries, unordered_entries
 from ..operators.positions import freeze, row_position
 from ..operators.split import running_bytes
 from ..options import Section, Site, check_sections, runnable_sections, sections_from_table
@@ -111,7 +111,7 @@ def section_size_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
     site = site_options()
     sections = _sections(t, site)
-    entries = site_entries(spark, sections, site, lines=t["list_lines"])
+    entries = union_entries([unordered_entries(spark, s, site, t["list_lines"]) for s in sections])
     counts = entries.groupBy("section_no").agg(F.count(F.lit(1)).alias("n_rows"))
     names = literal_frame(spark, [(s.name, s.section_no) for s in sections], "section string, section_no int")
     n = F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint")

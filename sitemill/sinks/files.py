@@ -18,7 +18,7 @@ import posixpath
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from ..functions.xml import EMPTY_URLSET, INDEX_CLOSE, INDEX_HEADER, URLSET_CLOSE, URLSET_HEADER
@@ -209,17 +209,19 @@ def write_files(
     staging_dir: str,
     n_tasks: int,
     kind: str = "urlset",
+    xml: Column | None = None,
 ) -> DataFrame:
     """Lazily write files from ``(section_no, file_no, pos, xml, file_path,
-    gzip)`` rows; a row with a null ``xml`` only makes its file exist.
+    gzip)`` rows; a row with a null ``xml`` only makes its file exist. An
+    ``xml`` expression over other columns is evaluated after the shuffle.
 
     Returns one row per file written (section_no, file_no, file_path,
     n_urls, n_bytes uncompressed, gz_bytes on disk or null, sha256 of the
     bytes on disk). Run it with exactly one action.
     """
     ordered = (
-        rows.select("section_no", "file_no", "pos", "xml", "file_path", "gzip")
-        .repartition(max(1, n_tasks), "section_no", "file_no")
+        rows.repartition(max(1, n_tasks), "section_no", "file_no")
         .sortWithinPartitions("section_no", "file_no", "pos")
+        .select("section_no", "file_no", "pos", "xml" if xml is None else xml.alias("xml"), "file_path", "gzip")
     )
     return ordered.mapInArrow(_writer(out_dir, staging_dir, kind), WRITTEN_SCHEMA)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
+import re
 
 import pytest
 
@@ -95,6 +97,18 @@ def test_per_company_files_brute_force(spark, small):
     assert got == want
 
 
+def test_company_indexes_list_every_file_once(spark, small, workdir):
+    got = sorted(tuple(r) for r in report_jobs.index_company_sitemaps(spark, small, per_index=20, out_dir=workdir).collect())
+    files = sorted((r.company_id, r.file_no, r.file_name) for r in report_jobs.per_company_offer_sitemaps(spark, small).collect())
+    assert len(got) == math.ceil(len(files) / 20) > 1
+    for number, name, n, n_bytes, sha in got:
+        data = open(os.path.join(workdir, name), "rb").read()
+        assert (name, n_bytes, sha) == (f"sitemap-{number}.xml", len(data), hashlib.sha256(data).hexdigest())
+        listed = re.findall(r"<loc>http://www.example.com/sitemaps/(.*?)</loc>", data.decode())
+        assert n == len(listed) and listed == [f for _, _, f in files[20 * number - 20 : 20 * number]]
+        assert all(os.path.exists(os.path.join(workdir, f)) for f in listed)
+
+
 def test_rubric_files_brute_force(spark, small):
     news = spark.read.parquet(os.path.join(small, "news_posts.parquet")).toPandas()
     live = news[news.published == 1].copy()
