@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from ..operators.local import literal_frame
 from ..functions.dates import format_lastmod, to_utc_literal
 from ..functions.urls import absolute_loc, url_from_template
+from ..operators.entries import union_entries, unordered_entries
 from ..operators.changes import distinct_changes, latest_changes, merge_into, summarize_changes
 from ..operators.positions import freeze, row_position
 from ..options import Section, sections_from_table
-from .site import plan_site, site_entries
+from .site import plan_site
 from .tables import new_output_dir, open_tables, site_options
 
 # Content tables and the sections that publish them.
@@ -67,7 +68,7 @@ def upsert_published_entries(spark: SparkSession, tables_dir: str, out_dir: str
     site = site_options(include_root_page=False)
     by_name = {s.name: s for s in sections_from_table(t["sitemap_sections"])}
     chosen = [by_name[n] for n in TABLE_SECTIONS.values()]
-    stored_v1 = site_entries(spark, chosen, site).select("loc", "section", "lastmod")
+    stored_v1 = union_entries([unordered_entries(spark, s, site) for s in chosen]).select("loc", "section", "lastmod")
     base = out_dir or new_output_dir(spark, "entries")
     stored_v1.write.parquet(f"{base}/v1")
     stored = spark.read.parquet(f"{base}/v1")
@@ -85,6 +86,17 @@ def upsert_published_entries(spark: SparkSession, tables_dir: str, out_dir: str
     return spark.read.parquet(f"{base}/v2")
 
 
+def published_files(spark: SparkSession, sections: DataFrame, site) -> DataFrame:
+    """(source_table, row_id, file_name): the sitemap file that lists each
+    published row of the content tables."""
+    by_name = {s.name: s for s in sections_from_table(sections)}
+    plan = plan_site(spark, [by_name[n].with_(carry=("id",)) for n in TABLE_SECTIONS.values()], site.with_(include_root_page=False))
+    table_of = F.create_map(*[F.lit(x) for table, name in TABLE_SECTIONS.items() for x in (name, table)])
+    names = plan.manifest().select("section_no", "file_no", "file_name")
+    rows = plan.placed.select(table_of[F.col("section")].alias("source_table"), F.col("id").alias("row_id"), "section_no", "file_no")
+    return rows.join(names, ["section_no", "file_no"]).groupBy("source_table", "row_id").agg(F.min("file_name").alias("file_name"))
+
+
 def late_change_report(spark: SparkSession, tables_dir: str, late_after_s: int = 3600) -> DataFrame:
     """Per UTC day and table: changes that arrived more than an hour late,
     and the worst delay in whole seconds."""
@@ -171,8 +183,9 @@ CHANGEFREQ_THRESHOLDS = (("hourly", 3600), ("daily", 86400), ("weekly", 7 * 8640
 def changefreq_from_history(spark: SparkSession, tables_dir: str, min_changes: int = 3) -> DataFrame:
     """A per-page changefreq from the median gap between its changes.
 
-    Gaps and their ranks come from two global sorts, so a page that changed
-    very often is spread over many tasks rather than held by one.
+    Gaps come from one global sort, so a page that changed very often is
+    spread over many tasks. Its gaps are then counted by length: they add up
+    to the time the log spans, so there are few distinct ones.
     """
     t = open_tables(spark, tables_dir, names=("content_changes",))
     keys = ("source_table", "row_id")
@@ -184,23 +197,17 @@ def changefreq_from_history(spark: SparkSession, tables_dir: str, min_changes: i
     )
     numbered = row_position(times, "changed_at", group_cols=keys)
     prev = numbered.select(*keys, (F.col("pos") + 1).alias("pos"), F.col("changed_at").alias("prev_at"))
-    gaps = numbered.join(prev, [*keys, "pos"]).select(
-        *keys, (F.unix_micros("changed_at") - F.unix_micros("prev_at")).alias("gap_us")
-    )
-    counts = numbered.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("n_changes")).where(
-        F.col("n_changes") >= min_changes
-    )
-    ranked = row_position(
-        gaps.join(counts.select(*keys), list(keys), "left_semi"), "gap_us", pos_col="rank", group_cols=keys
+    gap_us = F.unix_micros("changed_at") - F.unix_micros("prev_at")
+    # Twice the whole seconds, and one more for a rest: this keeps the order and the limits.
+    gap = (F.floor(gap_us / 1_000_000) * 2 + (gap_us % 1_000_000 > 0).cast("int")).alias("gap")
+    median = (
+        numbered.join(prev, [*keys, "pos"])
+        .select(*keys, gap)
+        .groupBy(*keys)
+        .agg((F.count(F.lit(1)) + 1).alias("n_changes"), F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY gap)").alias("gap"))
+        .where(F.col("n_changes") >= min_changes)
     )
-    # The lower middle of g gaps has rank ceil(g / 2) - 1 from 0; g = n_changes - 1.
-    middle = counts.withColumn("rank", (F.ceil((F.col("n_changes") - 1) / F.lit(2)) - 1).cast("bigint"))
-    median = ranked.join(middle, [*keys, "rank"])
-    gap = F.col("gap_us")
-    first_name, first_limit = CHANGEFREQ_THRESHOLDS[0]
-    freq = F.when(gap <= F.lit(first_limit * 1_000_000), F.lit(first_name))
-    for name, limit in CHANGEFREQ_THRESHOLDS[1:]:
-        freq = freq.when(gap <= F.lit(limit * 1_000_000), F.lit(name))
-    freq = freq.otherwise(F.lit("yearly"))
-    median_s = F.floor(gap / F.lit(1_000_000)).cast("bigint")
-    return median.select(*keys, "n_changes", median_s.alias("median_gap_s"), freq.alias("changefreq"))
+    freq = F.lit("yearly")
+    for name, limit in reversed(CHANGEFREQ_THRESHOLDS):
+        freq = F.when(F.col("gap") <= 2 * limit, F.lit(name)).otherwise(freq)
+    return median.select(*keys, "n_changes", F.floor(F.col("gap") / 2).cast("bigint").alias("median_gap_s"), freq.alias("changefreq"))

@@ -26,14 +26,14 @@ from ..functions.dates import (
 from ..functions import urls as url_functions
 from ..functions.urls import absolute_loc, normalize_line
 from ..functions.xml import HEADER_BYTES
-from ..operators.entries import ID, positioned_rows, render_entries, section_entries
+from ..operators.entries import ID, positioned_rows, render_entries, section_entries, unordered_entries
 from ..operators.positions import freeze
 from ..operators.positions import page_rows as slice_rows
 from ..operators.split import running_bytes as add_running_bytes
 from ..operators.split import split_by_count as cut_by_count
 from ..options import Section, sections_from_table
 from ..sources.sql import chunks_needed, count_value
-from .site import build_site
+from .site import build_site, plan_from_entries, section_table, write_site_files
 from .tables import RUN_TIME, new_output_dir, open_tables, site_options
 
 
@@ -243,7 +243,7 @@ def per_row_attributes(spark: SparkSession, tables_dir: str, now: dt.datetime =
         "THEN 'weekly' ELSE 'monthly' END"
     )
     s = _section(t, "articles").with_(changefreq_expr=recent, order_by="id", carry=("id",))
-    entries = render_entries(section_entries(spark, s, site_options(now=now)))
+    entries = render_entries(unordered_entries(spark, s, site_options(now=now)))
     return entries.select("id", "lastmod", "changefreq", "entry_bytes")
 
 
@@ -251,7 +251,7 @@ def per_section_date_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles printed with day dates while the site keeps ISO dates."""
     t = open_tables(spark, tables_dir, names=("sitemap_sections", "articles"))
     s = _section(t, "articles").with_(date_format="Y-m-d", carry=("id",))
-    entries = render_entries(section_entries(spark, s, site_options()))
+    entries = render_entries(unordered_entries(spark, s, site_options()))
     return entries.select("id", "lastmod", "entry_bytes")
 
 
@@ -267,7 +267,7 @@ def news_date_path_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
         carry=("id",),
         url_location="news/%s.html",
     )
-    return section_entries(spark, s, site_options(), apply_count_cap=False).select("id", "loc", "lastmod")
+    return unordered_entries(spark, s, site_options()).select("id", "loc", "lastmod")
 
 
 def build_sql_section(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -314,18 +314,18 @@ def last_file_no(spark: SparkSession, section: Section, site, out_dir: str) -> i
     return files.agg(F.max(number.try_cast("int"))).first()[0] or 0
 
 
-def resume_section(
+def append_section(
     spark: SparkSession,
     section: Section,
     checkpoints: DataFrame,
     checkpoint_table: str,
     out_dir: str,
     site=None,
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame | None]:
     """Publish a section's rows whose id lies beyond its latest checkpoint,
     then append a new checkpoint (greatest published id, run time) to
     ``checkpoint_table``. Returns the published entries (id, pos, loc,
-    lastmod).
+    lastmod) and the manifest of the new files, None without any.
 
     New files are numbered after the section's last one in ``out_dir``, so
     published files stay as they are. Without new rows, nothing is written
@@ -338,20 +338,23 @@ def resume_section(
         q = f"SELECT * FROM ({q}) AS q WHERE q.`{section.id_column}` > {int(last_id)}"
     resumed = section.with_(data_query=q, count_query=None, carry=(section.id_column,))
     entries = freeze(section_entries(spark, resumed, site, apply_count_cap=False))
-    from .site import plan_from_entries, section_table, write_site_files
-
     plan = plan_from_entries(
         spark, entries.drop(section.id_column), section_table(spark, [resumed], site), site
     )
     result = entries.select(F.col(section.id_column).alias("id"), "pos", "loc", "lastmod")
     if entries.isEmpty():
-        return result
-    write_site_files(plan.numbered_after(last_file_no(spark, resumed, site, out_dir)), out_dir).count()
+        return result, None
+    written = write_site_files(plan.numbered_after(last_file_no(spark, resumed, site, out_dir)), out_dir)
     top = entries.agg(F.max(section.id_column).alias("last_id")).select(
         F.lit(section.name).alias("section"), F.col("last_id").cast("bigint"), to_utc_literal(site.now).alias("saved_at")
     )
     top.write.mode("append").parquet(checkpoint_table)
-    return result
+    return result, written
+
+
+def resume_section(spark: SparkSession, section: Section, checkpoints: DataFrame, checkpoint_table: str, out_dir: str, site=None) -> DataFrame:
+    """:func:`append_section`, returning only the published entries."""
+    return append_section(spark, section, checkpoints, checkpoint_table, out_dir, site)[0]
 
 
 def resume_from_checkpoint(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
