@@ -56,6 +56,8 @@ class Site:
     index_name: str = "sitemap.xml"
     now: dt.datetime = field(default_factory=_utc_now)
 
+    input_dir: str | None = None  # what "$" stands for in paths of sections
+
     def __post_init__(self):
         if self.limit_urls < 1:
             raise OptionError("limit_urls must be at least 1")
@@ -126,6 +128,12 @@ class Section:
             return ""
         return self.storage.strip("/") + "/"
 
+    def effective_path(self, site: Site) -> str | None:
+        """``path``, with a leading ``$`` standing for the site's input folder."""
+        if self.path and self.path.startswith("$/") and site.input_dir:
+            return site.input_dir.rstrip("/") + self.path[1:]
+        return self.path
+
     def effective_date_format(self, site: Site) -> str:
         return self.date_format or site.date_format
 

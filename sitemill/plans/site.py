@@ -147,7 +147,8 @@ def _is_there(spark: SparkSession, section: Section) -> bool:
 def _resolve_sections(spark: SparkSession, sections, site: Site) -> list[Section]:
     if isinstance(sections, DataFrame):
         sections = sections_from_table(sections)
-    return [s for s in runnable_sections(list(sections), site) if _is_there(spark, s)]
+    run = [s.with_(path=s.effective_path(site)) for s in runnable_sections(list(sections), site)]
+    return [s for s in run if _is_there(spark, s)]
 
 
 def site_entries(
@@ -404,7 +405,8 @@ def build_site(
 
     Returns the manifest of written files: section, section_no, file_no,
     file_name, file_path, gzip, n_urls, n_bytes (uncompressed), gz_bytes
-    (on disk, null for plain files), sha256 (of the bytes on disk). With
+    (on disk, null for plain files), sha256 (of the bytes on disk) and
+    xml_sha256 (of the uncompressed ones). With
     ``previous`` (an earlier manifest of this folder with fingerprints),
     only files whose content changed are rewritten; see
     :func:`publish_changed`.

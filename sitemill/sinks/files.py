@@ -32,6 +32,7 @@ WRITTEN_SCHEMA = T.StructType(
         T.StructField("n_bytes", T.LongType()),
         T.StructField("gz_bytes", T.LongType()),
         T.StructField("sha256", T.StringType()),
+        T.StructField("xml_sha256", T.StringType()),
     ]
 )
 
@@ -93,12 +94,15 @@ class _OpenFile:
         self.gz = (
             gzip.GzipFile(filename="", mode="wb", compresslevel=9, fileobj=self.out, mtime=0) if use_gzip else None
         )
+        self.xml_sha = hashlib.sha256() if use_gzip else self.out.sha
         self.n_urls = 0
         self.n_bytes = 0
         self.header = header.encode("utf-8")
 
     def write(self, data: bytes) -> None:
         (self.gz or self.out).write(data)
+        if self.gz is not None:
+            self.xml_sha.update(data)
         self.n_bytes += len(data)
 
     def close(self, footer: str, empty: str):
@@ -125,7 +129,7 @@ class _OpenFile:
             pafs.copy_files(self.staging_path, near, source_filesystem=self.staging_fs, destination_filesystem=self.fs)
             self.fs.move(near, self.final_path)
             self.staging_fs.delete_file(self.staging_path)
-        return self.out.size, self.out.sha.hexdigest()
+        return self.out.size, self.out.sha.hexdigest(), self.xml_sha.hexdigest()
 
 
 def _writer(out_dir: str, staging_dir: str, kind: str):
@@ -143,7 +147,7 @@ def _writer(out_dir: str, staging_dir: str, kind: str):
         done = {k: [] for k in WRITTEN_SCHEMA.names}
 
         def finish(key, f: _OpenFile, rel_path):
-            size, digest = f.close(footer, empty)
+            size, digest, xml_digest = f.close(footer, empty)
             done["section_no"].append(key[0])
             done["file_no"].append(key[1])
             done["file_path"].append(rel_path)
@@ -151,6 +155,7 @@ def _writer(out_dir: str, staging_dir: str, kind: str):
             done["n_bytes"].append(f.n_bytes)
             done["gz_bytes"].append(size if f.gz is not None else None)
             done["sha256"].append(digest)
+            done["xml_sha256"].append(xml_digest)
 
         rel_path = None
         for batch in batches:
@@ -198,6 +203,7 @@ def _writer(out_dir: str, staging_dir: str, kind: str):
                 ("n_bytes", pa.int64()),
                 ("gz_bytes", pa.int64()),
                 ("sha256", pa.string()),
+                ("xml_sha256", pa.string()),
             ]))
 
     return write_partition
@@ -217,7 +223,7 @@ def write_files(
 
     Returns one row per file written (section_no, file_no, file_path,
     n_urls, n_bytes uncompressed, gz_bytes on disk or null, sha256 of the
-    bytes on disk). Run it with exactly one action.
+    bytes on disk, xml_sha256 of the uncompressed ones). Run it with exactly one action.
     """
     ordered = (
         rows.repartition(max(1, n_tasks), "section_no", "file_no")
