@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from ..operators.positions import checkpoint_dir
 from . import decontamination, exact_topk, mixing, near_dedup, quality, sharding, substring_dedup, token_counts, token_files, toxicity
+from .collocations import collocations
+from .exact_dedup import equal_texts
 from .labelled_sample import held_out
+from .source_divergence import source_divergence
 
 # The vocabulary of the token jobs: it drops white space, and id 1 ends a text.
 VOCABULARY, END_ID = "word_bpe_49k.json", 1
@@ -129,3 +132,18 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix_sources(sizes, mixing.weights_by_order(docs)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents have equal texts; the one with the largest id stays."""
+    return equal_texts(_table(spark, tables_dir, "documents"), digest=True)
+
+
+def source_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and by which terms."""
+    return source_divergence(_table(spark, tables_dir, "documents"), min_docs=3, top=200)
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations(_table(spark, tables_dir, "documents"), least=100, top=2000)

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _A = np.uint64(0x9E3779B97F4A7C15)
 _B = np.uint64(0xD6E8FEB86659FD93)
@@ -128,6 +129,24 @@ def groups_of(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Tabl
         yield pa.concat_tables(held)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.Table]:
+    """The same rows in tables whose texts add up to about ``size`` bytes."""
+    held: list[pa.RecordBatch] = []
+    total = 0
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)).cast(pa.int64()), 0).to_numpy()
+        full = (total + np.cumsum(lengths)) // size
+        start = 0
+        for cut in (np.flatnonzero(np.diff(full, prepend=0)) + 1).tolist():
+            yield pa.Table.from_batches([*held, batch.slice(start, cut - start)])
+            held, start = [], cut
+        if start < batch.num_rows:
+            held.append(batch.slice(start))
+        total = int(total + lengths.sum()) % size
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``start, start + 1, ...`` for each start, one range after the other."""
     total = int(lengths.sum())
