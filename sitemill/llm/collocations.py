@@ -2,8 +2,9 @@
 
 Texts are cut into pieces at punctuation and line ends. Every place of a text
 starts one run of up to five words; these runs are counted, once for all
-their beginnings. In prefix order (sorted by first word, then second, and so
-on) all occurrences of a phrase are neighbours, and one pass adds them up. The
+their beginnings. In prefix order (sorted by the first pair of words, then by
+the next words) all occurrences of a phrase are neighbours, and one pass adds
+them up. The
 frequent phrases are then cut into two parts in every way. Sorted by first
 part, the cuts are merged in lockstep with the counts in prefix order; sorted
 by the rest, once more. That gives each cut's left and right counts, and by
@@ -24,7 +25,7 @@ from .hot_keys import join_groups
 from .word_arrays import Words, gathered, mix
 
 LONGEST = 5
-_TOGETHER = 16 << 20
+_TOGETHER, _ROWS = 8 << 20, 1 << 16
 # Frequent words are marked in a table of this many bits (8 MB), whatever
 # their number. Words that share a bit only make more runs to be counted.
 _BITS = 26
@@ -68,7 +69,7 @@ def _counted_words(batches):
 
 def _counted_runs(sent):
     """Runs of 2 to 5 frequent words, as long as their piece allows."""
-    schema = pa.schema([("lang", pa.string()), ("run", pa.binary()), ("n", pa.int64())])
+    schema = pa.schema([("pair", pa.int64()), ("lang", pa.string()), ("run", pa.binary()), ("n", pa.int64())])
 
     def run(batches):
         frequent = sent.value
@@ -80,19 +81,25 @@ def _counted_runs(sent):
             places = np.flatnonzero(known)
             room = np.minimum(ends[np.searchsorted(ends, places)] - places, LONGEST) if len(places) else places
             places, room = places[room > 1], room[room > 1]
-            key = mix(keys[places], room.astype(np.uint64))
-            for i in range(1, LONGEST):
+            pair = mix(keys[places], words.hashes[places + 1])
+            key = mix(pair, room.astype(np.uint64))
+            for i in range(2, LONGEST):
                 longer = room > i
                 key[longer] = mix(key[longer], words.hashes[places[longer] + i])
             _, at, n = np.unique(key, return_index=True, return_counts=True)
-            first, last = places[at], places[at] + room[at] - 1
-            runs = []
-            for a, b in zip(words.starts[first].tolist(), words.ends[last].tolist()):
-                text = words.text[a:b]
-                runs.append(b"\0".join(filter(None, text.split(b" "))) if b"  " in text else text.replace(b" ", b"\0"))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.string()).take(pa.array(lang[first])), pa.array(runs, pa.binary()), pa.array(n)], schema=schema
-            )
+            order = np.argsort(pair[at])  # neighbours with much in common compress well
+            at, n = at[order], n[order]
+            for i in range(0, len(at), _ROWS):
+                part = at[i : i + _ROWS]
+                first, last = places[part], places[part] + room[part] - 1
+                runs = []
+                for a, b in zip(words.starts[first].tolist(), words.ends[last].tolist()):
+                    text = words.text[a:b]
+                    runs.append(b"\0".join(filter(None, text.split(b" "))) if b"  " in text else text.replace(b" ", b"\0"))
+                langs = pa.array(names, pa.string()).take(pa.array(lang[first]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(pair[part].view(np.int64)), langs, pa.array(runs, pa.binary()), pa.array(n[i : i + _ROWS])], schema=schema
+                )
 
     return run
 
@@ -144,8 +151,10 @@ def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     words = freeze(single.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"), F.any_value("bit").alias("bit")))
     sent = docs.sparkSession.sparkContext.broadcast(_frequent_bits(words, least))
     # Stored, as Spark samples the runs before it sorts them.
-    runs = freeze(texts.mapInArrow(_counted_runs(sent), "lang string, run binary, n long"))
-    in_order = runs.repartitionByRange("lang", "run").sortWithinPartitions("lang", "run")
+    runs = freeze(texts.mapInArrow(_counted_runs(sent), "pair long, lang string, run binary, n long"))
+    # Numbers are quick to sort by; runs that share one then follow by text.
+    order = ["pair", "lang", "run"]
+    in_order = runs.repartitionByRange(*order).sortWithinPartitions(*order).drop("pair")
     parts = in_order.mapInArrow(_beginnings(least), "lang string, phrase binary, n long")
     longer = parts.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
     counts = words.select("lang", "phrase", "n").unionByName(longer).where(F.col("n") >= least)
