@@ -17,6 +17,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ _FOLD = bytes(
 )
 _AS_IS = bytes(range(256))
 _RUN = bytes(32 if b == 0 else b for b in range(256))
-_UNFOLD = bytes(32 if b == 0 else b - 1 if b < 10 else b for b in range(256))
+_UNFOLD = bytes(b - 1 if 0 < b < 10 else b for b in range(256))
 _END = Words.of([b"\n"], _AS_IS).hashes[0]
 
 
@@ -95,7 +96,7 @@ def _counted_runs(sent):
                 runs = []
                 for a, b in zip(words.starts[first].tolist(), words.ends[last].tolist()):
                     text = words.text[a:b]
-                    runs.append(b"\0".join(filter(None, text.split(b" "))) if b"  " in text else text.replace(b" ", b"\0"))
+                    runs.append((b" ".join(filter(None, text.split(b" "))) if b"  " in text else text).replace(b" ", b"\0") + b"\0")
                 langs = pa.array(names, pa.string()).take(pa.array(lang[first]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(pair[part].view(np.int64)), langs, pa.array(runs, pa.binary()), pa.array(n[i : i + _ROWS])], schema=schema
@@ -113,13 +114,17 @@ def _beginnings(least: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            runs, lang, n = batch.column("run").to_pylist(), batch.column("lang").to_numpy(zero_copy_only=False), batch.column("n").to_numpy()
-            words = Words.of(runs, _RUN)
-            length = np.diff(words.first)
+            runs, lang, n = batch.column("run"), batch.column("lang"), batch.column("n").to_numpy()
+            # Each run ends with a separator, so their bytes in a row are one text.
+            ends = np.frombuffer(runs.buffers()[1], np.int32)[runs.offset :][: len(runs) + 1]
+            words = Words.of([runs.buffers()[2].slice(ends[0], ends[-1] - ends[0]).to_pybytes()], _RUN)
+            first = np.searchsorted(words.starts, ends - ends[0])
+            length = np.diff(first)
             table = np.zeros((len(runs), LONGEST), np.uint64)
             row = np.repeat(np.arange(len(runs)), length)
-            table[row, np.arange(len(row)) - words.first[row]] = words.hashes
-            same = np.logical_and.accumulate(table[1:] == table[:-1], 1) & (lang[1:] == lang[:-1])[:, None]
+            table[row, np.arange(len(row)) - first[row]] = words.hashes
+            one_lang = pc.equal(lang[1:], lang[:-1]).to_numpy(zero_copy_only=False).astype(bool)
+            same = np.logical_and.accumulate(table[1:] == table[:-1], 1) & one_lang[:, None]
             for k in range(2, LONGEST + 1):
                 starts = np.flatnonzero(np.concatenate(([True], ~same[:, k - 1])))
                 sums = np.add.reduceat(n, starts)
@@ -127,8 +132,8 @@ def _beginnings(least: int):
                 wanted[[0, -1]] = True
                 wanted &= length[starts] >= k
                 at = starts[wanted]
-                text = [b"\0".join(runs[i].split(b"\0")[:k]).translate(_UNFOLD) for i in at.tolist()]
-                yield pa.RecordBatch.from_arrays([pa.array(lang[at], pa.string()), pa.array(text, pa.binary()), pa.array(sums[wanted])], schema=schema)
+                text = [words.text[a:b].translate(_UNFOLD) for a, b in zip(words.starts[first[at]].tolist(), words.ends[first[at] + k - 1].tolist())]
+                yield pa.RecordBatch.from_arrays([lang.take(pa.array(at)), pa.array(text, pa.binary()), pa.array(sums[wanted])], schema=schema)
 
     return run
 
