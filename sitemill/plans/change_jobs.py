@@ -61,27 +61,44 @@ def _section_loc(sections: dict[str, Section], site) -> F.Column:
     return expr
 
 
+def content_sections(sections: DataFrame) -> list[Section]:
+    """The sections that publish the content tables."""
+    by_name = {s.name: s for s in sections_from_table(sections)}
+    return [by_name[n] for n in TABLE_SECTIONS.values()]
+
+
+def stored_entries(spark: SparkSession, sections: list[Section], site) -> DataFrame:
+    """(loc, section, id, lastmod) of every published row of the content tables."""
+    parts = [unordered_entries(spark, s.with_(carry=("id",)), site) for s in sections]
+    return union_entries(parts).select("loc", "section", "id", "lastmod")
+
+
+def entry_changes(changes: DataFrame, sections: list[Section], site) -> DataFrame:
+    """The change log with the loc, section and printed lastmod of each row's entry."""
+    known = distinct_changes(changes.where(F.col("source_table").isin(*TABLE_SECTIONS)))
+    section_of = F.create_map(*[x for kv in TABLE_SECTIONS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
+    keyed = known.withColumn("loc", _section_loc({s.name: s for s in sections}, site)).withColumn("section", section_of[F.col("source_table")])
+    # new_lastmod is printed as the entries print it; a null insert date is the run time.
+    printed = format_lastmod(F.coalesce(F.col("new_lastmod").cast("timestamp"), to_utc_literal(site.now)))
+    return keyed.withColumn("new_lastmod", F.when(F.col("new_lastmod").isNotNull() | (F.col("op") == "insert"), printed))
+
+
+def merge_entries(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored entries after the changes of :func:`entry_changes`."""
+    # A loc belongs to one row of one section (each has its own URL prefix).
+    summaries = summarize_changes(changes.withColumnRenamed("row_id", "id"), ["loc", "section", "id"])
+    return merge_into(stored, "loc", summaries, "loc", carry=("section", "id")).drop("last_change_at")
+
+
 def upsert_published_entries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a stored entries table (loc, section, lastmod) current by
     merging the change log into it, keyed by loc."""
-    t = open_tables(spark, tables_dir, names=("sitemap_sections", "price_offers", "companies", "news_posts", "articles", "content_changes"))
+    t = open_tables(spark, tables_dir, names=("sitemap_sections", *TABLE_SECTIONS, "content_changes"))
     site = site_options(include_root_page=False)
-    by_name = {s.name: s for s in sections_from_table(t["sitemap_sections"])}
-    chosen = [by_name[n] for n in TABLE_SECTIONS.values()]
-    stored_v1 = union_entries([unordered_entries(spark, s, site) for s in chosen]).select("loc", "section", "lastmod")
+    sections = content_sections(t["sitemap_sections"])
     base = out_dir or new_output_dir(spark, "entries")
-    stored_v1.write.parquet(f"{base}/v1")
-    stored = spark.read.parquet(f"{base}/v1")
-
-    changes = distinct_changes(t["content_changes"].where(F.col("source_table").isin(*TABLE_SECTIONS)))
-    section_of = F.create_map(*[x for kv in TABLE_SECTIONS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    keyed = changes.withColumn("loc", _section_loc(by_name, site)).withColumn("section", section_of[F.col("source_table")])
-    # new_lastmod is printed as the entries print it; a null insert date is the run time.
-    printed = format_lastmod(F.coalesce(F.col("new_lastmod").cast("timestamp"), to_utc_literal(site.now)))
-    keyed = keyed.withColumn("new_lastmod", F.when(F.col("new_lastmod").isNotNull() | (F.col("op") == "insert"), printed))
-    # A loc belongs to one section (each section has its own URL prefix).
-    summaries = summarize_changes(keyed, ["loc", "section"])
-    merged = merge_into(stored, "loc", summaries, "loc", carry=("section",))
+    stored_entries(spark, sections, site).write.parquet(f"{base}/v1")
+    merged = merge_entries(spark.read.parquet(f"{base}/v1"), entry_changes(t["content_changes"], sections, site))
     merged.select("loc", "section", "lastmod").write.parquet(f"{base}/v2")
     return spark.read.parquet(f"{base}/v2")
 
@@ -89,8 +106,7 @@ def upsert_published_entries(spark: SparkSession, tables_dir: str, out_dir: str
 def published_files(spark: SparkSession, sections: DataFrame, site) -> DataFrame:
     """(source_table, row_id, file_name): the sitemap file that lists each
     published row of the content tables."""
-    by_name = {s.name: s for s in sections_from_table(sections)}
-    plan = plan_site(spark, [by_name[n].with_(carry=("id",)) for n in TABLE_SECTIONS.values()], site.with_(include_root_page=False))
+    plan = plan_site(spark, [s.with_(carry=("id",)) for s in content_sections(sections)], site.with_(include_root_page=False))
     table_of = F.create_map(*[F.lit(x) for table, name in TABLE_SECTIONS.items() for x in (name, table)])
     names = plan.manifest().select("section_no", "file_no", "file_name")
     rows = plan.placed.select(table_of[F.col("section")].alias("source_table"), F.col("id").alias("row_id"), "section_no", "file_no")

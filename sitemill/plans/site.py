@@ -36,6 +36,7 @@ from ..operators.split import (
     sections_needing_byte_cut,
     split_by_count,
 )
+from ..operators.stable_cut import with_range_start
 from ..options import PROTOCOL_MAX_INDEX_ENTRIES, Section, Site, runnable_sections, sections_from_table
 from ..sinks.files import write_files
 
@@ -44,6 +45,7 @@ BROADCAST_FILES = 200_000
 # Uncompressed bytes a write task aims to handle.
 TARGET_TASK_BYTES = 256 << 20
 MAX_PARALLEL_SECTIONS = 8
+ENTRY_PARTS = ("loc", "lastmod", "changefreq", "priority")
 
 
 @dataclass
@@ -101,7 +103,9 @@ def file_name_col(radical, separator, file_no, gz) -> F.Column:
 
 def manifest_from_stats(file_stats: DataFrame, sections: DataFrame, small_section_table: bool = True) -> DataFrame:
     """Attach names to per-file statistics and add the empty file of every
-    section that has no entries."""
+    section that has no entries. Files are named by their number, or by the
+    column ``label`` where there is one."""
+    label = "label" if "label" in file_stats.columns else "file_no"
     empty = (
         sections.select("section_no")
         .join(file_stats.select("section_no").distinct(), "section_no", "left_anti")
@@ -110,11 +114,12 @@ def manifest_from_stats(file_stats: DataFrame, sections: DataFrame, small_sectio
             F.lit(1).cast("int").alias("file_no"),
             F.lit(0).cast("bigint").alias("n_urls"),
             F.lit(0).cast("bigint").alias("entry_bytes"),
+            F.lit(0 if label == "label" else 1).alias("_label"),
         )
     )
-    stats = file_stats.select("section_no", "file_no", "n_urls", "entry_bytes").unionByName(empty)
+    stats = file_stats.select("section_no", "file_no", "n_urls", "entry_bytes", F.col(label).alias("_label")).unionByName(empty)
     named = stats.join(F.broadcast(sections) if small_section_table else sections, "section_no")
-    file_name = file_name_col(F.col("radical"), F.col("separator"), F.col("file_no"), F.col("gzip"))
+    file_name = file_name_col(F.col("radical"), F.col("separator"), F.col("_label"), F.col("gzip"))
     n_bytes = F.when(
         F.col("n_urls") > 0, F.lit(HEADER_BYTES) + F.col("entry_bytes") + F.lit(FOOTER_BYTES)
     ).otherwise(F.lit(EMPTY_FILE_BYTES))
@@ -223,6 +228,24 @@ def plan_from_entries(
     return SitePlan(spark, site, sections, entries, placed, file_stats, flagged, small_section_table)
 
 
+def plan_stable_files(spark: SparkSession, entries: DataFrame, sections: DataFrame, site: Site, limit: int) -> SitePlan:
+    """Cut entries (section_no, place, loc, lastmod, changefreq, priority)
+    into files that each cover an aligned range of places with at most
+    ``limit`` pages, in order of place. Files are named by their range's start."""
+    cut = freeze(with_range_start(entries.select("section_no", F.col("place").cast("bigint").alias("place"), *ENTRY_PARTS), limit))
+    rendered = render_entries(cut)
+    stats = rendered.groupBy("section_no", "range_start").agg(
+        F.count(F.lit(1)).alias("n_urls"), F.sum("entry_bytes").cast("bigint").alias("entry_bytes")
+    )
+    numbered = row_position(stats, "range_start", group_cols=("section_no",))
+    numbered = freeze(numbered.select("*", (F.col("pos") + 1).cast("int").alias("file_no")).drop("pos"))
+    # Positions count from the range's start, so other files don't move them.
+    placed = rendered.join(numbered.select("section_no", "range_start", "file_no"), ["section_no", "range_start"]).withColumn(
+        "pos", F.col("place") - F.col("range_start")
+    )
+    return SitePlan(spark, site, sections, rendered, placed, numbered.withColumnRenamed("range_start", "label"), [])
+
+
 def _run_dir(spark: SparkSession, staging_dir: str | None) -> str:
     base = staging_dir or checkpoint_dir(spark)
     return posixpath.join(base.rstrip("/"), f"sitemill-run-{uuid.uuid4().hex}")
