@@ -13,6 +13,7 @@ from ..functions.dates import format_lastmod, to_utc_literal
 from ..functions.urls import absolute_loc, url_from_template
 from ..operators.entries import union_entries, unordered_entries
 from ..operators.changes import distinct_changes, latest_changes, merge_into, summarize_changes
+from ..operators.as_of import latest_before
 from ..operators.positions import freeze, row_position
 from ..options import Section, sections_from_table
 from .site import plan_site
@@ -227,3 +228,44 @@ def changefreq_from_history(spark: SparkSession, tables_dir: str, min_changes: i
     for name, limit in reversed(CHANGEFREQ_THRESHOLDS):
         freq = F.when(F.col("gap") <= 2 * limit, F.lit(name)).otherwise(freq)
     return median.select(*keys, "n_changes", F.floor(F.col("gap") / 2).cast("bigint").alias("median_gap_s"), freq.alias("changefreq"))
+
+
+def changes_by_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each change the checkpoint in force at its time, and whether the
+    page lay within the published range (it needs a refresh) or still waited
+    to be appended."""
+    t = open_tables(spark, tables_dir, names=("content_changes", "section_checkpoints"))
+    section_of = F.create_map(*[F.lit(x) for kv in TABLE_SECTIONS.items() for x in kv])
+    changes = distinct_changes(t["content_changes"]).select(
+        "change_id", section_of[F.col("source_table")].alias("section"), "row_id", "changed_at"
+    )
+    saved = t["section_checkpoints"].groupBy("section", "saved_at").agg(F.max("last_id").alias("last_id"))
+    saves = saved.select("section", F.col("saved_at").alias("changed_at"), "last_id")
+    return latest_before(changes, saves, "section", "changed_at").select(
+        "change_id",
+        "section",
+        "row_id",
+        "changed_at",
+        F.col("state.changed_at").alias("saved_at"),
+        F.col("state.last_id").alias("last_id"),
+        F.coalesce(F.col("row_id") <= F.col("state.last_id"), F.lit(False)).alias("published"),
+    )
+
+
+def changed_pages_overlap(spark: SparkSession, tables_dir: str, log_entries: int = 16) -> DataFrame:
+    """How many pages changed on either and on both of any two days, by table.
+
+    One theta sketch for each table and day keeps a sample of 2 ** 16 pages;
+    sketches can be joined and intersected, so no pair of days reads the log
+    again. The standard error is 0.4% of the pages that changed on either day.
+    """
+    t = open_tables(spark, tables_dir, names=("content_changes",))
+    page = F.concat_ws(" ", "source_table", "row_id")
+    days = t["content_changes"].groupBy("source_table", F.to_date("changed_at").alias("day"))
+    sketches = freeze(days.agg(F.theta_sketch_agg(page, log_entries).alias("pages")))
+    a, b = (sketches.select("source_table", F.col("day").alias(f"day_{x}"), F.col("pages").alias(x)) for x in "ab")
+    both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
+    either = F.theta_sketch_estimate(F.theta_union("a", "b", log_entries))
+    return a.join(b, "source_table").where("day_a < day_b").select(
+        "source_table", "day_a", "day_b", either.cast("double").alias("n_either_est"), both.cast("double").alias("n_both_est")
+    )

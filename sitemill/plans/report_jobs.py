@@ -336,3 +336,22 @@ def index_company_sitemaps(
     return write_indexes(spark, files, "company_id, file_no", site_options(), out_dir, per_index).select(
         F.col("file_no").alias("index_no"), F.col("file_path").alias("file_name"), F.col("n_urls").alias("n_sitemaps"), "n_bytes", "sha256"
     )
+
+
+def site_size_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """URLs and bytes of the site as a whole, by section, month of last change
+    and changefreq, and by section and month, in one pass over the entries."""
+    entries = render_entries(_site_entries(spark, tables_dir, in_order=False))
+    sized = entries.select("section", F.substring("lastmod", 1, 7).alias("month"), "changefreq", "entry_bytes")
+    keys = [F.col(c) for c in ("section", "month", "changefreq")]
+    sets = [[], keys[:1], keys[1:2], keys[2:], keys[:2]]
+    # Bits of the columns that a row does not group by, section's being 4; a
+    # group of entries without a changefreq so differs from a subtotal.
+    levels = {7: "site", 3: "section", 5: "month", 6: "changefreq", 1: "section_month"}
+    level = F.create_map(*[F.lit(x) for kv in levels.items() for x in kv])[F.grouping_id().cast("int")]
+    return (
+        sized.groupingSets(sets, *keys)
+        .agg(level.alias("level"), F.count(F.lit(1)).alias("n_urls"), F.sum("entry_bytes").cast("bigint").alias("n_bytes"))
+        .where("n_urls > 0")
+        .select("level", "section", "month", "changefreq", "n_urls", "n_bytes")
+    )
