@@ -21,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.hot_keys import join_groups
 from ..operators.positions import freeze
-from .hot_keys import join_groups
 from .word_arrays import Words, gathered, mix
 
 LONGEST = 5

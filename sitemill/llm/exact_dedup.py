@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.hot_keys import join_groups
 from ..operators.positions import freeze
-from .hot_keys import join_groups
 
 # Bytes of a piece; sums of a piece's terms then stay below 2 ** 64.
 PIECE = 1 << 20
