@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.hot_keys import join_groups
 from ..operators.positions import freeze
 
 
@@ -26,10 +27,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     seen = _state(now)
     while seen[0]:
         both = now.select("node", F.col("root").alias("other")).union(now.select("root", "node"))
-        least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("root"))
-        large = both.join(least, "node").where("other > node").select(F.col("other").alias("node"), "root").distinct()
-        least = large.groupBy("node").agg(F.min("root").alias("least"))
-        moved = large.join(least, "node").where("root != least").select(F.col("root").alias("node"), F.col("least").alias("root"))
+        least = freeze(both.groupBy("node").agg(F.least("node", F.min("other")).alias("root")))
+        large = join_groups(both, least, ["node"]).where("other > node").select(F.col("other").alias("node"), "root").distinct()
+        large = freeze(large)
+        least = freeze(large.groupBy("node").agg(F.min("root").alias("least")))
+        moved = join_groups(large, least, ["node"]).where("root != least").select(F.col("root").alias("node"), F.col("least").alias("root"))
         now = freeze(moved.union(least).distinct())
         before, seen = seen, _state(now)
         if before == seen:

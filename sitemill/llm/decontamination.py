@@ -71,7 +71,7 @@ def _windows(length: int):
 
 def _hits(sent):
     schema = pa.schema(
-        [("doc_id", pa.int64()), ("n_words", pa.int64()), ("spans", pa.list_(pa.int64())), ("items", pa.list_(pa.string()))]
+        [("shard", pa.int64()), ("place", pa.int64()), ("doc_id", pa.int64()), ("n_words", pa.int64()), ("spans", pa.list_(pa.int64())), ("items", pa.list_(pa.string()))]
     )
 
     def run(batches):
@@ -79,7 +79,7 @@ def _hits(sent):
         words = Words.of(phrases, ALPHANUMERIC)
         lengths = np.diff(words.first)
         for batch in batches:
-            for ids, data in zip(batch.column("documents"), batch.column("index")):
+            for shard, ids, data in zip(batch.column("shard").to_pylist(), batch.column("documents"), batch.column("index")):
                 ids, index = np.frombuffer(ids.as_py(), np.int64), FMIndex.from_bytes(data.as_py())
                 low, high = index.search(words.hashes, lengths)
                 phrase = np.repeat(np.arange(len(phrases)), high - low)
@@ -99,7 +99,14 @@ def _hits(sent):
                     spans.setdefault(d, []).extend((a - int(index.starts[d]), b - int(index.starts[d])))
                 n_words = np.diff(np.append(index.starts, size)) - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(n_words), *(pa.array([x.get(d, []) for d in range(len(ids))], t) for x, t in ((spans, schema[2].type), ({d: sorted(f) for d, f in found.items()}, schema[3].type)))],
+                    [
+                        pa.array(np.full(len(ids), shard, np.int64)),
+                        pa.array(np.arange(len(ids))),
+                        pa.array(ids),
+                        pa.array(n_words),
+                        pa.array([spans.get(d, []) for d in range(len(ids))], schema.field("spans").type),
+                        pa.array([sorted(found.get(d, set()) - {None}) for d in range(len(ids))], schema.field("items").type),
+                    ],
                     schema=schema,
                 )
 
@@ -128,35 +135,37 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     A benchmark item's windows are its runs of ``window`` words, or the whole
     item if it has fewer. ``spans`` lists start and end of each merged run of
     covered words, one after the other, counted from 0; ``items`` the distinct
-    ids, as text, of the items whose windows occur. Null texts and texts
+    ids, as text, of the items whose windows occur; an item without an id has
+    windows like any other but isn't listed. Rows may repeat an id. Null texts and texts
     without words have no windows and no hits. Windows are broadcast in blocks
     of bounded size, each searched in the same stored indexes.
     """
     spark = docs.sparkSession
     texts = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text"))
-    windows = freeze(texts.where("item_id is not null").mapInArrow(_windows(window), "window binary, item_id string"))
-    total = windows.agg(F.sum(F.octet_length("window") + F.octet_length("item_id"))).first()[0] or 0
+    windows = freeze(texts.mapInArrow(_windows(window), "window binary, item_id string"))
+    total = windows.agg(F.sum(F.octet_length("window") + F.coalesce(F.octet_length("item_id"), F.lit(0)))).first()[0] or 0
     blocks = max(1, -(-total // BLOCK_BYTES))
     # Windows of one text meet in one block, with all their items.
     block = F.pmod(F.xxhash64("window"), F.lit(blocks))
     schema = "doc_id long, n_words long, spans array<long>, items array<string>"
-    indexes = freeze(build_indexes(docs))
+    # Rows of a stored table keep their numbers.
+    indexes = freeze(build_indexes(docs).withColumn("shard", F.monotonically_increasing_id()))
     found = None
     for number in range(blocks):
         items: dict[bytes, list] = {}
         for row in windows.where(block == number).toLocalIterator():
             items.setdefault(bytes(row.window), []).append(row.item_id)
         sent = spark.sparkContext.broadcast((list(items), list(items.values())))
-        part = indexes.mapInArrow(_hits(sent), schema)
+        part = indexes.mapInArrow(_hits(sent), f"shard long, place long, {schema}")
         found = part if found is None else found.union(part)
     if blocks == 1:
-        return found
-    gathered = found.groupBy("doc_id").agg(
+        return found.drop("shard", "place")
+    gathered = found.groupBy("shard", "place", "doc_id").agg(
         F.max("n_words").alias("n_words"),
         F.flatten(F.collect_list("spans")).alias("spans"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
     )
-    return gathered.mapInArrow(_merged, schema)
+    return gathered.drop("shard", "place").mapInArrow(_merged, schema)
 
 
 def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:

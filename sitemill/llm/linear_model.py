@@ -22,6 +22,11 @@ class FtrlModel:
         # The last coordinate is the bias, which is not shrunk.
         self.z, self.n = np.zeros((1 << bits) + 1), np.zeros((1 << bits) + 1)
 
+    def resume(self, state: np.ndarray) -> FtrlModel:
+        """Go on from the rows z and n of another model's state."""
+        self.z, self.n = state.copy()
+        return self
+
     def _weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         shrunk = np.sign(z) * np.maximum(np.abs(z) - self.l1, 0)
         return -shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)

@@ -83,16 +83,18 @@ def mix_documents(docs: DataFrame, weights: DataFrame, quality: Column, size: Co
         .groupBy("doc_id", "source")
         .agg(F.sum("size").alias("size"), F.max("quality").alias("quality"))
     )
-    copies = mix_sources(sizes, weights, max_epochs).select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies"
+    taken = mix_sources(sizes, weights, max_epochs).select(
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("copies").alias("_copies")
     )
-    same = (docs.doc_id == F.col("_id")) & docs.source.eqNullSafe(F.col("_source"))
-    times = F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1))))
+    # Columns are named by their table, as ``docs`` may have some of the same name.
+    same = (docs["doc_id"] == taken["_id"]) & docs["source"].eqNullSafe(taken["_source"])
+    copies = taken["_copies"]
+    times = F.explode(F.sequence(F.lit(1), F.coalesce(copies, F.lit(1))))
     return (
-        docs.join(copies.hint("shuffle_hash"), same, "left")  # spares a sort of the texts
-        .where("copies is null or copies > 0")
-        .select(*[docs[c] for c in docs.columns], times.alias("_time"))
-        .drop("_time")
+        docs.join(taken.hint("shuffle_hash"), same, "left")  # spares a sort of the texts
+        .where(copies.isNull() | (copies > 0))
+        .select(*[docs[c] for c in docs.columns], times.alias("_sm_time"))
+        .drop("_sm_time")
     )
 
 

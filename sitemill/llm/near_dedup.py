@@ -32,6 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.hot_keys import join_groups
 from ..operators.positions import freeze
 from .components import connected_components
 from .word_arrays import LOWER, Words, groups_of, window_hashes
@@ -75,16 +76,16 @@ def _by_parts(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
 
 def _sketches(length: int):
     schema = pa.schema(
-        [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("registers", pa.binary())]
+        [("doc_id", pa.int64()), ("mark", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("registers", pa.binary())]
     )
 
     def run(batches):
         for batch in batches:
             rows = []
-            for doc, s in zip(batch.column(0).to_pylist(), _by_parts(batch.column(1), length)):
+            for doc, mark, s in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), _by_parts(batch.column(1), length)):
                 some = len(s) > 0
                 rows.append(
-                    (doc, len(s), xxhash.xxh3_128_digest(s.tobytes()) if some else None, registers_of(s).tobytes() if some else None)
+                    (doc, mark, len(s), xxhash.xxh3_128_digest(s.tobytes()) if some else None, registers_of(s).tobytes() if some else None)
                 )
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
@@ -128,7 +129,7 @@ def _candidates(threshold: float):
             registers = np.frombuffer(b"".join(group.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
             likely = _likely(registers, group.column("n_shingles").to_numpy(), threshold)
             np.fill_diagonal(likely, False)
-            yield from group.filter(pa.array(likely.any(1))).select(["pivot", "a", "b", "rep", "digest"]).to_batches()
+            yield from group.filter(pa.array(likely.any(1))).select(["pivot", "a", "b", "node", "rep", "digest"]).to_batches()
 
     return run
 
@@ -161,8 +162,8 @@ def _links(percent: int):
 
     def run(batches):
         for group in groups_of(batches, "pivot", "a", "b"):
-            group = group.sort_by("rep")
-            reps = group.column("rep").to_numpy()
+            group = group.sort_by("node")
+            reps = group.column("node").to_numpy()
             sets = [np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()]
             if len(sets) < 2:
                 continue
@@ -185,45 +186,47 @@ def _links(percent: int):
 def near_duplicates(
     docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
+    """(doc_id, n_shingles, component_id, kept, mark) for every row of ``docs``.
 
     ``component_id`` is the smallest id in the document's group, ``kept``
-    marks that document. ``words`` is the shingle length and ``percent`` the
+    marks that document. ``mark`` is a hash of the text, which tells rows apart
+    that repeat an id. ``words`` is the shingle length and ``percent`` the
     least similarity of a link, in hundredths.
     """
     threshold = percent / 100
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     sketches = freeze(
-        texts.mapInArrow(_sketches(words), "doc_id long, n_shingles long, digest binary, registers binary")
+        texts.withColumn("mark", F.xxhash64("text")).mapInArrow(_sketches(words), "doc_id long, mark long, n_shingles long, digest binary, registers binary")
     )
     # A null digest stands for nothing to compare; rows without an id stay out.
     classes = freeze(
         sketches.where("digest is not null and doc_id is not null")
         .groupBy("digest", "n_shingles", "registers")
         .agg(F.min("doc_id").alias("rep"))
+        .withColumn("node", F.monotonically_increasing_id())  # classes of one id stay apart
     )
     size = 2 * BAND
     keys = [F.substring("registers", i * size + 1, size) for i in range(REGISTERS // BAND)]
     empty = F.lit(bytes(size))
     hashed = F.array(*[F.when(k != empty, F.xxhash64(F.lit(i), k)) for i, k in enumerate(keys)])
-    bands = classes.select("rep", F.explode(F.array_compact(hashed)).alias("band"))
-    pivots = bands.groupBy("band").agg(F.min("rep").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = freeze(bands.join(pivots.drop("n"), "band").select("pivot", "rep").distinct())
+    bands = classes.select("node", F.explode(F.array_compact(hashed)).alias("band"))
+    pivots = bands.groupBy("band").agg(F.min("node").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = freeze(bands.join(pivots.drop("n"), "band").select("pivot", "node").distinct())
     # Members of a pivot in k blocks; every pair of blocks is one task's work.
     blocks = met.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("k"))
     spread = (
         met.join(blocks, "pivot")
-        .withColumn("own", F.pmod(F.xxhash64("rep"), F.col("k")).cast("int"))
+        .withColumn("own", F.pmod(F.xxhash64("node"), F.col("k")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("k") - 1)))
-        .select("pivot", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "rep")
+        .select("pivot", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "node")
     )
     block = ["pivot", "a", "b"]
     likely = freeze(
-        spread.join(classes, "rep")
-        .select(*block, "rep", "n_shingles", "digest", "registers")
+        spread.join(classes, "node")
+        .select(*block, "node", "rep", "n_shingles", "digest", "registers")
         .repartition(*block)
         .sortWithinPartitions(*block)
-        .mapInArrow(_candidates(threshold), "pivot long, a int, b int, rep long, digest binary")
+        .mapInArrow(_candidates(threshold), "pivot long, a int, b int, node long, rep long, digest binary")
     )
     # Hashing the wanted ids spares a sort of all texts.
     wanted = likely.select("rep").distinct().hint("shuffle_hash")
@@ -232,18 +235,43 @@ def near_duplicates(
     )
     links = (
         likely.join(sets.dropDuplicates(["rep", "digest"]), ["rep", "digest"])
-        .select(*block, "rep", "shingles")
+        .select(*block, "node", "shingles")
         .repartition(*block)
         .sortWithinPartitions(*block)
         .mapInArrow(_links(percent), "a long, b long")
     )
     roots = connected_components(links)
-    grouped = classes.join(roots, classes.rep == roots.node, "left").select(
-        "digest", F.coalesce("root", "rep").alias("component_id")
-    )
-    return sketches.join(grouped, "digest", "left").select(
+    grouped = freeze(classes.join(roots, "node", "left").select("digest", "rep", F.coalesce("root", "node").alias("root")))
+    first = freeze(grouped.groupBy("root").agg(F.min("rep").alias("component_id")))
+    grouped = freeze(join_groups(grouped, first, ["root"]).select("digest", "component_id"))
+    # One text, or one group of near copies, may be much of the corpus.
+    alone = sketches.where("digest is null").withColumn("component_id", F.lit(None).cast("long"))
+    found = join_groups(sketches.where("digest is not null"), grouped, ["digest"], "left").unionByName(alone)
+    return found.select(
         "doc_id",
         "n_shingles",
         F.when(F.col("doc_id").isNull(), None).otherwise(F.coalesce("component_id", "doc_id")).alias("component_id"),
         F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
+        "mark",
     )
+
+
+def keep_first(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of near copies: the one with the
+    smallest doc_id. Rows are judged by their own text, so a text that shares
+    its id with a copy stays; of rows equal in id and text, one does. Rows
+    without an id, and texts without words, all stay."""
+    found = near_duplicates(docs, words, percent).where("doc_id is not null")
+    groups = found.groupBy("doc_id", "mark").agg(F.every("kept").alias("kept"), F.count(F.lit(1)).alias("n"), F.max("n_shingles").alias("size"))
+    groups = freeze(groups.where("size > 0 and (n > 1 or not kept)"))
+    mark = F.xxhash64(docs["text"].cast("binary"))
+
+    def among(rows: DataFrame, how: str) -> DataFrame:
+        # Hashing the groups spares a sort of the texts.
+        return docs.join(rows.hint("shuffle_hash"), (docs["doc_id"] == rows["doc_id"]) & (mark == rows["mark"]), how)
+
+    kept, repeated = among(groups, "left_anti"), groups.where("kept")
+    if repeated.isEmpty():
+        return kept
+    once = among(repeated, "left_semi").withColumn("_mark", F.xxhash64("text")).dropDuplicates(["doc_id", "_mark"])
+    return kept.unionByName(once.select(*docs.columns))

@@ -3,8 +3,8 @@
 One classifier sees a text's content (its runs of three bytes), the other the
 page's metadata: source, language and layout (length, lines, share of symbols,
 digits and capitals, repeated lines). Few documents carry labels. In each
-round, either classifier labels the unlabelled documents it is surest of, and
-the other one learns from them. Labelled documents kept back then calibrate
+round, either classifier labels the documents of the whole corpus that it is
+sure of, and the other one learns from them, in all tasks at once. Labelled documents kept back then calibrate
 the two views together into one probability.
 """
 
@@ -18,10 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.positions import freeze
 from .labelled_sample import held_out, sample_rows
 from .linear_model import FtrlModel, calibrate, margins, sigmoid
+from .word_arrays import groups_of
 
-TEXT_BITS, PAGE_BITS = 18, 14
+BITS = TEXT_BITS, PAGE_BITS = 18, 14
+_SLICE = 1 << 14
 _TOGETHER = 200
 _COLUMNS = ("text", "source", "lang")
 
@@ -85,77 +88,130 @@ def _featurised(batches):
     for batch in batches:
         for i in range(0, batch.num_rows, _TOGETHER):
             part = batch.slice(i, _TOGETHER)
-            text, page = _views(part)
-            sets = _sets(*text, part.num_rows, TEXT_BITS), _sets(*page, part.num_rows, PAGE_BITS)
+            sets = [_sets(*view, part.num_rows, bits) for view, bits in zip(_views(part), BITS)]
             yield pa.RecordBatch.from_arrays([part.column("place"), part.column("label"), *map(pa.array, sets)], schema=schema)
 
 
-def _log_odds(model: FtrlModel, documents: list[np.ndarray]) -> np.ndarray:
-    weights = model.weights()
+def _log_odds(weights: np.ndarray, documents: list[np.ndarray]) -> np.ndarray:
     return np.array([weights[d].sum() for d in documents]) + weights[-1]
 
 
-def co_train(views: list[list[np.ndarray]], labels: np.ndarray, rounds: int, sure: float) -> QualityModel:
-    """``views``: the documents' feature sets, by content and by metadata;
-    ``labels``: 1, 0, or -1 for unlabelled documents."""
-    known = np.flatnonzero(labels >= 0)
-    kept, learned = known[::5], np.setdiff1d(known, known[::5])
-    pool = np.flatnonzero(labels < 0)
-    lessons = [[learned, labels[learned]], [learned, labels[learned]]]
-    for round_ in range(rounds + 1):
-        models = []
-        for view, bits, (rows, told) in zip(views, (TEXT_BITS, PAGE_BITS), lessons):
-            order = np.argsort(rows, kind="stable")
-            models.append(FtrlModel(bits).fit([view[i] for i in rows[order]], told[order]))
-        if round_ == rounds or not len(pool):
-            break
-        for teacher, pupil in ((0, 1), (1, 0)):
-            p = sigmoid(_log_odds(models[teacher], [views[teacher][i] for i in pool]))
-            certain = np.abs(p - 0.5) > sure - 0.5
-            lessons[pupil] = [np.concatenate((learned, pool[certain])), np.concatenate((labels[learned], (p > 0.5)[certain]))]
-    odds = np.column_stack([_log_odds(m, [v[i] for i in kept]) for m, v in zip(models, views)])
-    return QualityModel(models[0].weights(), models[1].weights(), calibrate(odds, labels[kept]))
-
-
-def _trained(rounds: int, sure: float):
-    schema = pa.schema([("part", pa.int32()), ("weights", pa.binary())])
+def _labelled(batches) -> tuple[list, np.ndarray]:
+    """Both views' feature sets, and the labels."""
+    views: list[list] = [[], []]
+    labels = [np.empty(0, np.int32)]
+    for batch in batches:
+        for view, name in zip(views, ("text", "page")):
+            view += [np.frombuffer(f, np.uint32) for f in batch.column(name).to_pylist()]
+        labels.append(batch.column("label").to_numpy())
+    return views, np.concatenate(labels)
+
+
+_STATES = pa.schema([("view", pa.int32()), ("slice", pa.int32()), ("taught", pa.int64()), ("state", pa.binary())])
+
+
+def _slices(view: int, taught: int, state: np.ndarray):
+    """Rows of a classifier's state, cut into slices of coordinates."""
+    for i in range(0, state.shape[1], _SLICE):
+        part = np.ascontiguousarray(state[:, i : i + _SLICE])
+        if part.any():
+            yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip((view, i // _SLICE, taught, part.tobytes()), _STATES)], schema=_STATES)
+
+
+def _first_models(batches):
+    """Train both classifiers on labelled documents; every fifth stays out."""
+    views, labels = _labelled(batches)
+    learn = np.arange(len(labels)) % 5 > 0
+    for number, (view, bits) in enumerate(zip(views, BITS)):
+        if learn.any():
+            model = FtrlModel(bits).fit([d for d, l in zip(view, learn) if l], labels[learn])
+            yield from _slices(number, 1, np.stack((model.z, model.n)))
+
+
+def _exchange(sent, sure: float):
+    """Let each classifier teach the other one what it is sure of. A task
+    returns how its documents changed the two states, and how many did."""
+
+    def run(batches):
+        states = sent.value
+        weights = [FtrlModel(bits).resume(s).weights() for bits, s in zip(BITS, states)]
+        pupils, taught = [FtrlModel(bits).resume(s) for bits, s in zip(BITS, states)], [0, 0]
+        for batch in _featurised(batches):
+            views, _ = _labelled([batch])
+            odds = [_log_odds(w, view) for w, view in zip(weights, views)]
+            for teacher, pupil in ((0, 1), (1, 0)):
+                p = sigmoid(odds[teacher])
+                certain = np.flatnonzero(np.abs(p - 0.5) > sure - 0.5)
+                pupils[pupil].fit([views[pupil][i] for i in certain], (p[certain] > 0.5).astype(int), epochs=1)
+                taught[pupil] += len(certain)
+        for number, (pupil, state, n) in enumerate(zip(pupils, states, taught)):
+            if n:
+                yield from _slices(number, n, np.stack((pupil.z, pupil.n)) - state)
+
+    return run
+
+
+def _averaged(batches):
+    """The mean of all changes to a slice, weighted by the documents behind them."""
+    for group in groups_of(batches, "view", "slice"):
+        taught = group.column("taught").to_numpy()
+        total = sum(n * np.frombuffer(s, np.float64) for n, s in zip(taught.tolist(), group.column("state").to_pylist()))
+        row = (group.column("view")[0].as_py(), group.column("slice")[0].as_py(), int(taught.sum()), (total / taught.sum()).tobytes())
+        yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, _STATES)], schema=_STATES)
+
+
+def _blended(sent):
+    """Calibrate both views together on the labelled documents kept back."""
+    schema = pa.schema([("blend", pa.list_(pa.float64()))])
 
     def run(batches):
-        views, labels = [[], []], []
-        for batch in batches:
-            for view, name in zip(views, ("text", "page")):
-                view += [np.frombuffer(f, np.uint32) for f in batch.column(name).to_pylist()]
-            labels.append(batch.column("label").to_numpy())
-        if labels:
-            model = co_train(views, np.concatenate(labels), rounds, sure)
-            parts = [w.astype(np.float32).tobytes() for w in model]
-            yield pa.RecordBatch.from_arrays([pa.array(range(3), pa.int32()), pa.array(parts)], schema=schema)
+        views, labels = _labelled(batches)
+        kept = np.flatnonzero(np.arange(len(labels)) % 5 == 0)
+        if len(kept):
+            odds = np.column_stack([_log_odds(w, [view[i] for i in kept]) for w, view in zip(sent.value, views)])
+            yield pa.RecordBatch.from_arrays([pa.array([calibrate(odds, labels[kept])], schema[0].type)], schema=schema)
 
     return run
 
 
-def train_quality(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 12_000, max_unlabelled: int = 4_000, rounds: int = 2, sure: float = 0.98
-) -> QualityModel:
+def train_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 12_000, rounds: int = 2, sure: float = 0.98) -> QualityModel:
     """A model from ``docs`` (doc_id, text, source, lang) and ``labels``
     (doc_id, quality: 1 for good).
 
-    Both samples are bounded, so that one task can train on them. Null labels
-    and the held-out fifth of all ids are never used. Without labels, the
-    model finds every document good.
+    One task starts the classifiers on at most ``max_labelled`` labelled
+    documents. In every round all other documents take part: each task
+    continues from the same two states with its own documents, and the mean of
+    the changes gives the next states. Null labels and the held-out fifth of
+    all ids are never used. Without labels, the model finds every document good.
     """
+    spark = docs.sparkSession
+    schema = "view int, slice int, taught long, state binary"
     known = labels.where(F.col("quality").isNotNull()).select("doc_id", F.col("quality").cast("int").alias("label"))
-    sample = sample_rows(known.where(~held_out()), max_labelled)
-    unknown = docs.where(~held_out()).select("doc_id").join(known, "doc_id", "left_anti").withColumn("label", F.lit(-1))
-    chosen = sample.union(sample_rows(unknown, max_unlabelled)).withColumnRenamed("doc_id", "_id")
-    rows = docs.join(F.broadcast(chosen), docs.doc_id == F.col("_id"))  # two bounded samples of small rows
-    rows = rows.select(F.xxhash64("doc_id").alias("place"), "label", F.col("text").cast("binary").alias("text"), "source", "lang")
-    features = rows.mapInArrow(_featurised, "place long, label int, text binary, page binary")
-    trained = features.repartition(1).sortWithinPartitions("place", "text").mapInArrow(_trained(rounds, sure), "part int, weights binary")
-    parts = {r.part: np.frombuffer(r.weights, np.float32) for r in trained.collect()}
-    if not parts:
-        return QualityModel(np.zeros((1 << TEXT_BITS) + 1, np.float32), np.zeros((1 << PAGE_BITS) + 1, np.float32), np.array([0, 0, 1.0]))
-    return QualityModel(parts[0], parts[1], parts[2])
+    chosen = sample_rows(known.where(~held_out()), max_labelled).withColumnRenamed("doc_id", "_id")
+    used = docs.select("doc_id", F.xxhash64("doc_id").alias("place"), F.col("text").cast("binary").alias("text"), "source", "lang")
+    rows = used.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).drop("doc_id", "_id")  # a bounded sample of small rows
+    features = freeze(rows.mapInArrow(_featurised, "place long, label int, text binary, page binary"))
+    in_order = features.repartition(1).sortWithinPartitions("place", "text")
+    states = [np.zeros((2, (1 << bits) + 1)) for bits in BITS]
+
+    def change(rows: DataFrame) -> bool:
+        """Add the given changes to the states, a few MB whatever the corpus."""
+        found = rows.collect()
+        for r in found:
+            part = states[r.view][:, r.slice * _SLICE : (r.slice + 1) * _SLICE]
+            part += np.frombuffer(r.state, np.float64).reshape(part.shape)
+        return bool(found)
+
+    if not change(in_order.mapInArrow(_first_models, schema)):
+        return QualityModel(*(np.zeros((1 << bits) + 1, np.float32) for bits in BITS), np.array([0, 0, 1.0]))
+    others = used.where(~held_out()).withColumn("label", F.lit(-1)).drop("doc_id")
+    for _ in range(rounds):
+        changes = others.mapInArrow(_exchange(spark.sparkContext.broadcast(states), sure), schema)
+        slices = changes.repartition("view", "slice").sortWithinPartitions("view", "slice", "taught", "state")
+        change(slices.mapInArrow(_averaged, schema))
+    weights = [FtrlModel(bits).resume(s).weights() for bits, s in zip(BITS, states)]
+    blend = in_order.mapInArrow(_blended(spark.sparkContext.broadcast(weights)), "blend array<double>").first()
+    return QualityModel(*weights, np.array(blend.blend))
 
 
 def quality_score(docs: DataFrame, model: QualityModel) -> Column:

@@ -48,6 +48,6 @@ def shard_documents(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text
     sizes = docs.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(F.sum(size).alias("size"))
     shards = assign_shards(sizes, n_shards, "_id").select("_id", "shard")
     # Hashing the shards spares a sort of the texts.
-    return docs.join(shards.hint("shuffle_hash"), F.col(id_col) == F.col("_id"), "left").select(
-        *[docs[c] for c in docs.columns], F.coalesce("shard", F.lit(0)).alias("shard")
+    return docs.join(shards.hint("shuffle_hash"), docs[id_col] == shards["_id"], "left").select(
+        *[docs[c] for c in docs.columns], F.coalesce(shards["shard"], F.lit(0)).alias("shard")
     )

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.hot_keys import join_groups
 from ..operators.positions import freeze
 from .token_ids import encoder
 
@@ -68,4 +69,4 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, by_word:
     chosen.mapInArrow(_counts(spark.sparkContext.broadcast(vocabulary), by_word), CACHE_SCHEMA).write.mode(
         "append"
     ).parquet(cache_path)
-    return keyed.join(cache(), "key", "left").select("doc_id", "n_bytes", "n_tokens")
+    return join_groups(keyed, cache(), ["key"]).select("doc_id", "n_bytes", "n_tokens")

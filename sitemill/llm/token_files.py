@@ -121,6 +121,8 @@ def write_token_files(
         vocabulary = spark.sparkContext.broadcast(f.read())
     texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    fs, root = filesystem_of(folder)
+    fs.create_dir(root, recursive=True)  # readable without any document, too
     ordered = texts.repartitionByRange(max(1, -(-total // file_bytes)), "doc_id").sortWithinPartitions("doc_id")
     written = ordered.mapInArrow(
         _writer(vocabulary, by_word, end_id, folder), "file_no int, n_documents long, n_tokens long"

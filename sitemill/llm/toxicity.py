@@ -79,7 +79,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 16_000, e
     """
     usable = labels.where(F.col("toxic").isNotNull() & ~held_out()).select("doc_id", F.col("toxic").cast("int").alias("label"))
     sample = sample_rows(usable, max_rows).withColumnRenamed("doc_id", "_id")
-    texts = docs.join(F.broadcast(sample), docs.doc_id == F.col("_id"))  # max_rows small rows
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_id"))  # max_rows small rows
     chosen = texts.select(F.xxhash64("doc_id").alias("place"), "label", F.col("text").cast("binary").alias("text"))
     features = chosen.mapInArrow(_featurised, "place long, label int, features binary")
     trained = features.repartition(1).sortWithinPartitions("place", "features").mapInArrow(_trained(epochs), "feature int, weight float")

@@ -17,7 +17,7 @@ from sitemill.llm import decontamination, exact_topk, mixing, near_dedup, qualit
 from sitemill.llm.components import connected_components
 from sitemill.llm.labelled_sample import held_out
 
-SCHEMA = "doc_id long, text string, source string, lang string, score double, rep long"
+SCHEMA = "doc_id long, text string, source string, lang string, score double, rep long, label int, copies int, _id long, _copies string"
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +35,7 @@ def rows():
     texts.append(" ".join(draw.choice(words) for _ in range(20_000)))
     order = list(range(len(texts)))
     draw.shuffle(order)
-    return [(3 * i, texts[j], [None, "a", "b", "c"][j % 4], "en", 0.5, 1) for i, j in enumerate(order)]
+    return [(3 * i, texts[j], [None, "a", "b", "c"][j % 4], "en", 0.5, 1, 2, 3, 4, "") for i, j in enumerate(order)]
 
 
 @pytest.fixture(scope="module")
@@ -71,10 +71,22 @@ def test_near_duplicates(docs, rows, none):
                 x, y = sorted((find(a), find(b)))
                 root[y] = x
     want = {d: (len(s), find(d), find(d) == d) for d, s in sets.items()}
-    assert by_id(near_dedup.near_duplicates(docs, 4)) == want
+    assert by_id(near_dedup.near_duplicates(docs, 4).drop("mark")) == want
     assert near_dedup.near_duplicates(none).count() == 0
 
 
+def test_near_copies_go_by_row(spark, docs, none):
+    """Ids may repeat: with other texts, which stay, or with the same one."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = [(1, a), (5, a), (5, b), (5, c), (7, c + " more"), (8, b), (9, "own"), (9, "own"), (None, a), (10, None), (10, None), (11, "?")]
+    kept = near_dedup.keep_first(spark.createDataFrame(rows, "doc_id long, text string"))
+    want = [(1, a), (5, b), (5, c), (9, "own"), (None, a), (10, None), (10, None), (11, "?")]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
+    once = near_dedup.keep_first(docs, 4)
+    assert once.columns == docs.columns and near_dedup.keep_first(none).count() == 0
+    assert {r.doc_id for r in once.collect()} >= {r.doc_id for r in near_dedup.near_duplicates(docs, 4).where("kept").collect()}
+
+
 def test_components_of_long_chains(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(5, 60)] + [(1, 1), (2, 3), (3, 2)], "a long, b long")
     assert by_id(connected_components(edges)) == {**{i: (5,) for i in range(6, 61)}, 3: (2,)}
@@ -103,7 +115,8 @@ def test_repeated_passages(docs, rows, none):
 def test_contamination(spark, docs, rows, none, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)  # one or many blocks of windows
     base = next(r[1] for r in rows if r[1] and r[1].startswith("W")).split()
-    items = [(1, " ".join(base[20:45])), (20, " ".join(base[40:52])), (3, "Two, words!"), (4, None), (5, "?!"), (None, "one")]
+    # The last item is not in any document.
+    items = [(1, " ".join(base[20:45])), (20, " ".join(base[40:52])), (3, "Two, words!"), (4, None), (5, "?!"), (None, "nowhere")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     find = re.compile(r"[0-9a-z]+").findall
     windows = [(str(i), w[j : j + 10]) for i, t in items if i for w in [find((t or "").lower())] if w for j in range(max(1, len(w) - 9))]
@@ -125,10 +138,17 @@ def test_contamination(spark, docs, rows, none, monkeypatch, block_bytes):
     assert decontamination.find_contamination(none, benchmark).count() == 0
 
 
-def test_contaminated_rows_that_repeat_an_id(spark):
+@pytest.mark.parametrize("block_bytes", [1 << 25, 60])
+def test_contaminated_rows_that_repeat_an_id(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     item = " ".join(f"b{i}" for i in range(12))
     rows = [(1, f"start {item} end"), (1, f"start {item} end"), (1, f"{item} short"), (1, "clean"), (None, f"no id {item}"), (2, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontamination.find_contamination(docs, spark.createDataFrame([(7, item), (None, "clean")], "item_id long, text string")).collect()
+    # An item without an id covers words but is not listed.
+    assert sorted((r.doc_id, r.spans, r["items"]) for r in found) == [
+        (1, [0, 1], []), (1, [0, 12], ["7"]), (1, [1, 13], ["7"]), (1, [1, 13], ["7"]), (2, [], [])
+    ]
     cut = decontamination.remove_contamination(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
     want = [(1, "clean"), (1, "short"), (1, "start \n end"), (1, "start \n end"), (2, None), (None, "no id")]
     assert sorted(map(tuple, cut.collect()), key=str) == sorted(want, key=str)
@@ -161,6 +181,7 @@ def test_mix(docs, rows, none):
         part = [r for r in got if r.source == source]
         assert abs(sum(r["size"] * r.copies for r in part) - target) <= max(r["size"] for r in part) / 2 + 1
     assert sorted(got) == sorted(mixing.mix_sources(sizes.repartition(5), weights).collect())
+    assert sharding.shard_documents(docs, 5).columns == [*docs.columns, "shard"]
     mixed = mixing.mix_documents(docs, weights, F.lit(1.0), F.lit(1))
     assert mixed.columns == docs.columns and mixed.count() > 0
     assert mixing.mix_documents(none, mixing.weights_by_order(none), F.lit(1.0), F.lit(1)).count() == 0
@@ -194,6 +215,9 @@ def test_token_counts_and_files(spark, docs, rows, none, workdir, vocabulary, by
         start += len(tokens)
     assert by_id(token_files.read_token_files(spark, folder)) == want
     assert token_counts.count_tokens(none, path, cache, by_word).count() == 0
+    empty = os.path.join(workdir, "empty")
+    token_files.write_token_files(none, path, empty, 1, by_word)
+    assert token_files.read_token_files(spark, empty).count() == 0
 
 
 def test_top_k_with_ties(spark):
@@ -214,13 +238,13 @@ def test_top_k_with_ties(spark):
 def test_classifiers_on_held_out_documents(spark, none):
     """Documents made up of random words; bad ones hold symbols or insults."""
     draw = random.Random(8)
-    docs, labels = [(9_999_999, None, None, None, 0.0, 0)], []
+    docs, labels = [(9_999_999, None, None, None, 0.0, 0, 2, 3, 4, "")], []
     for i in range(1500):
         words = [f"w{draw.randrange(300)}" for _ in range(draw.randrange(20, 60))]
         toxic, good = i % 3 == 0, i % 4 != 0
         if toxic:
             words[5:5] = ["Horrid!"] * 2
-        docs.append((i, ("$$$ " if not good else " ").join(words), "s", "en", 0.0, 0))
+        docs.append((i, ("$$$ " if not good else " ").join(words), "s", "en", 0.0, 0, 2, 3, 4, ""))
         labels.append((i, int(good), int(toxic)))
     docs = spark.createDataFrame(docs, SCHEMA)
     labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
