@@ -27,9 +27,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies. Documents
     without words are not copies of each other."""
-    copies = near_dedup.near_duplicates(docs).where("not kept").select("doc_id")
-    # Hashing the copies' ids spares a sort of the texts.
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    return near_dedup.keep_first(docs)
 
 
 def cut_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
