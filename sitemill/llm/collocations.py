@@ -2,9 +2,9 @@
 
 Texts are cut into pieces at punctuation and line ends. Every place of a text
 starts one run of up to five words; these runs are counted, once for all
-their beginnings. In prefix order (sorted by the first pair of words, then by
-the next words) all occurrences of a phrase are neighbours, and one pass adds
-them up. The
+their beginnings. They travel in packed blocks to the bucket of their first
+words. There, in prefix order (sorted by first word, then second, and so on)
+all occurrences of a phrase are neighbours, and one pass adds them up. The
 frequent phrases are then cut into two parts in every way. Sorted by first
 part, the cuts are merged in lockstep with the counts in prefix order; sorted
 by the rest, once more. That gives each cut's left and right counts, and by
@@ -17,16 +17,17 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.hot_keys import join_groups
+from ..operators.hot_keys import HOT_SHARE, join_groups
 from ..operators.positions import freeze
-from .word_arrays import Words, gathered, mix
+from .word_arrays import Words, gathered, groups_of, mix
 
 LONGEST = 5
-_TOGETHER, _ROWS = 8 << 20, 1 << 16
+_TOGETHER = 8 << 20
+# Words of text for each bucket of runs.
+BUCKET_WORDS = 1 << 20
 # Frequent words are marked in a table of this many bits (8 MB), whatever
 # their number. Words that share a bit only make more runs to be counted.
 _BITS = 26
@@ -37,8 +38,11 @@ _FOLD = bytes(
     10 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b + 1 if b < 9 else b | 32 if 65 <= b <= 90 else b for b in range(256)
 )
 _AS_IS = bytes(range(256))
-_RUN = bytes(32 if b == 0 else b for b in range(256))
+_RUN = bytes(32 if b in (0, 10) else b for b in range(256))
 _UNFOLD = bytes(b - 1 if 0 < b < 10 else b for b in range(256))
+_PACKED = pa.schema(
+    [("bucket", pa.int64()), ("lang", pa.string()), ("depth", pa.int32()), ("rows", pa.int64()), ("size", pa.int64()), ("runs", pa.binary()), ("n", pa.binary())]
+)
 _END = Words.of([b"\n"], _AS_IS).hashes[0]
 
 
@@ -55,25 +59,29 @@ def _words(table: pa.Table) -> tuple[Words, list, np.ndarray, np.ndarray]:
 
 
 def _counted_words(batches):
-    schema = pa.schema([("lang", pa.string()), ("phrase", pa.binary()), ("bit", pa.int32()), ("n", pa.int64())])
+    schema = pa.schema([("lang", pa.string()), ("phrase", pa.binary()), ("key", pa.int64()), ("n", pa.int64())])
     for table in gathered(batches, "text", _TOGETHER):
         words, names, lang, keys = _words(table)
         real = np.flatnonzero(words.hashes != _END)
         keys, at, n = np.unique(keys[real], return_index=True, return_counts=True)
         at = real[at]
         text = [words.text[a:b].translate(_UNFOLD) for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
-        bits = (keys >> np.uint64(64 - _BITS)).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(names, pa.string()).take(pa.array(lang[at])), pa.array(text, pa.binary()), pa.array(bits), pa.array(n)], schema=schema
+            [pa.array(names, pa.string()).take(pa.array(lang[at])), pa.array(text, pa.binary()), pa.array(keys.view(np.int64)), pa.array(n)], schema=schema
         )
 
 
-def _counted_runs(sent):
-    """Runs of 2 to 5 frequent words, as long as their piece allows."""
-    schema = pa.schema([("pair", pa.int64()), ("lang", pa.string()), ("run", pa.binary()), ("n", pa.int64())])
+def _counted_runs(sent, buckets: int):
+    """Runs of 2 to 5 frequent words, as long as their piece allows.
+
+    A run's bucket depends on its words up to the first one, after the start,
+    that is not very common: ``depth`` words. So no bucket fills with a common
+    pair. Beginnings of that length or more are whole in their bucket.
+    """
+    schema = _PACKED
 
     def run(batches):
-        frequent = sent.value
+        frequent, common = sent.value
         for table in gathered(batches, "text", _TOGETHER):
             words, names, lang, keys = _words(table)
             bits = keys >> np.uint64(64 - _BITS)
@@ -82,58 +90,68 @@ def _counted_runs(sent):
             places = np.flatnonzero(known)
             room = np.minimum(ends[np.searchsorted(ends, places)] - places, LONGEST) if len(places) else places
             places, room = places[room > 1], room[room > 1]
-            pair = mix(keys[places], words.hashes[places + 1])
-            key = mix(pair, room.astype(np.uint64))
-            for i in range(2, LONGEST):
-                longer = room > i
+            if not len(places):
+                continue
+            rare = ~np.isin(keys, common)
+            key, depth = keys[places], np.full(len(places), LONGEST + 1)
+            route = key.copy()
+            for i in range(1, LONGEST):
+                longer = np.flatnonzero(room > i)
                 key[longer] = mix(key[longer], words.hashes[places[longer] + i])
-            _, at, n = np.unique(key, return_index=True, return_counts=True)
-            order = np.argsort(pair[at])  # neighbours with much in common compress well
-            at, n = at[order], n[order]
-            for i in range(0, len(at), _ROWS):
-                part = at[i : i + _ROWS]
-                first, last = places[part], places[part] + room[part] - 1
-                runs = []
-                for a, b in zip(words.starts[first].tolist(), words.ends[last].tolist()):
-                    text = words.text[a:b]
-                    runs.append((b" ".join(filter(None, text.split(b" "))) if b"  " in text else text).replace(b" ", b"\0") + b"\0")
-                langs = pa.array(names, pa.string()).take(pa.array(lang[first]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(pair[part].view(np.int64)), langs, pa.array(runs, pa.binary()), pa.array(n[i : i + _ROWS])], schema=schema
-                )
+                open_ = longer[depth[longer] > LONGEST]
+                route[open_] = key[open_]
+                depth[open_[rare[places[open_] + i]]] = i + 1
+            _, at, n = np.unique(mix(key, room.astype(np.uint64)), return_index=True, return_counts=True)
+            group = ((route[at] % np.uint64(buckets)).astype(np.int64) * len(names) + lang[places[at]]) * 8 + depth[at]
+            # Neighbours with much in common compress well.
+            order = np.lexsort((route[at], group))
+            at, n, group = at[order], n[order], group[order]
+            first, last = places[at], places[at] + room[at] - 1
+            runs = []
+            for a, b in zip(words.starts[first].tolist(), words.ends[last].tolist()):
+                text = words.text[a:b]
+                runs.append((b" ".join(filter(None, text.split(b" "))) if b"  " in text else text).replace(b" ", b"\0"))
+            cuts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+            for i, j in zip(cuts, [*cuts[1:], len(group)]):
+                place, deep = divmod(int(group[i]), 8)
+                text = b"\n".join(runs[i:j])
+                packed = [pa.compress(x, "zstd", asbytes=True) for x in (text, n[i:j].astype(np.int32).tobytes())]
+                row = (place // len(names), names[place % len(names)], deep, j - i, len(text), *packed)
+                yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
 
     return run
 
 
 def _beginnings(least: int):
-    """Add up each beginning of two words or more in sorted runs. Sums that
-    touch an end of a batch may go on outside it and are returned in part."""
+    """Add up each beginning of two words or more of a bucket's runs. Those
+    shorter than the bucket's depth go on in other buckets and are all
+    returned, of the others only the frequent ones."""
     schema = pa.schema([("lang", pa.string()), ("phrase", pa.binary()), ("n", pa.int64())])
 
     def run(batches):
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            runs, lang, n = batch.column("run"), batch.column("lang"), batch.column("n").to_numpy()
-            # Each run ends with a separator, so their bytes in a row are one text.
-            ends = np.frombuffer(runs.buffers()[1], np.int32)[runs.offset :][: len(runs) + 1]
-            words = Words.of([runs.buffers()[2].slice(ends[0], ends[-1] - ends[0]).to_pybytes()], _RUN)
-            first = np.searchsorted(words.starts, ends - ends[0])
+        codec = pa.Codec("zstd")
+        for group in groups_of(batches, "bucket", "lang", "depth"):
+            rows, size, text, n = (group.column(c).to_pylist() for c in ("rows", "size", "runs", "n"))
+            text = b"\n".join([codec.decompress(t, s, asbytes=True) for t, s in zip(text, size)]) + b"\n"
+            n = np.concatenate([np.frombuffer(codec.decompress(x, 4 * r, asbytes=True), np.int32) for x, r in zip(n, rows)]).astype(np.int64)
+            ends = np.flatnonzero(np.frombuffer(text, np.uint8) == 10)
+            words = Words.of([text], _RUN)
+            first = np.concatenate(([0], np.searchsorted(words.starts, ends)))
             length = np.diff(first)
-            table = np.zeros((len(runs), LONGEST), np.uint64)
-            row = np.repeat(np.arange(len(runs)), length)
+            table = np.zeros((len(n), LONGEST), np.uint64)
+            row = np.repeat(np.arange(len(n)), length)
             table[row, np.arange(len(row)) - first[row]] = words.hashes
-            one_lang = pc.equal(lang[1:], lang[:-1]).to_numpy(zero_copy_only=False).astype(bool)
-            same = np.logical_and.accumulate(table[1:] == table[:-1], 1) & one_lang[:, None]
+            order = np.lexsort(table.T[::-1])
+            table, n, length, first = table[order], n[order], length[order], first[:-1][order]
+            same = np.logical_and.accumulate(table[1:] == table[:-1], 1)
             for k in range(2, LONGEST + 1):
                 starts = np.flatnonzero(np.concatenate(([True], ~same[:, k - 1])))
                 sums = np.add.reduceat(n, starts)
-                wanted = sums >= least
-                wanted[[0, -1]] = True
-                wanted &= length[starts] >= k
-                at = starts[wanted]
-                text = [words.text[a:b].translate(_UNFOLD) for a, b in zip(words.starts[first[at]].tolist(), words.ends[first[at] + k - 1].tolist())]
-                yield pa.RecordBatch.from_arrays([lang.take(pa.array(at)), pa.array(text, pa.binary()), pa.array(sums[wanted])], schema=schema)
+                wanted = (length[starts] >= k) & ((sums >= least) | (k < group.column("depth")[0].as_py()))
+                a, b = words.starts[first[starts[wanted]]], words.ends[first[starts[wanted]] + k - 1]
+                found = [words.text[x:y].translate(_UNFOLD) for x, y in zip(a.tolist(), b.tolist())]
+                lang = pa.array([group.column("lang")[0].as_py()] * len(found), pa.string())
+                yield pa.RecordBatch.from_arrays([lang, pa.array(found, pa.binary()), pa.array(sums[wanted])], schema=schema)
 
     return run
 
@@ -141,8 +159,9 @@ def _beginnings(least: int):
 def _frequent_bits(words: DataFrame, least: int) -> np.ndarray:
     """The bits of all words that occur ``least`` times in a language. At most
     2 ** 20 numbers reach the driver."""
-    bit = F.expr("shiftleft(1L, bit % 64)")
-    packed = words.where(F.col("n") >= least).groupBy((F.col("bit") / 64).cast("int").alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    bit = F.shiftrightunsigned("key", 64 - _BITS)
+    mask = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - _BITS}) % 64 as int))")
+    packed = words.where(F.col("n") >= least).groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(mask).alias("bits")).toPandas()
     table = np.zeros(1 << (_BITS - 6), np.int64)
     table[packed["at"].to_numpy(np.int64)] = packed["bits"].to_numpy(np.int64)
     return table.view(np.uint8)
@@ -152,15 +171,17 @@ def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, n) of all phrases of 1 to 5 words that occur ``least``
     times in a language, and (lang, total) with all its words."""
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    single = texts.mapInArrow(_counted_words, "lang string, phrase binary, bit int, n long")
-    words = freeze(single.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"), F.any_value("bit").alias("bit")))
-    sent = docs.sparkSession.sparkContext.broadcast(_frequent_bits(words, least))
-    # Stored, as Spark samples the runs before it sorts them.
-    runs = freeze(texts.mapInArrow(_counted_runs(sent), "pair long, lang string, run binary, n long"))
-    # Numbers are quick to sort by; runs that share one then follow by text.
-    order = ["pair", "lang", "run"]
-    in_order = runs.repartitionByRange(*order).sortWithinPartitions(*order).drop("pair")
-    parts = in_order.mapInArrow(_beginnings(least), "lang string, phrase binary, n long")
+    single = texts.mapInArrow(_counted_words, "lang string, phrase binary, key long, n long")
+    words = freeze(single.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"), F.any_value("key").alias("key")))
+    total = words.agg(F.sum("n")).first()[0] or 0
+    common = words.where(F.col("n") > total * HOT_SHARE).select("key").collect()  # fewer than 1,000
+    common = np.array([r.key for r in common], np.int64).view(np.uint64)
+    sent = docs.sparkSession.sparkContext.broadcast((_frequent_bits(words, least), common))
+    runs = texts.mapInArrow(
+        _counted_runs(sent, -(-total // BUCKET_WORDS) or 1), "bucket long, lang string, depth int, rows long, size long, runs binary, n binary"
+    )
+    order = ["bucket", "lang", "depth"]
+    parts = runs.repartition("bucket").sortWithinPartitions(*order).mapInArrow(_beginnings(least), "lang string, phrase binary, n long")
     longer = parts.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
     counts = words.select("lang", "phrase", "n").unionByName(longer).where(F.col("n") >= least)
     return freeze(counts), words.groupBy("lang").agg(F.sum("n").alias("total"))
