@@ -25,9 +25,9 @@ from ..operators.positions import freeze
 from .word_arrays import Words, gathered, groups_of, mix
 
 LONGEST = 5
-_TOGETHER = 8 << 20
+_TOGETHER = 4 << 20
 # Words of text for each bucket of runs.
-BUCKET_WORDS = 1 << 20
+BUCKET_WORDS = 1 << 19
 # Frequent words are marked in a table of this many bits (8 MB), whatever
 # their number. Words that share a bit only make more runs to be counted.
 _BITS = 26
