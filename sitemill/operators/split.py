@@ -18,10 +18,9 @@ Two paths give exactly the serial result:
    block lies among its first ``limit_urls`` rows. In parallel, every block
    computes for each of those candidate starts where the chain of files
    leaves the block, how many files it starts, and the size of its last
-   file so far. Those summaries are followed block by block from position 0
-   (one lookup per block, streamed to the driver in block order, never held
-   whole), and each block's true entry point and first file number, one
-   small row per block, are broadcast to label the rows in parallel.
+   file so far. Those summaries combine in groups of neighbours, level by
+   level, and give each block its true entry point and first file number,
+   with which it labels its rows in parallel.
 """
 
 from __future__ import annotations
@@ -34,11 +33,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .local import literal_frame
-from ..functions.xml import FOOTER_BYTES, HEADER_BYTES
+from ..functions.xml import HEADER_BYTES
 from .positions import BROADCAST_OFFSET_ROWS, freeze
 
 DEFAULT_BLOCK_TARGET = 1 << 20
+# Blocks whose summaries one task combines.
+FAN_IN = 64
 
 
 def split_by_count(entries: DataFrame, limit_urls: int, pos_col: str = "pos") -> DataFrame:
@@ -93,10 +93,10 @@ def count_cut_stats(entries: DataFrame, limit_urls: int) -> DataFrame:
     )
 
 
-def sections_needing_byte_cut(stats: DataFrame, limit_bytes: int) -> list[int]:
-    """Sections where some file of the count cut would be closed by bytes."""
+def sections_needing_byte_cut(stats: DataFrame, limit_bytes: int) -> DataFrame:
+    """(section_no) where some file of the count cut would be closed by bytes."""
     over = stats.where(F.lit(HEADER_BYTES) + F.col("entry_bytes") - F.col("last_bytes") >= F.lit(limit_bytes))
-    return sorted(r[0] for r in over.select("section_no").distinct().collect())
+    return over.select("section_no").distinct()
 
 
 # ---------------------------------------------------------------------------
@@ -185,6 +185,65 @@ def _with_lookahead(sizes: DataFrame, limit_urls: int, k: int) -> DataFrame:
     return sizes.select("section_no", "pos", "entry_bytes", F.explode(blocks).alias("block"))
 
 
+def _combined(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One summary for neighbouring blocks, followed for all starts at once."""
+    parts = list(pdf.sort_values("block").itertuples())
+    entry = np.arange(len(_unpack(parts[0].exits)))
+    n_files, tail = np.zeros(len(entry), np.int64), np.zeros(len(entry), np.int64)
+    for r in parts:
+        exits, starts, tails = map(_unpack, (r.exits, r.starts, r.tails))
+        # A section's last block may be shorter than the file that reaches into it.
+        inside = entry < len(exits)
+        at = entry[inside]
+        n_files[inside] += starts[at]
+        tail[inside] = tails[at]
+        entry[inside] = exits[at] - r.n_own
+    n_own = int(pdf["n_own"].sum())
+    row = (int(parts[0].section_no), int(parts[0].block) // FAN_IN, n_own, _pack(entry + n_own), _pack(n_files), _pack(tail))
+    return pd.DataFrame([row], columns=_SUMMARY_SCHEMA.names)
+
+
+_ENTRY_SCHEMA = "section_no int, block long, entry long, first_file long, carry long"
+
+
+def _entered(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Where files enter each of some neighbouring blocks, given the first."""
+    pdf = pdf.sort_values("block")
+    entry, first_file, carry = (int(pdf[c].iloc[0]) for c in ("entry", "first_file", "carry"))
+    rows = []
+    for r in pdf.itertuples():
+        rows.append((r.section_no, r.block, entry, first_file, carry))
+        exits = _unpack(r.exits)
+        if entry < len(exits):
+            carry = int(_unpack(r.tails)[entry])
+            first_file += int(_unpack(r.starts)[entry])
+            entry = int(exits[entry]) - r.n_own
+        # Otherwise the block is the section's last and all its rows belong
+        # to the file begun in the block before it.
+    return pd.DataFrame(rows, columns=["section_no", "block", "entry", "first_file", "carry"])
+
+
+def _block_entries(summaries: DataFrame) -> DataFrame:
+    """Each block's first file start, its number, and the size of the file
+    that reaches into the block.
+
+    Summaries of FAN_IN neighbouring blocks combine into one, level by level,
+    until each section has a single one. Going back down, every level gives
+    the one below it its entries. All groups of a level run in parallel.
+    """
+    levels = [summaries]
+    above = F.floor(F.col("block") / FAN_IN).cast("long").alias("above")
+    while not levels[-1].where("block > 0").isEmpty():
+        levels.append(freeze(levels[-1].groupBy("section_no", above).applyInPandas(_combined, _SUMMARY_SCHEMA)))
+    start = {"entry": 0, "first_file": 1, "carry": 0}
+    entries = levels.pop().select("section_no", "block", *[F.lit(v).cast("long").alias(c) for c, v in start.items()])
+    for level in reversed(levels):
+        parents = entries.withColumnRenamed("block", "above")
+        children = level.select("*", above).join(parents, ["section_no", "above"])
+        entries = freeze(children.groupBy("section_no", "above").applyInPandas(_entered, _ENTRY_SCHEMA))
+    return entries
+
+
 def byte_cut_labels(
     entries: DataFrame,
     limit_urls: int,
@@ -228,26 +287,7 @@ def byte_cut_labels(
 
     summaries = freeze(tagged.groupBy("section_no", "block").applyInPandas(summarize, _SUMMARY_SCHEMA))
 
-    # Follow the chain of every section through its blocks, in block order.
-    # Only the current block's summary is held; the result is one row per block.
-    entry_rows = []
-    cur_section = None
-    entry = first_file = carry = 0
-    for r in summaries.orderBy("section_no", "block").toLocalIterator(prefetchPartitions=True):
-        if r.section_no != cur_section:
-            cur_section, entry, first_file, carry = r.section_no, 0, 1, 0
-        entry_rows.append((r.section_no, r.block, entry, first_file, carry))
-        exits = _unpack(r.exits)
-        starts = _unpack(r.starts)
-        tails = _unpack(r.tails)
-        if entry < len(exits):
-            carry = int(tails[entry])
-            first_file += int(starts[entry])
-            entry = int(exits[entry]) - r.n_own
-        # Otherwise the block is the section's last and all its rows belong
-        # to the file begun in the block before it.
-    entry_schema = "section_no int, block long, entry long, first_file long, carry long"
-    entry_df = F.broadcast(literal_frame(spark, entry_rows, entry_schema))
+    entries_of = _block_entries(summaries)
 
     def label(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("pos", kind="stable")
@@ -289,7 +329,7 @@ def byte_cut_labels(
             }
         )
 
-    with_entry = tagged.join(entry_df, on=["section_no", "block"], how="inner")
+    with_entry = tagged.join(entries_of, on=["section_no", "block"], how="inner")
     return with_entry.groupBy("section_no", "block").applyInPandas(label, _LABEL_SCHEMA)
 
 
@@ -300,15 +340,6 @@ def file_stats_from_labels(labels: DataFrame) -> DataFrame:
     )
 
 
-def file_bytes(entry_bytes_col, n_urls_col):
-    """Uncompressed file size: header, entries and footer; 109 when empty."""
-    from ..functions.xml import EMPTY_FILE_BYTES
-
-    return F.when(n_urls_col > 0, F.lit(HEADER_BYTES) + entry_bytes_col + F.lit(FOOTER_BYTES)).otherwise(
-        F.lit(EMPTY_FILE_BYTES)
-    )
-
-
 def serial_cut(sizes, limit_urls: int, limit_bytes: int) -> list[int]:
     """Reference serial loop: the file number of each entry, in order."""
     files = []

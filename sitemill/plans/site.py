@@ -58,7 +58,6 @@ class SitePlan:
     entries: DataFrame  # rendered: + xml, entry_bytes
     placed: DataFrame  # entries + file_no
     file_stats: DataFrame  # section_no, file_no, n_urls, entry_bytes (frozen)
-    byte_cut_sections: list[int]
     small_section_table: bool = True
 
     def manifest(self) -> DataFrame:
@@ -208,24 +207,18 @@ def plan_from_entries(
     """
     entries = render_entries(entries)
     stats = freeze(count_cut_stats(entries, site.limit_urls))
-    flagged = sections_needing_byte_cut(stats, site.limit_bytes)
-    if not flagged:
-        placed = split_by_count(entries, site.limit_urls)
-        file_stats = stats.select("section_no", "file_no", "n_urls", "entry_bytes")
+    flagged = freeze(sections_needing_byte_cut(stats, site.limit_bytes))
+    counted = stats.select("section_no", "file_no", "n_urls", "entry_bytes")
+    if flagged.isEmpty():
+        placed, file_stats = split_by_count(entries, site.limit_urls), counted
     else:
-        by_bytes = F.col("section_no").isin(flagged)
-        labels = freeze(
-            byte_cut_labels(entries.where(by_bytes), site.limit_urls, site.limit_bytes, block_rows=block_rows)
+        by_bytes = entries.join(flagged, "section_no", "left_semi")
+        labels = freeze(byte_cut_labels(by_bytes, site.limit_urls, site.limit_bytes, block_rows=block_rows))
+        placed = split_by_count(entries.join(flagged, "section_no", "left_anti"), site.limit_urls).unionByName(
+            by_bytes.join(labels.select("section_no", "pos", "file_no"), ["section_no", "pos"])
         )
-        placed = split_by_count(entries.where(~by_bytes), site.limit_urls).unionByName(
-            entries.where(by_bytes).join(labels.select("section_no", "pos", "file_no"), ["section_no", "pos"])
-        )
-        file_stats = (
-            stats.where(~by_bytes)
-            .select("section_no", "file_no", "n_urls", "entry_bytes")
-            .unionByName(file_stats_from_labels(labels))
-        )
-    return SitePlan(spark, site, sections, entries, placed, file_stats, flagged, small_section_table)
+        file_stats = counted.join(flagged, "section_no", "left_anti").unionByName(file_stats_from_labels(labels))
+    return SitePlan(spark, site, sections, entries, placed, file_stats, small_section_table)
 
 
 def plan_stable_files(spark: SparkSession, entries: DataFrame, sections: DataFrame, site: Site, limit: int) -> SitePlan:
@@ -243,7 +236,7 @@ def plan_stable_files(spark: SparkSession, entries: DataFrame, sections: DataFra
     placed = rendered.join(numbered.select("section_no", "range_start", "file_no"), ["section_no", "range_start"]).withColumn(
         "pos", F.col("place") - F.col("range_start")
     )
-    return SitePlan(spark, site, sections, rendered, placed, numbered.withColumnRenamed("range_start", "label"), [])
+    return SitePlan(spark, site, sections, rendered, placed, numbered.withColumnRenamed("range_start", "label"))
 
 
 def _run_dir(spark: SparkSession, staging_dir: str | None) -> str:

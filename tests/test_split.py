@@ -63,12 +63,19 @@ def test_byte_cut_cases(spark, n, limit_urls, limit_bytes, files):
 def test_count_cut_check(spark):
     df = _entries(spark, {1: [182] * 5, 2: [182] * 5})
     stats = count_cut_stats(df, 50)
-    assert sections_needing_byte_cut(stats, 465) == [1, 2]
-    assert sections_needing_byte_cut(stats, 1_000_000) == []
+    assert sorted(r.section_no for r in sections_needing_byte_cut(stats, 465).collect()) == [1, 2]
+    assert sections_needing_byte_cut(stats, 1_000_000).isEmpty()
     placed = split_by_count(df, 2).orderBy("section_no", "pos").collect()
     assert [r.file_no for r in placed if r.section_no == 1] == [1, 1, 2, 2, 3]
 
 
+def test_summaries_combine_over_several_levels(spark):
+    sizes = {1: [100 + i * 37 % 900 for i in range(1_000)], 2: [500] * 20}
+    got = _labels(spark, sizes, 7, 2_500, block_rows=7)  # 143 blocks and 3
+    for section, of in sizes.items():
+        assert [file_no for file_no, _ in got[section]] == serial_cut(of, 7, 2_500)
+
+
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     sizes=st.lists(st.integers(min_value=1, max_value=400), min_size=1, max_size=120),
