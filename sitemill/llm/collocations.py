@@ -40,9 +40,11 @@ _FOLD = bytes(
 _AS_IS = bytes(range(256))
 _RUN = bytes(32 if b in (0, 10) else b for b in range(256))
 _UNFOLD = bytes(b - 1 if 0 < b < 10 else b for b in range(256))
-_PACKED = pa.schema(
-    [("bucket", pa.int64()), ("lang", pa.string()), ("depth", pa.int32()), ("rows", pa.int64()), ("size", pa.int64()), ("runs", pa.binary()), ("n", pa.binary())]
-)
+# A chunk holds a bucket's runs of one language and depth; a row, the chunks of
+# one bucket. A task gathers this many bytes of them before it sends any.
+_HELD = 32 << 20
+_CHUNK = [("lang", pa.string()), ("depth", pa.int32()), ("rows", pa.int64()), ("size", pa.int64()), ("runs", pa.binary()), ("n", pa.binary())]
+_PACKED = pa.schema([("bucket", pa.int64()), *((name, pa.list_(kind)) for name, kind in _CHUNK)])
 _END = Words.of([b"\n"], _AS_IS).hashes[0]
 
 
@@ -71,6 +73,26 @@ def _counted_words(batches):
         )
 
 
+def _packed(text: bytes, n: bytes) -> tuple:
+    """A chunk from its runs, one to a line, and their 32-bit counts."""
+    return len(n) // 4, len(text), pa.compress(text, "zstd", asbytes=True), pa.compress(n, "zstd", asbytes=True)
+
+
+def _unpacked(chunks: list[tuple]) -> tuple[bytes, bytes]:
+    """The runs and counts of several chunks together."""
+    codec = pa.Codec("zstd")
+    text = b"\n".join([codec.decompress(runs, size, asbytes=True) for _, size, runs, _ in chunks])
+    return text, b"".join([codec.decompress(n, 4 * rows, asbytes=True) for rows, _, _, n in chunks])
+
+
+def _sent(held: dict[int, dict[tuple, list]]):
+    """One row for each bucket; empties ``held`` on the way."""
+    while held:
+        bucket, chunks = held.popitem()
+        rows = [(*key, *(parts[0] if len(parts) == 1 else _packed(*_unpacked(parts)))) for key, parts in chunks.items()]
+        yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip((bucket, *map(list, zip(*rows))), _PACKED)], schema=_PACKED)
+
+
 def _counted_runs(sent, buckets: int):
     """Runs of 2 to 5 frequent words, as long as their piece allows.
 
@@ -78,10 +100,10 @@ def _counted_runs(sent, buckets: int):
     that is not very common: ``depth`` words. So no bucket fills with a common
     pair. Beginnings of that length or more are whole in their bucket.
     """
-    schema = _PACKED
 
     def run(batches):
         frequent, common = sent.value
+        held, size = {}, 0
         for table in gathered(batches, "text", _TOGETHER):
             words, names, lang, keys = _words(table)
             bits = keys >> np.uint64(64 - _BITS)
@@ -114,14 +136,26 @@ def _counted_runs(sent, buckets: int):
             cuts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
             for i, j in zip(cuts, [*cuts[1:], len(group)]):
                 place, deep = divmod(int(group[i]), 8)
-                text = b"\n".join(runs[i:j])
-                packed = [pa.compress(x, "zstd", asbytes=True) for x in (text, n[i:j].astype(np.int32).tobytes())]
-                row = (place // len(names), names[place % len(names)], deep, j - i, len(text), *packed)
-                yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
+                chunk = _packed(b"\n".join(runs[i:j]), n[i:j].astype(np.int32).tobytes())
+                held.setdefault(place // len(names), {}).setdefault((names[place % len(names)], deep), []).append(chunk)
+                size += len(chunk[2]) + len(chunk[3]) + 256  # and what Python adds
+            if size > _HELD:
+                yield from _sent(held)
+                size = 0
+        yield from _sent(held)
 
     return run
 
 
+def _chunks(bucket: pa.Table) -> dict[tuple, list]:
+    """The chunks of a bucket's rows by language and depth."""
+    found: dict[tuple, list] = {}
+    for row in zip(*(bucket.column(name).to_pylist() for name, _ in _CHUNK)):
+        for lang, depth, *chunk in zip(*row):
+            found.setdefault((lang, depth), []).append(chunk)
+    return found
+
+
 def _beginnings(least: int):
     """Add up each beginning of two words or more of a bucket's runs. Those
     shorter than the bucket's depth go on in other buckets and are all
@@ -129,11 +163,10 @@ def _beginnings(least: int):
     schema = pa.schema([("lang", pa.string()), ("phrase", pa.binary()), ("n", pa.int64())])
 
     def run(batches):
-        codec = pa.Codec("zstd")
-        for group in groups_of(batches, "bucket", "lang", "depth"):
-            rows, size, text, n = (group.column(c).to_pylist() for c in ("rows", "size", "runs", "n"))
-            text = b"\n".join([codec.decompress(t, s, asbytes=True) for t, s in zip(text, size)]) + b"\n"
-            n = np.concatenate([np.frombuffer(codec.decompress(x, 4 * r, asbytes=True), np.int32) for x, r in zip(n, rows)]).astype(np.int64)
+        for (name, depth), chunks in (c for group in groups_of(batches, "bucket") for c in _chunks(group).items()):
+            text, n = _unpacked(chunks)
+            text += b"\n"
+            n = np.frombuffer(n, np.int32).astype(np.int64)
             ends = np.flatnonzero(np.frombuffer(text, np.uint8) == 10)
             words = Words.of([text], _RUN)
             first = np.concatenate(([0], np.searchsorted(words.starts, ends)))
@@ -147,10 +180,10 @@ def _beginnings(least: int):
             for k in range(2, LONGEST + 1):
                 starts = np.flatnonzero(np.concatenate(([True], ~same[:, k - 1])))
                 sums = np.add.reduceat(n, starts)
-                wanted = (length[starts] >= k) & ((sums >= least) | (k < group.column("depth")[0].as_py()))
+                wanted = (length[starts] >= k) & ((sums >= least) | (k < depth))
                 a, b = words.starts[first[starts[wanted]]], words.ends[first[starts[wanted]] + k - 1]
                 found = [words.text[x:y].translate(_UNFOLD) for x, y in zip(a.tolist(), b.tolist())]
-                lang = pa.array([group.column("lang")[0].as_py()] * len(found), pa.string())
+                lang = pa.array([name] * len(found), pa.string())
                 yield pa.RecordBatch.from_arrays([lang, pa.array(found, pa.binary()), pa.array(sums[wanted])], schema=schema)
 
     return run
@@ -177,11 +210,9 @@ def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     common = words.where(F.col("n") > total * HOT_SHARE).select("key").collect()  # fewer than 1,000
     common = np.array([r.key for r in common], np.int64).view(np.uint64)
     sent = docs.sparkSession.sparkContext.broadcast((_frequent_bits(words, least), common))
-    runs = texts.mapInArrow(
-        _counted_runs(sent, -(-total // BUCKET_WORDS) or 1), "bucket long, lang string, depth int, rows long, size long, runs binary, n binary"
-    )
-    order = ["bucket", "lang", "depth"]
-    parts = runs.repartition("bucket").sortWithinPartitions(*order).mapInArrow(_beginnings(least), "lang string, phrase binary, n long")
+    packed = "bucket long, lang array<string>, depth array<int>, rows array<long>, size array<long>, runs array<binary>, n array<binary>"
+    runs = texts.mapInArrow(_counted_runs(sent, -(-total // BUCKET_WORDS) or 1), packed)
+    parts = runs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_beginnings(least), "lang string, phrase binary, n long")
     longer = parts.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
     counts = words.select("lang", "phrase", "n").unionByName(longer).where(F.col("n") >= least)
     return freeze(counts), words.groupBy("lang").agg(F.sum("n").alias("total"))
