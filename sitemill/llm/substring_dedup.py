@@ -10,7 +10,10 @@ that also starts in a document with a smaller id.
    string to the minimiser's bucket. Equal windows have equal minimisers, so
    they meet there. A passage that fills half of the corpus reaches its bucket
    once for each task, not once for each copy.
-3. A bucket sorts its windows, finds the smallest document of each and sends
+3. Some word runs are so common that their bucket would hold much of the
+   corpus. A pass before the second step measures all buckets; the windows of
+   heavy ones travel alone, each to a bucket chosen by all of its words.
+4. A bucket sorts its windows, finds the smallest document of each and sends
    back the spans of the others. Windows with equal hashes are compared byte
    by byte.
 
@@ -28,12 +31,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.positions import freeze
 from .word_arrays import PLAIN, Words, groups_of, ranges, window_hashes, window_minima
 
 WINDOW, RUN = 13, 4
 # Words settled together in a task, and bytes of text for each bucket.
 TOGETHER = 1 << 20
 BUCKET_BYTES = 2 << 20
+# A bucket is heavy beyond this many times the mean, and beyond this share of
+# all; so there are fewer heavy ones than a million numbers of 8 bytes.
+HEAVY, HEAVY_SHARE = 4, 1e-6
 _SPANS = pa.schema([("doc_id", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])
 
 
@@ -91,8 +98,9 @@ def _runs(first: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return starts, np.diff(starts, append=len(first))
 
 
-def _settle(ids: np.ndarray, texts: list, buckets: int, length: int):
-    """Rows (bucket, payload) for the documents of one block."""
+def _settle(ids: np.ndarray, texts: list, buckets: int, length: int, heavy: np.ndarray):
+    """(bucket, spans, packed words) for the documents of one block. Windows
+    of the buckets in ``heavy``, which is sorted, are spread over all."""
     words = Words.of(texts, PLAIN)
     counts = np.diff(words.first)
     windows = ranges(words.first[:-1], np.maximum(counts - length + 1, 0))
@@ -100,7 +108,8 @@ def _settle(ids: np.ndarray, texts: list, buckets: int, length: int):
         return
     row = np.repeat(np.arange(len(ids)), np.maximum(counts - length + 1, 0))
     docs = ids[row]
-    here = repeated(words, windows, window_hashes(words.hashes, length)[windows], docs, length)
+    whole = window_hashes(words.hashes, length)[windows]
+    here = repeated(words, windows, whole, docs, length)
     least = window_minima(window_hashes(words.hashes, RUN), length - RUN + 1)[windows]
     # Spans found here travel with a bucket of their own choice.
     start, n = _runs(windows[here], row[here])
@@ -109,6 +118,10 @@ def _settle(ids: np.ndarray, texts: list, buckets: int, length: int):
     yield int(ids[0]) % buckets, pa.table([ids[own], place.astype(np.int32), (place + n + length - 1).astype(np.int32)], schema=_SPANS), b""
     open_ = ~here
     windows, least, row = windows[open_], least[open_], row[open_]
+    if len(heavy):
+        home = (least % np.uint64(buckets)).astype(np.int64)
+        spread = heavy[np.minimum(np.searchsorted(heavy, home), len(heavy) - 1)] == home
+        least = np.where(spread, whole[open_], least)
     start, n = _runs(windows, least, row)
     bucket = (least[start] % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
@@ -123,33 +136,56 @@ def _settle(ids: np.ndarray, texts: list, buckets: int, length: int):
         yield int(bucket[i]), table, b" ".join([words.text[x:y] for x, y in zip(a[i:j], b[i:j])])
 
 
-def _packed(buckets: int, length: int):
-    schema = pa.schema([("bucket", pa.int64()), ("settled", pa.bool_()), ("n", pa.int64()), ("spans", pa.binary()), ("size", pa.int64()), ("words", pa.binary())])
+def _blocks(batches):
+    """(ids, texts) of documents that are settled together."""
+    ids, texts, size = [], [], 0
+    for batch in batches:
+        for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            text = text.as_py() or b""
+            ids.append(doc)
+            texts.append(text)
+            size += len(text)
+            if size >= TOGETHER * 6:
+                yield np.array(ids, np.int64), texts
+                ids, texts, size = [], [], 0
+    if ids:
+        yield np.array(ids, np.int64), texts
 
-    def rows(ids, texts):
-        ids = np.array(ids, np.int64)
-        for bucket, table, text in _settle(ids, texts, buckets, length):
-            if not table.num_rows:
-                continue
-            columns = b"".join(table.column(i).to_numpy().tobytes() for i in range(3))
-            packed = [pa.compress(x, "zstd", asbytes=True) if x else b"" for x in (columns, text)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([v], f.type) for v, f in zip((bucket, not text, table.num_rows, packed[0], len(text), packed[1]), schema)], schema=schema
-            )
 
+def _sizes(buckets: int, length: int):
     def run(batches):
-        ids, texts, size = [], [], 0
-        for batch in batches:
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                text = text.as_py() or b""
-                ids.append(doc)
-                texts.append(text)
-                size += len(text)
-                if size >= TOGETHER * 6:
-                    yield from rows(ids, texts)
-                    ids, texts, size = [], [], 0
-        if ids:
-            yield from rows(ids, texts)
+        for ids, texts in _blocks(batches):
+            sizes = [(bucket, len(text)) for bucket, _, text in _settle(ids, texts, buckets, length, np.empty(0, np.int64)) if text]
+            if sizes:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*sizes)], ["bucket", "size"])
+
+    return run
+
+
+def heavy_buckets(texts: DataFrame, buckets: int, length: int) -> np.ndarray:
+    """Sorted numbers of the buckets that hold far more than the others."""
+    if buckets == 1:
+        return np.empty(0, np.int64)
+    sizes = texts.mapInArrow(_sizes(buckets, length), "bucket long, size long").groupBy("bucket").agg(F.sum("size").alias("size"))
+    sizes = freeze(sizes)
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    found = sizes.where(F.col("size") > total * max(HEAVY / buckets, HEAVY_SHARE)).select("bucket").toPandas()
+    return np.sort(found["bucket"].to_numpy(np.int64))
+
+
+def _packed(buckets: int, length: int, heavy: np.ndarray):
+    schema = pa.schema([("bucket", pa.int64()), ("settled", pa.bool_()), ("n", pa.int64()), ("spans", pa.binary()), ("size", pa.int64()), ("words", pa.binary())])
+
+    def run(batches):
+        for ids, texts in _blocks(batches):
+            for bucket, table, text in _settle(ids, texts, buckets, length, heavy):
+                if not table.num_rows:
+                    continue
+                columns = b"".join(table.column(i).to_numpy().tobytes() for i in range(3))
+                packed = [pa.compress(x, "zstd", asbytes=True) if x else b"" for x in (columns, text)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([v], f.type) for v, f in zip((bucket, not text, table.num_rows, packed[0], len(text), packed[1]), schema)], schema=schema
+                )
 
     return run
 
@@ -202,7 +238,7 @@ def repeated_spans(docs: DataFrame, length: int = WINDOW) -> DataFrame:
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-total // BUCKET_BYTES))
-    packed = texts.mapInArrow(_packed(buckets, length), "bucket long, settled boolean, n long, spans binary, size long, words binary")
+    packed = texts.mapInArrow(_packed(buckets, length, heavy_buckets(texts, buckets, length)), "bucket long, settled boolean, n long, spans binary, size long, words binary")
     return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_compared(length), "doc_id long, first int, last int")
 
 

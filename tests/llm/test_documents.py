@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sitemill.llm import decontamination, exact_topk, mixing, near_dedup, quality, sharding, substring_dedup, token_counts, token_files, toxicity
 from sitemill.llm.components import connected_components
 from sitemill.llm.labelled_sample import held_out
+from sitemill.llm.word_arrays import PLAIN, Words, window_hashes
 
 SCHEMA = "doc_id long, text string, source string, lang string, score double, rep long, label int, copies int, _id long, _copies string"
 
@@ -92,7 +93,9 @@ def test_components_of_long_chains(spark):
     assert by_id(connected_components(edges)) == {**{i: (5,) for i in range(6, 61)}, 3: (2,)}
 
 
-def test_repeated_passages(docs, rows, none):
+@pytest.mark.parametrize("bucket_bytes", [2 << 20, 3000])
+def test_repeated_passages(docs, rows, none, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", bucket_bytes)  # one or many buckets
     texts = {r[0]: (r[1] or "").encode().split() for r in rows}
     first = {}
     for doc in sorted(texts):
@@ -111,6 +114,32 @@ def test_repeated_passages(docs, rows, none):
     assert substring_dedup.remove_repeats(none).count() == 0
 
 
+def test_a_common_phrase_does_not_fill_a_bucket(spark, monkeypatch):
+    """Four words stand in every document, amid words that differ."""
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 20_000)
+    draw = random.Random(2)
+    words = [[f"w{draw.randrange(10**6)}" for _ in range(24)] for _ in range(4000)]
+    # Of some phrases, the one that most windows would choose.
+    phrases = [f"all rights are reserved{i}" for i in range(50)]
+    hashes = [window_hashes(Words.of([p.encode()], PLAIN).hashes, 4)[0] for p in phrases]
+    phrase = phrases[int(np.argmin(hashes))]
+    docs = [(i, " ".join([*w[:12], phrase, *w[12:]])) for i, w in enumerate(words)]
+    docs += [(5000 + i, f"{docs[i][1]} more") for i in range(0, 4000, 400)]
+    table = spark.createDataFrame(docs, "doc_id long, text string").withColumn("text", F.col("text").cast("binary"))
+    buckets = sum(len(t) for _, t in docs) // 20_000
+    heavy = substring_dedup.heavy_buckets(table, buckets, 13)
+    assert 0 < len(heavy) < buckets / 4
+
+    def largest(heavy):
+        packed = table.mapInArrow(substring_dedup._packed(buckets, 13, heavy), "bucket long, settled boolean, n long, spans binary, size long, words binary")
+        sizes = sorted(r[1] for r in packed.groupBy("bucket").agg(F.sum("size")).collect())
+        return sizes[-1] / sizes[len(sizes) // 2]
+
+    assert largest(heavy[:0]) > 8 and largest(heavy) < 3
+    removed = {r.doc_id: r.n_removed for r in substring_dedup.remove_repeats(table).where("n_removed > 0").collect()}
+    assert removed == {5000 + i: 28 for i in range(0, 4000, 400)}
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 25, 500])
 def test_contamination(spark, docs, rows, none, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)  # one or many blocks of windows
