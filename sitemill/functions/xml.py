@@ -44,13 +44,6 @@ def xml_escape(value: Column) -> Column:
     return value
 
 
-def xml_escape_text(value: str) -> str:
-    """The same escaping for a Python string (used for constants and tests)."""
-    for raw, entity in XML_ESCAPES:
-        value = value.replace(raw, entity)
-    return value
-
-
 def _element(tag: str, value: Column) -> Column:
     # concat gives null for a null value, and concat_ws then drops the line.
     return F.concat(F.lit(f"  <{tag}>"), xml_escape(value), F.lit(f"</{tag}>\n"))

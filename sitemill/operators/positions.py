@@ -17,6 +17,9 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,7 +66,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 # Folders this process froze, so that they can be released once used.
-_FROZEN: list[str] = []
+_FROZEN: ContextVar[list[str]] = ContextVar("frozen", default=[])
 
 
 def freeze(df: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def freeze(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = posixpath.join(checkpoint_dir(spark).rstrip("/"), "sitemill-frozen", uuid.uuid4().hex)
     df.write.parquet(path)
-    _FROZEN.append(path)
+    _FROZEN.get().append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -87,9 +90,9 @@ def release_frozen() -> int:
     removed."""
     from pyarrow import fs as pafs
 
-    removed = 0
-    while _FROZEN:
-        path = _FROZEN.pop()
+    removed, frozen = 0, _FROZEN.get()
+    while frozen:
+        path = frozen.pop()
         fs, root = pafs.FileSystem.from_uri(path)
         if fs.get_file_info(root).type == pafs.FileType.Directory:
             fs.delete_dir(root)
@@ -97,6 +100,18 @@ def release_frozen() -> int:
     return removed
 
 
+@contextmanager
+def released_after() -> Iterator[None]:
+    """Delete what is frozen within the block when it ends, and nothing that
+    was frozen before it or by other threads."""
+    outer = _FROZEN.set([])
+    try:
+        yield
+    finally:
+        release_frozen()
+        _FROZEN.reset(outer)
+
+
 def sort_sql(df: DataFrame, order_by: str) -> DataFrame:
     """Globally sort by a Spark SQL ORDER BY list, ties broken at random."""
     spark = df.sparkSession

@@ -55,8 +55,3 @@ def read_list_folders(spark: SparkSession, path: str, list_col: str = "list_name
     return positions_of_sorted(ordered, pos_col=pos_col, group_cols=(list_col,)).drop(
         "_sm_file", "_sm_block", "_sm_seq"
     )
-
-
-def list_from_table(lines: DataFrame, list_name: str) -> DataFrame:
-    """The lines of one list from a ``(list_name, line_no, line)`` table."""
-    return lines.where(F.col("list_name") == list_name).select("line_no", "line")

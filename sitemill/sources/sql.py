@@ -16,12 +16,6 @@ def source_sql(spark: SparkSession, query: str) -> DataFrame:
     return spark.sql(query)
 
 
-def register_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
-    """Register DataFrames as temporary views under their table names."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-
-
 def count_value(spark: SparkSession, count_query: str, count_field: str) -> int:
     """The named field of the count query's first row (0 when it has none)."""
     rows = spark.sql(count_query).limit(1).collect()

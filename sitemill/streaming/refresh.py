@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.local import literal_frame
+from ..operators.positions import released_after
 from ..options import Section, Site
 from ..plans.site import plan_site, publish_changed
 from ..sinks.files import filesystem_of, join_path
@@ -92,12 +93,13 @@ def stream_section_refresh(
     last: dict[str, DataFrame] = {}
 
     def after_batch(batch_id: int) -> None:
-        last["files"] = refresh_section_files(spark, base, table_dir, section, site, out_dir, batch_id, written)
+        with released_after():  # the file list is read from its own table
+            last["files"] = refresh_section_files(spark, base, table_dir, section, site, out_dir, batch_id, written)
 
     query = stream_table_upserts(
         spark, source_dir, table, table_dir, checkpoint_location, files_per_batch, on_batch=after_batch
     )
     query.awaitTermination()
     if "files" not in last:
-        last["files"] = refresh_section_files(spark, base, table_dir, section, site, out_dir, -1, written)
+        after_batch(-1)
     return last["files"]

@@ -7,7 +7,11 @@ import datetime as dt
 import os
 import random
 
+import pytest
+
+from sitemill.operators import positions
 from sitemill.plans.change_jobs import merge_table_changes
+from sitemill.streaming import changes
 from sitemill.streaming.changes import (
     CHANGE_SCHEMA,
     current_table,
@@ -47,7 +51,9 @@ def _write_stream_files(spark, rows, folder, n_files, start=0):
         os.utime(target, (1_700_000_000 + start + k, 1_700_000_000 + start + k))
 
 
-def test_stream_upserts_equal_batch_merge_across_restart(spark, workdir):
+@pytest.mark.parametrize("fold_every", [50, 2])
+def test_stream_upserts_equal_batch_merge_across_restart(spark, workdir, monkeypatch, fold_every):
+    monkeypatch.setattr(changes, "FOLD_EVERY", fold_every)
     rows = _changes()
     base = spark.createDataFrame([(i, dt.datetime(2020, 1, 1)) for i in range(0, 30, 3)], "id long, lastmod timestamp_ntz")
     source, table, ckpt = (os.path.join(workdir, x) for x in ("source", "table", "ckpt"))
@@ -60,6 +66,16 @@ def test_stream_upserts_equal_batch_merge_across_restart(spark, workdir):
     want_df = merge_table_changes(base, spark.createDataFrame(rows, CHANGE_SCHEMA), "price_offers")
     want = {r.id: (r.lastmod, r.last_change_at) for r in want_df.collect()}
     assert got == want
+    folded = os.path.join(table, "folded")
+    assert (sorted(os.listdir(folded)) if os.path.exists(folded) else []) == ["upto=1", "upto=3", "upto=5"] * (fold_every == 2)
+
+
+def test_tables_frozen_in_a_block_go_with_it(spark):
+    kept = positions.freeze(spark.range(3))
+    with positions.released_after():
+        inner = positions.freeze(spark.range(4)).inputFiles()[0].removeprefix("file://")
+        assert os.path.exists(inner)
+    assert not os.path.exists(inner) and kept.count() == 3
 
 
 def test_hourly_counts_include_late_rows(spark, workdir):
