@@ -54,10 +54,13 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tokens of every document, and which exceed a context of 2,048."""
+def document_token_counts(spark: SparkSession, tables_dir: str, cache: str | None = None) -> DataFrame:
+    """Tokens of every document, and which exceed a context of 2,048.
+
+    Texts counted before are not encoded again when ``cache`` names the
+    folder that keeps their counts; without it, the run starts a new one."""
     docs = _table(spark, tables_dir, "documents")
-    counts = token_counts.count_tokens(docs, _vocabulary(), _new_folder(spark, "token-counts"), by_word=True)
+    counts = token_counts.count_tokens(docs, _vocabulary(), cache or _new_folder(spark, "token-counts"), by_word=True)
     return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
 
 
