@@ -1,15 +1,15 @@
 """Lowering the changefreq of pages that have gone quiet.
 
 A page is changed daily until a week passes without a change; it is weekly
-from then to its next change. Each page has a state of its own. Changes wait
-there until the watermark has passed them, since earlier ones may still
-arrive; a timer then settles them in order, even if the page never changes
-again. What is left of a settled page are two values: whether it is gone, and
-when it last changed.
-
-Every time a page's state changes, its settled quiet spells are saved once,
-and its present view of the others anew, under the micro-batch's id. A batch
-replayed after a failure replaces its own rows.
+from then to its next change. Every micro-batch reduces its changes to those
+that can begin or end a quiet spell and saves them under its batch id, so a
+batch replayed after a failure replaces its own rows.
+
+Time is cut into spans as long as the quiet time. No spell lies within one
+span, so of a page's inserts, updates or deletes in a span, only the first and
+the last can matter, whatever arrives later. However often a page changes, few
+rows are kept of it, and neither the order of arrival nor a repeated delivery
+makes a difference.
 """
 
 from __future__ import annotations
@@ -17,58 +17,24 @@ from __future__ import annotations
 import datetime as dt
 import posixpath
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from .changes import read_change_stream, saved_batches
 
-PAGE = ["source_table", "row_id"]
+PAGE = ("source_table", "row_id")
 WEEK = 7 * 86_400_000_000
-STATE = "gone boolean, since long, waiting_at array<long>, waiting_id array<long>, waiting_op array<string>"
-SPELLS = "source_table string, row_id long, since long, until long, settled boolean"
-
-
-def quiet_gaps(changes: list[tuple], gone: bool, since: int | None, quiet_us: int) -> tuple[list[tuple], bool, int | None]:
-    """Walk a page's changes (microsecond, change_id, op) in order.
-
-    ``since`` is its last change before them, None if there is none or the
-    page is ``gone``. A page that is gone ignores all but an insert. Returns
-    the gaps (since, until) longer than ``quiet_us``, and the page's state.
-    """
-    gaps = []
-    for at, _, op in changes:
-        if gone and op != "insert":
-            continue
-        if since is not None and at - since > quiet_us:
-            gaps.append((since, at))
-        gone = op == "delete"
-        since = None if gone else at
-    return gaps, gone, since
+SCHEMA = "source_table string, row_id long, op string, at long, change_id long"
 
 
-def _follow(quiet_us: int):
-    def follow(page, batches, state: GroupState):
-        gone, since, *waiting = state.get if state.exists else (False, None, [], [], [])
-        waiting = {i: (at, i, op) for at, i, op in zip(*waiting)}
-        for rows in batches:
-            waiting.update({i: (at, i, op) for at, i, op in zip(rows["at"].tolist(), rows["change_id"].tolist(), rows["op"].tolist())})
-        passed = state.getCurrentWatermarkMs() * 1000
-        changes = sorted(waiting.values())
-        n = sum(at <= passed for at, _, _ in changes)
-        settled, gone, since = quiet_gaps(changes[:n], gone, since, quiet_us)
-        changes = changes[n:]
-        state.update((gone, since, *([c[i] for c in changes] for i in range(3))))
-        if changes:
-            state.setTimeoutTimestamp(changes[0][0] // 1000 + 1)
-        present, _, last = quiet_gaps(changes, gone, since, quiet_us)
-        # The last row, with or without a time, replaces the page's earlier view.
-        rows = [(*page, *gap, True) for gap in settled] + [(*page, *gap, False) for gap in [*present, (last, None)]]
-        columns = [c.split()[0] for c in SPELLS.split(", ")]
-        yield pd.DataFrame(rows, columns=columns).astype({"since": "Int64", "until": "Int64"})
-
-    return follow
+def telling_changes(changes: DataFrame, quiet_us: int) -> DataFrame:
+    """The first and last change (at, change_id) of each page, op and span."""
+    change = F.struct("at", "change_id")
+    span = F.col("at") - F.pmod("at", F.lit(quiet_us))
+    ends = changes.groupBy(*PAGE, "op", span.alias("span")).agg(
+        F.min(change).alias("first"), F.max(change).alias("last")
+    )
+    return ends.select(*PAGE, "op", F.inline(F.array_distinct(F.array("first", "last"))))
 
 
 def stream_quiet_spells(
@@ -77,27 +43,20 @@ def stream_quiet_spells(
     out_dir: str,
     checkpoint_location: str,
     quiet_us: int = WEEK,
-    lateness: str = "10 days",
     files_per_batch: int = 1,
     trigger: dict | None = None,
 ):
     """Start a query that follows every page of the change stream. Changes
-    may arrive ``lateness`` after the newest one, in any order and more than
-    once; those without a page, an id or a time are left out.
-    :func:`quiet_spells` reads the result."""
+    may arrive at any time, in any order and more than once; those without a
+    page, an id or a time are left out. :func:`quiet_spells` reads the result."""
     changes = read_change_stream(spark, source_dir, files_per_batch).dropna(subset=[*PAGE, "change_id", "changed_at"])
-    timed = changes.select(*PAGE, "change_id", "op", "changed_at", F.unix_micros("changed_at").alias("at"))
-    followed = (
-        timed.withWatermark("changed_at", lateness)
-        .groupBy(*PAGE)
-        .applyInPandasWithState(_follow(quiet_us), SPELLS, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    )
+    timed = changes.select(*PAGE, "op", F.unix_micros("changed_at").alias("at"), "change_id")
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(posixpath.join(out_dir, f"batch_id={batch_id}"))
+        telling_changes(batch, quiet_us).write.mode("overwrite").parquet(posixpath.join(out_dir, f"batch_id={batch_id}"))
 
     return (
-        followed.writeStream.foreachBatch(save)
+        timed.writeStream.foreachBatch(save)
         .option("checkpointLocation", checkpoint_location)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -106,10 +65,15 @@ def stream_quiet_spells(
 
 def quiet_spells(spark: SparkSession, out_dir: str, now: dt.datetime, quiet_us: int = WEEK) -> DataFrame:
     """(source_table, row_id, lowered_at, ended_at): when each page's
-    changefreq was lowered, up to ``now``, and the change that ended it."""
-    saved = saved_batches(spark, out_dir, SPELLS)
-    latest = saved.where("not settled").groupBy(*PAGE).agg(F.max("batch_id").alias("batch_id"))
-    present = saved.where("not settled").join(latest, [*PAGE, "batch_id"])
-    spells = saved.where("settled").unionByName(present)
-    lowered, end = F.timestamp_micros(F.col("since") + quiet_us), F.timestamp_micros("until")
+    changefreq was lowered, up to ``now``, and the change that ended it.
+    ``quiet_us`` is that of the stream, or longer."""
+    in_order = Window.partitionBy(*PAGE).orderBy("at", "change_id")
+    # A page is gone from a delete to its next insert; what else comes then is ignored.
+    came_or_went = F.when(F.col("op").isin("insert", "delete"), F.col("op"))
+    before = F.last(came_or_went, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    saved = saved_batches(spark, out_dir, SCHEMA).withColumn("gone", before.eqNullSafe("delete"))
+    counted = saved.where(~F.col("gone") | (F.col("op") == "insert")).withColumn("until", F.lead("at").over(in_order))
+    quiet = F.col("until").isNull() | (F.col("until") - F.col("at") > quiet_us)
+    spells = counted.where(~F.col("op").eqNullSafe("delete") & quiet)
+    lowered, end = F.timestamp_micros(F.col("at") + quiet_us), F.timestamp_micros("until")
     return spells.where(lowered <= F.lit(now)).select(*PAGE, lowered.alias("lowered_at"), F.when(end <= F.lit(now), end).alias("ended_at"))

@@ -55,5 +55,18 @@ def test_quiet_spells_equal_brute_force_across_a_restart(spark, workdir, seed):
     assert sorted((tuple(r) for r in quiet_spells(spark, out, RUN_TIME).collect()), key=str) == want
 
 
+def test_busy_pages_leave_few_rows_and_very_late_changes_count(spark, workdir):
+    start = dt.datetime(2023, 11, 2, tzinfo=dt.timezone.utc)  # a span of a week starts here
+    busy = [(i, "articles", 1, "update", start + dt.timedelta(minutes=i), start, None) for i in range(3_000)]
+    old = [(9_000, "articles", 2, "insert", start, start, None), (9_001, "articles", 2, "update", RUN_TIME, RUN_TIME, None)]
+    late = [(9_002, "articles", 2, "update", start + dt.timedelta(days=30), RUN_TIME, None)]
+    source, out = (os.path.join(workdir, x) for x in ("source", "out"))
+    for k, rows in enumerate([old, busy, late]):
+        _write_stream_files(spark, rows, source, 1, start=k)
+    stream_quiet_spells(spark, source, out, os.path.join(workdir, "checkpoint")).awaitTermination()
+    assert spark.read.parquet(out).where("row_id = 1").count() == 2
+    assert sorted((tuple(r) for r in quiet_spells(spark, out, RUN_TIME).collect()), key=str) == _spells(busy + old + late)
+
+
 def test_no_changes(spark, workdir):
     assert quiet_spells(spark, os.path.join(workdir, "none"), RUN_TIME).count() == 0
