@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -76,6 +77,24 @@ def test_summaries_combine_over_several_levels(spark):
         assert [file_no for file_no, _ in got[section]] == serial_cut(of, 7, 2_500)
 
 
+def test_byte_cut_hands_python_small_blocks(spark, monkeypatch):
+    rows_at_once = []
+    grouped = type(spark.range(1).groupBy())
+    cut = grouped.applyInPandas
+
+    def measured(self, func, schema):
+        if func.__name__ in ("summarize", "label"):
+            counts = cut(self, lambda rows: pd.DataFrame({"n": [len(rows)]}), "n long")
+            rows_at_once.append(counts.agg(F.max("n")).first()[0])
+        return cut(self, func, schema)
+
+    monkeypatch.setattr(grouped, "applyInPandas", measured)
+    entries = spark.range(250_000).select(F.lit(1).alias("section_no"), F.col("id").alias("pos"), (100 + F.col("id") % 90).alias("entry_bytes"))
+    got = [r.file_no for r in byte_cut_labels(entries, 50_000, 20_000).orderBy("pos").select("file_no").collect()]
+    assert len(rows_at_once) == 2 and max(rows_at_once) < 101_000
+    assert got == serial_cut([100 + i % 90 for i in range(250_000)], 50_000, 20_000)
+
+
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     sizes=st.lists(st.integers(min_value=1, max_value=400), min_size=1, max_size=120),
