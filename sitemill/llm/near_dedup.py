@@ -15,8 +15,14 @@ connected components of these links.
 5. The rest is decided on the full sets, so a link is never an estimate.
 
 Two documents at similarity 0.8 share no band with a probability of about
-5e-8. Classes with a common pivot are compared in pairs of blocks of bounded
-size, whatever their number, and only a spanning set of links leaves a task.
+5e-8. Only a spanning set of links leaves a task.
+
+Many classes may have a common pivot: copies of one text, or texts that share
+a common line. They are cut into blocks of bounded size in two ways, so that
+blocks overlap, and compared within blocks. This joins the copies of one text.
+Links between blocks are then sought only where one is possible and of use: not
+for classes with too many shingles found nowhere else, and not within a pivot's
+largest group. What is left is compared in pairs of blocks, so no link is lost.
 
 Documents without words, without text or without an id link with nothing.
 Rows that repeat an id are grouped by their own texts. Columns other than id and text are not read.
@@ -105,6 +111,52 @@ def _sets(length: int):
     return run
 
 
+def _single_shingles(batches):
+    """One row for each shingle of each class."""
+    for batch in batches:
+        for node, s in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            shingles = np.frombuffer(s, np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), node)), pa.array(shingles)], ["node", "shingle"])
+
+
+def slacks(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, slack): only two of ``sets`` whose slacks add up to 0 or more may
+    reach the similarity. Shingles that no other set holds lower the slack."""
+    shingles = sets.select("node", "shingles").mapInArrow(_single_shingles, "node long, shingle long")
+    alone = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("n")).where("n = 1")
+    own = alone.groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+    # Sets of n and m shingles share at most half of n + m less both's own.
+    size, own_size = (F.length("shingles") / 8).cast("long"), F.coalesce("own", F.lit(0))
+    return sets.join(own, "node", "left").select("node", ((100 - percent) * size - (100 + percent) * own_size).alias("slack"))
+
+
+def crossed(left: DataFrame, right: DataFrame, part: int) -> DataFrame:
+    """(pivot, a, b, node): blocks that bring each class of ``left`` together
+    with each of ``right`` that has the same pivot. ``part`` keeps the blocks of
+    several calls apart."""
+    k = F.ceil(F.count(F.lit(1)) / BLOCK).cast("int")
+    # One row for each large group, as in near_duplicates.
+    sizes = F.broadcast(left.groupBy("pivot").agg(k.alias("ka")).join(right.groupBy("pivot").agg(k.alias("kb")), "pivot"))
+    a, b = (F.pmod(F.xxhash64("node"), F.col(c)).cast("int") for c in ("ka", "kb"))
+    each_a, each_b = (F.explode(F.sequence(F.lit(0), F.col(c) - 1)) for c in ("ka", "kb"))
+    rows = left.join(sizes, "pivot").select("pivot", a.alias("a"), each_b.alias("b"), "node")
+    rows = rows.union(right.join(sizes, "pivot").select("pivot", each_a.alias("a"), b.alias("b"), "node"))
+    return rows.distinct().withColumn("a", F.col("a") * 2 + part)
+
+
+def between_groups(members: DataFrame) -> DataFrame:
+    """(pivot, a, b, node): blocks that bring together all classes of a pivot
+    that are in different groups and may be linked. ``members`` has the columns
+    pivot, node, root (the group) and slack. The classes of each pivot's largest
+    group are not compared with each other for their own sake."""
+    groups = members.groupBy("pivot", "root").agg(F.count(F.lit(1)).alias("n"), F.max("slack").alias("most"))
+    pivots = groups.groupBy("pivot").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.max("most").alias("most"))
+    able = freeze(members.join(F.broadcast(pivots), "pivot").where("slack + most >= 0").select("pivot", "node", "slack", (F.col("root") != F.col("main")).alias("other")))
+    short, ample = able.where("slack < 0 and other"), able.where("slack >= 0")
+    columns = ["pivot", "node"]
+    return crossed(short.select(columns), ample.select(columns), 0).union(crossed(ample.where("other").select(columns), able.select(columns), 1))
+
+
 def _likely(registers: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
     """Which pairs of rows may reach the threshold, by sizes and sketches."""
     n = len(sizes)
@@ -212,35 +264,52 @@ def near_duplicates(
     bands = classes.select("node", F.explode(F.array_compact(hashed)).alias("band"))
     pivots = bands.groupBy("band").agg(F.min("node").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1")
     met = freeze(bands.join(pivots.drop("n"), "band").select("pivot", "node").distinct())
-    # Members of a pivot in k blocks; every pair of blocks is one task's work.
-    blocks = met.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("k"))
-    spread = (
-        met.join(blocks, "pivot")
-        .withColumn("own", F.pmod(F.xxhash64("node"), F.col("k")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("k") - 1)))
-        .select("pivot", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "node")
-    )
+    # Fewer rows than one for each BLOCK rows of ``met``.
+    large = met.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("k")).where("k > 1")
+    large = freeze(large)
+    crowded = freeze(met.join(F.broadcast(large), "pivot"))
     block = ["pivot", "a", "b"]
-    likely = freeze(
-        spread.join(classes, "node")
-        .select(*block, "node", "rep", "n_shingles", "digest", "registers")
-        .repartition(*block)
-        .sortWithinPartitions(*block)
-        .mapInArrow(_candidates(threshold), "pivot long, a int, b int, node long, rep long, digest binary")
-    )
+
+    def likely_among(blocks: DataFrame) -> DataFrame:
+        return freeze(
+            blocks.join(classes, "node")
+            .select(*block, "node", "rep", "n_shingles", "digest", "registers")
+            .repartition(*block)
+            .sortWithinPartitions(*block)
+            .mapInArrow(_candidates(threshold), "pivot long, a int, b int, node long, rep long, digest binary")
+        )
+
+    def links_among(likely: DataFrame, sets: DataFrame) -> DataFrame:
+        return (
+            likely.join(sets, ["rep", "digest"])
+            .select(*block, "node", "shingles")
+            .repartition(*block)
+            .sortWithinPartitions(*block)
+            .mapInArrow(_links(percent), "a long, b long")
+        )
+
+    small = met.join(F.broadcast(large), "pivot", "left_anti").select("pivot", F.lit(0).alias("a"), F.lit(0).alias("b"), "node")
+    cuts = crowded.withColumn("a", F.explode(F.array(F.lit(0), F.lit(1))))
+    cuts = cuts.select("pivot", "a", F.pmod(F.xxhash64("node", "a"), "k").cast("int").alias("b"), "node")
+    likely = likely_among(small.union(cuts))
+    crowd = classes.join(crowded.select("node").distinct(), "node", "left_semi").select("node", "rep", "digest")
     # Hashing the wanted ids spares a sort of all texts.
-    wanted = likely.select("rep").distinct().hint("shuffle_hash")
+    wanted = likely.select("rep").union(crowd.select("rep")).distinct().hint("shuffle_hash")
     sets = texts.join(wanted, texts.doc_id == wanted.rep, "left_semi").mapInArrow(
         _sets(words), "rep long, digest binary, shingles binary"
     )
-    links = (
-        likely.join(sets.dropDuplicates(["rep", "digest"]), ["rep", "digest"])
-        .select(*block, "node", "shingles")
-        .repartition(*block)
-        .sortWithinPartitions(*block)
-        .mapInArrow(_links(percent), "a long, b long")
-    )
-    roots = connected_components(links)
+    sets = sets.dropDuplicates(["rep", "digest"])
+    if large.isEmpty():
+        roots = connected_components(links_among(likely, sets))
+    else:
+        sets = freeze(sets)
+        roots = connected_components(links_among(likely, sets))
+        slack = slacks(crowd.join(sets, ["rep", "digest"]), percent)
+        slack = freeze(slack.join(roots, "node", "left").select("node", "slack", F.coalesce("root", "node").alias("root")))
+        pairs = freeze(between_groups(freeze(crowded.select("pivot", "node").join(slack, "node"))))
+        if not pairs.isEmpty():
+            more = links_among(likely_among(pairs), sets)
+            roots = connected_components(more.union(roots.select("root", "node")))
     grouped = freeze(classes.join(roots, "node", "left").select("digest", "rep", F.coalesce("root", "node").alias("root")))
     first = freeze(grouped.groupBy("root").agg(F.min("rep").alias("component_id")))
     grouped = freeze(join_groups(grouped, first, ["root"]).select("digest", "component_id"))

@@ -88,6 +88,47 @@ def test_near_copies_go_by_row(spark, docs, none):
     assert {r.doc_id for r in once.collect()} >= {r.doc_id for r in near_dedup.near_duplicates(docs, 4).where("kept").collect()}
 
 
+def test_large_groups_cost_rows_in_proportion(spark, monkeypatch):
+    """Texts with a common line and near copies of one text, cut into many
+    blocks: four times the texts are compared in about four times the rows."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 16)
+    compared, candidates = [], near_dedup._candidates
+
+    def counted(threshold):
+        run, rows = candidates(threshold), spark.sparkContext.accumulator(0)
+        compared.append(rows)
+
+        def count(batches):
+            def seen():
+                for batch in batches:
+                    rows.add(batch.num_rows)
+                    yield batch
+
+            return run(seen())
+
+        return count
+
+    monkeypatch.setattr(near_dedup, "_candidates", counted)
+    line, base = ([f"{x}{i}" for i in range(n)] for x, n in (("line", 40), ("base", 150)))
+
+    def rows_for(n):
+        compared.clear()
+        texts = [line + [f"t{i}w{j}" for j in range(40)] for i in range(n)]
+        texts += [base[: i % 140] + [f"new{i}"] + base[i % 140 + 1 :] for i in range(n)]
+        docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+        found = by_id(near_dedup.near_duplicates(docs, 4).select("doc_id", "component_id"))
+        assert found == {i: (min(i, n),) for i in range(2 * n)}
+        return sum(rows.value for rows in compared)
+
+    assert rows_for(800) < 6 * rows_for(200)
+
+
+def test_near_duplicates_across_blocks(docs, monkeypatch):
+    want = by_id(near_dedup.near_duplicates(docs, 4))
+    monkeypatch.setattr(near_dedup, "BLOCK", 5)
+    assert by_id(near_dedup.near_duplicates(docs, 4)) == want
+
+
 def test_components_of_long_chains(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(5, 60)] + [(1, 1), (2, 3), (3, 2)], "a long, b long")
     assert by_id(connected_components(edges)) == {**{i: (5,) for i in range(6, 61)}, 3: (2,)}
